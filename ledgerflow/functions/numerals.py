@@ -11,7 +11,11 @@ _WIDE = "decimal(38,18)"
 _MAX_LONG = 9223372036854775807
 
 
-def _value(text: Column) -> Column:
+def numeral_value(text: Column) -> Column:
+    """Exact value of a trimmed ASCII numeral as decimal(38,18), else NULL.
+
+    The wide scale keeps 1.005 from being rounded to a whole number of cents before it is checked.
+    """
     s = F.trim(text)
     return F.when(s.rlike(NUMERAL), s.try_cast(_WIDE))
 
@@ -20,13 +24,19 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
+def whole_of(value: Column) -> Column:
+    """A numeral value as bigint when it is a whole number that fits, else NULL."""
+    return F.when((value % 1 == 0) & (F.abs(value) <= F.lit(_MAX_LONG)), value.cast("bigint"))
+
+
+def cents_of(value: Column) -> Column:
+    """A numeral value as decimal(15,2) when it is a whole number of cents that fits, else NULL."""
+    return F.when(value % F.lit(0.01).cast("decimal(3,2)") == 0, value.try_cast("decimal(15,2)"))
+
+
 def whole_number(text: Column) -> Column:
-    """The numeral as a bigint when it is a whole number that fits, else NULL."""
-    v = _value(text)
-    return F.when((v % 1 == 0) & (F.abs(v) <= F.lit(_MAX_LONG)), v.cast("bigint"))
+    return whole_of(numeral_value(text))
 
 
 def cents_amount(text: Column) -> Column:
-    """The numeral as decimal(15,2) when it is a whole number of cents that fits, else NULL."""
-    v = _value(text)
-    return F.when((v % F.lit(0.01).cast("decimal(3,2)") == 0), v.try_cast("decimal(15,2)"))
+    return cents_of(numeral_value(text))

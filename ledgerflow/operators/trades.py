@@ -23,23 +23,34 @@ WINDOWS = ("current", "previous", "older")
 # ---------------------------------------------------------------- validation and typing
 
 
-def reject_reasons(entries: DataFrame) -> Column:
-    """Failed checks in fixed order; a missing field is not also reported as bad."""
-    q, p = F.col("quantidade"), F.col("valor")
-    qv, pv = numerals.whole_number(q), numerals.cents_amount(p)
+def parsed_entries(entries: DataFrame) -> DataFrame:
+    """Raw entries with their numerals parsed once: ``_quantity``, ``_price`` and blank flags."""
+    return entries.select(
+        "*",
+        numerals.is_blank(F.col("data")).alias("_no_data"),
+        numerals.is_blank(F.col("quantidade")).alias("_no_quantity"),
+        numerals.is_blank(F.col("valor")).alias("_no_price"),
+        numerals.whole_of(numerals.numeral_value(F.col("quantidade"))).alias("_quantity"),
+        numerals.cents_of(numerals.numeral_value(F.col("valor"))).alias("_price"),
+    )
+
+
+def reject_reasons() -> Column:
+    """Failed checks of a parsed entry in fixed order; a missing field is not also reported as bad."""
+    qv, pv = F.col("_quantity"), F.col("_price")
     checks = [
-        F.when(numerals.is_blank(F.col("data")), F.lit("missing_data")),
-        F.when(numerals.is_blank(q), F.lit("missing_quantity")),
-        F.when(numerals.is_blank(p), F.lit("missing_price")),
-        F.when(~numerals.is_blank(q) & (qv.isNull() | (qv < 1)), F.lit("bad_quantity")),
-        F.when(~numerals.is_blank(p) & (pv.isNull() | (pv < F.lit(0.01).cast("decimal(3,2)"))), F.lit("bad_price")),
+        F.when(F.col("_no_data"), F.lit("missing_data")),
+        F.when(F.col("_no_quantity"), F.lit("missing_quantity")),
+        F.when(F.col("_no_price"), F.lit("missing_price")),
+        F.when(~F.col("_no_quantity") & (qv.isNull() | (qv < 1)), F.lit("bad_quantity")),
+        F.when(~F.col("_no_price") & (pv.isNull() | (pv < F.lit(0.01).cast("decimal(3,2)"))), F.lit("bad_price")),
     ]
     return F.array_compact(F.array(*checks))
 
 
 def validate_trades(entries: DataFrame) -> DataFrame:
     """Per raw entry: trade_seq, source and the list of failed checks (empty when valid)."""
-    return entries.select("trade_seq", "source", reject_reasons(entries).alias("reject_reasons"))
+    return parsed_entries(entries).select("trade_seq", "source", reject_reasons().alias("reject_reasons"))
 
 
 def normalize_trade_dates(entries: DataFrame) -> DataFrame:
@@ -76,41 +87,42 @@ def trade_instant(source: Column, text: Column) -> Column:
 
 def typed_trades(entries: DataFrame) -> DataFrame:
     """Valid entries of every source as typed trades; rows whose date does not parse are left out."""
-    ts = trade_instant(F.col("source"), F.col("data"))
-    return (
-        entries.where(F.size(reject_reasons(entries)) == 0)
-        .select(
-            "trade_seq",
-            ts.alias("trade_ts"),
-            numerals.whole_number(F.col("quantidade")).alias("quantity"),
-            numerals.cents_amount(F.col("valor")).alias("price"),
-        )
-        .where(F.col("trade_ts").isNotNull())
+    checked = parsed_entries(entries).select(
+        "trade_seq",
+        trade_instant(F.col("source"), F.col("data")).alias("trade_ts"),
+        F.col("_quantity").alias("quantity"),
+        F.col("_price").alias("price"),
+        reject_reasons().alias("_reasons"),
     )
+    return checked.where((F.size("_reasons") == 0) & F.col("trade_ts").isNotNull()).drop("_reasons")
 
 
 def accepted_form_entries(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split form entries into (accepted trades at their strict date, quarantined rows with reasons)."""
+    parsed = parsed_entries(entries.where(F.col("source") == "form"))
     strict = dates.form_date_strict(F.col("data"))
-    reasons = reject_reasons(entries)
-    checked = entries.where(F.col("source") == "form").select(
+    checked = parsed.select(
         "trade_seq",
         "source",
         "data",
         "quantidade",
         "valor",
-        F.when(strict.isNull() & ~numerals.is_blank(F.col("data")), F.array_append(reasons, F.lit("bad_date")))
-        .otherwise(reasons)
-        .alias("reject_reasons"),
-        dates.at_midnight(strict).alias("trade_ts"),
+        "_quantity",
+        "_price",
+        reject_reasons().alias("_reasons"),
+        strict.alias("_strict"),
+    )
+    reasons = F.when(F.col("_strict").isNull() & ~numerals.is_blank(F.col("data")), F.array_append("_reasons", F.lit("bad_date"))).otherwise(
+        F.col("_reasons")
     )
+    checked = checked.withColumn("reject_reasons", reasons)
     accepted = checked.where(F.size("reject_reasons") == 0).select(
         "trade_seq",
-        "trade_ts",
-        numerals.whole_number(F.col("quantidade")).alias("quantity"),
-        numerals.cents_amount(F.col("valor")).alias("price"),
+        dates.at_midnight(F.col("_strict")).alias("trade_ts"),
+        F.col("_quantity").alias("quantity"),
+        F.col("_price").alias("price"),
     )
-    rejected = checked.where(F.size("reject_reasons") > 0).drop("trade_ts")
+    rejected = checked.where(F.size("reject_reasons") > 0).select("trade_seq", "source", "data", "quantidade", "valor", "reject_reasons")
     return accepted, rejected
 
 

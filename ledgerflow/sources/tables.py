@@ -191,4 +191,6 @@ class Tables:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(table_path(self.root, name))
+        # A glob naming the table's file(s) works both for a single Parquet file and for a folder
+        # that new files keep arriving in.
+        return reader.parquet(f"{self.root.rstrip('/')}/{{{name}.parquet}}")
