@@ -17,22 +17,26 @@ CENTS = "decimal(21,2)"
 WIDE_MONEY = "decimal(38,6)"
 WIDE_CENTS = "decimal(38,2)"
 
-ONE_PERCENT = F.lit(Decimal("0.01"))
+
+
+def one_percent() -> Column:
+    """The exact decimal literal 0.01."""
+    return F.lit(Decimal("0.01"))
 
 
 def fee(amount: Column, rate: Column) -> Column:
     """``amount * rate / 100`` rounded half away from zero to 6 places."""
-    return F.round(amount * rate * ONE_PERCENT, 6).cast(MONEY)
+    return F.round(amount * rate * one_percent(), 6).cast(MONEY)
 
 
 def net_of_fee(amount: Column, rate: Column) -> Column:
     """``amount - amount * rate / 100`` rounded half away from zero to 6 places."""
-    return F.round(amount - amount * rate * ONE_PERCENT, 6).cast(MONEY)
+    return F.round(amount - amount * rate * one_percent(), 6).cast(MONEY)
 
 
 def trunc_cents(x: Column) -> Column:
     """Cut to cents toward zero: -1.239 -> -1.23, 5.559 -> 5.55 (remainder keeps the sign)."""
-    return x - x % ONE_PERCENT
+    return x - x % one_percent()
 
 
 def round_cents(x: Column) -> Column:

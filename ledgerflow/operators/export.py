@@ -27,15 +27,21 @@ EXPORT_COLUMNS = [
 ]
 
 
+def _greatest(*fields: str):
+    """The greatest row of ``fields`` compared field by field with NULL lowest (explicit order key)."""
+    key = F.struct(*[x for f in fields for x in (F.col(f).isNotNull(), F.col(f))])
+    return F.max_by(F.struct(*fields), key)
+
+
 def terminal_lookup(pos: DataFrame) -> DataFrame:
-    """One row per terminal: the greatest (serial_number, sak), compared field by field, NULL lowest."""
-    return pos.groupBy("pos_id").agg(F.max(F.struct("serial_number", "sak")).alias("_pos"))
+    """One row per terminal: the greatest (serial_number, sak)."""
+    return pos.groupBy("pos_id").agg(_greatest("serial_number", "sak").alias("_pos"))
 
 
 def external_lookup(external: DataFrame) -> DataFrame:
-    """One row per transaction: the greatest (key, document number, acquirer code), NULL lowest."""
+    """One row per transaction: the greatest (key, document number, acquirer code)."""
     return external.groupBy("transaction_id").agg(
-        F.max(F.struct("acquirer_transaction_key", "document_number", "acquirer_code")).alias("_ext")
+        _greatest("acquirer_transaction_key", "document_number", "acquirer_code").alias("_ext")
     )
 
 

@@ -128,6 +128,12 @@ def _number_new(new: DataFrame, counters: DataFrame | None, now: datetime) -> Da
     )
 
 
+def _add_amounts(lot: Column, incoming: Column) -> Column:
+    """Lot amount plus incoming net, with SQL sum semantics: NULL only when both sides are NULL."""
+    both_null = lot.isNull() & incoming.isNull()
+    return F.when(~both_null, F.coalesce(lot, F.lit(0)) + F.coalesce(incoming, F.lit(0))).cast(money.MONEY)
+
+
 def plan_lots(eligible: DataFrame, lots: DataFrame | None, now: datetime) -> DataFrame:
     """Every lot after settling ``eligible`` into ``lots``, tagged with what happened to it.
 
@@ -148,9 +154,7 @@ def plan_lots(eligible: DataFrame, lots: DataFrame | None, now: datetime) -> Dat
         "number",
         "company_id",
         "created_at",
-        F.when(F.col("_c").isNotNull(), (F.col("amount") + F.col("_in_amount")).cast(money.MONEY))
-        .otherwise(F.col("amount"))
-        .alias("amount"),
+        _add_amounts(F.col("amount"), F.col("_in_amount")).alias("amount"),
         "schedule_date",
         F.when(F.col("_c").isNotNull(), F.lit("topped")).otherwise(F.lit("kept")).alias("state"),
         F.coalesce("_mode1", F.lit(0)).alias("_mode1"),
