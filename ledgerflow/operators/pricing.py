@@ -82,6 +82,15 @@ class Rates:
             .distinct()
         )
 
+    def merchant_rates(self) -> DataFrame:
+        """One lookup for both kinds of merchant terms, keyed (company, type, installment key).
+
+        Single-payment types use installment key 0 and the plan rate; installment credit uses the
+        tier's installment count and the tier rate. A transaction then needs a single equi-join.
+        """
+        single = self.single_plans().withColumn("installments", F.lit(0))
+        return single.unionByName(self.tier_plans())
+
     def acquirer_single(self) -> DataFrame:
         return F.broadcast(
             self.acquirer_fee.where(F.col("transaction_type_id").isin(*SINGLE_TYPES)).select(
@@ -107,41 +116,47 @@ class Rates:
         )
         return F.broadcast(handles.join(tiers, "acquirer_id"))
 
+    def acquirer_rates(self) -> DataFrame:
+        """One broadcast lookup of acquirer terms keyed (type, installment key), as for merchants."""
+        single = self.acquirer_single().withColumn("installments", F.lit(0))
+        tiered = self.acquirer_tiers().withColumn("transaction_type_id", F.lit(INSTALLMENT_TYPE).cast("bigint"))
+        return F.broadcast(single.unionByName(tiered))
+
 
 def merchant_links(txn_merchant: DataFrame) -> DataFrame:
     """Transaction -> merchant links; identical repeated rows count once."""
     return txn_merchant.select("transaction_id", "company_id").distinct()
 
 
+def installment_key(kind: Column, count: Column) -> Column:
+    """0 for single-payment types, the total installment count for installment credit, else NULL."""
+    return F.when(kind.isin(*SINGLE_TYPES), F.lit(0)).when(kind == INSTALLMENT_TYPE, count)
+
+
 def _transaction_facts(txns: DataFrame) -> DataFrame:
     return txns.select(
         "transaction_id",
         "transaction_type_id",
-        "number_installments",
+        installment_key(F.col("transaction_type_id"), F.col("number_installments")).alias("installments"),
         F.to_date("date").alias("txn_day"),
     )
 
 
-def _single_terms(left: DataFrame, rates: Rates) -> DataFrame:
-    return left.where(F.col("transaction_type_id").isin(*SINGLE_TYPES)).join(
-        rates.single_plans(), ["company_id", "transaction_type_id"]
-    )
+def _merchant_terms(left: DataFrame, rates: Rates) -> DataFrame:
+    """Rows of ``left`` (with company, type and installment key) paired with each matching plan rate."""
+    return left.join(rates.merchant_rates(), ["company_id", "transaction_type_id", "installments"])
 
 
-def _tiered_terms(left: DataFrame, rates: Rates) -> DataFrame:
-    return (
-        left.where(F.col("transaction_type_id") == INSTALLMENT_TYPE)
-        .withColumn("installments", F.col("number_installments"))
-        .join(rates.tier_plans(), ["company_id", "transaction_type_id", "installments"])
-    )
+def _with_acquirers(terms: DataFrame, rates: Rates) -> DataFrame:
+    return terms.join(rates.acquirer_rates(), ["transaction_type_id", "installments"])
 
 
-def _with_acquirer_single(terms: DataFrame, rates: Rates) -> DataFrame:
-    return terms.join(rates.acquirer_single(), "transaction_type_id")
+def _single_only(df: DataFrame) -> DataFrame:
+    return df.where(F.col("transaction_type_id").isin(*SINGLE_TYPES))
 
 
-def _with_acquirer_tiered(terms: DataFrame, rates: Rates) -> DataFrame:
-    return terms.join(rates.acquirer_tiers(), "installments")
+def _tiered_only(df: DataFrame) -> DataFrame:
+    return df.where(F.col("transaction_type_id") == INSTALLMENT_TYPE)
 
 
 def _transactions_with_merchants(txns: DataFrame, txn_merchant: DataFrame) -> DataFrame:
@@ -150,24 +165,26 @@ def _transactions_with_merchants(txns: DataFrame, txn_merchant: DataFrame) -> Da
 
 def merchant_terms_single(txns: DataFrame, txn_merchant: DataFrame, rates: Rates) -> DataFrame:
     """Debit and single-payment credit: each (transaction, merchant, plan of the type) match."""
-    return _single_terms(_transactions_with_merchants(txns, txn_merchant), rates).select(*MERCHANT_TERM_COLUMNS)
+    terms = _merchant_terms(_single_only(_transactions_with_merchants(txns, txn_merchant)), rates)
+    return terms.select(*MERCHANT_TERM_COLUMNS)
 
 
 def merchant_terms_tiered(txns: DataFrame, txn_merchant: DataFrame, rates: Rates) -> DataFrame:
     """Installment credit: the merchant tier rate for the transaction's total installment count."""
-    return _tiered_terms(_transactions_with_merchants(txns, txn_merchant), rates).select(*MERCHANT_TERM_COLUMNS)
+    terms = _merchant_terms(_tiered_only(_transactions_with_merchants(txns, txn_merchant)), rates)
+    return terms.select(*MERCHANT_TERM_COLUMNS)
 
 
 def acquirer_terms_single(txns: DataFrame, txn_merchant: DataFrame, rates: Rates) -> DataFrame:
     """Merchant single terms with each acquirer of the type: its fee rate and payout days."""
-    terms = _single_terms(_transactions_with_merchants(txns, txn_merchant), rates)
-    return _with_acquirer_single(terms, rates).select(*ACQUIRER_TERM_COLUMNS)
+    terms = _merchant_terms(_single_only(_transactions_with_merchants(txns, txn_merchant)), rates)
+    return _with_acquirers(terms, rates).select(*ACQUIRER_TERM_COLUMNS)
 
 
 def acquirer_terms_tiered(txns: DataFrame, txn_merchant: DataFrame, rates: Rates) -> DataFrame:
     """Merchant tier terms with each installment acquirer's days and its tier fee for the count."""
-    terms = _tiered_terms(_transactions_with_merchants(txns, txn_merchant), rates)
-    return _with_acquirer_tiered(terms, rates).select(*ACQUIRER_TERM_COLUMNS)
+    terms = _merchant_terms(_tiered_only(_transactions_with_merchants(txns, txn_merchant)), rates)
+    return _with_acquirers(terms, rates).select(*ACQUIRER_TERM_COLUMNS)
 
 
 def merchant_payday(kind: Column, mode: Column, day: Column, days: Column, parcel: Column) -> Column:
@@ -194,8 +211,7 @@ def _arrivals_with_merchants(arrivals: DataFrame, txns: DataFrame, txn_merchant:
 
 def merchant_priced_terms(arrivals: DataFrame, txns: DataFrame, txn_merchant: DataFrame, rates: Rates) -> DataFrame:
     """Arrival rows paired with every merchant term row of their transaction (no acquirer yet)."""
-    left = _arrivals_with_merchants(arrivals, txns, txn_merchant)
-    return _single_terms(left, rates).unionByName(_tiered_terms(left, rates).drop("installments"))
+    return _merchant_terms(_arrivals_with_merchants(arrivals, txns, txn_merchant), rates)
 
 
 def priced_detail(arrivals: DataFrame, txns: DataFrame, txn_merchant: DataFrame, rates: Rates) -> DataFrame:
@@ -204,10 +220,7 @@ def priced_detail(arrivals: DataFrame, txns: DataFrame, txn_merchant: DataFrame,
     Keeps the match's company, plan, acquirer and transaction day next to the priced columns, for
     reports that need to know which merchant or acquirer a priced row came from.
     """
-    left = _arrivals_with_merchants(arrivals, txns, txn_merchant)
-    single = _with_acquirer_single(_single_terms(left, rates), rates)
-    tiered = _with_acquirer_tiered(_tiered_terms(left, rates), rates).drop("installments")
-    matched = single.unionByName(tiered)
+    matched = _with_acquirers(_merchant_terms(_arrivals_with_merchants(arrivals, txns, txn_merchant), rates), rates)
     kind, parcel, day = F.col("transaction_type_id"), F.col("parcel_number"), F.col("txn_day")
     return matched.select(
         *ARRIVAL_COLUMNS,
