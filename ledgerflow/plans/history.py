@@ -168,3 +168,15 @@ def rate_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_rate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return H.replay_rate_tables(t.db_change, t.merchant_fee, t.fee_plan)
+
+
+def tier_rate_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant tier rates in effect at the same instant as ``rate_as_of``, from the feed alone."""
+    rows = H.replay(_feed(spark, tables_dir), "company_tax_installment", None, until=RATES_AT)
+    return rows.select(
+        F.col("key.company_id").alias("company_id"),
+        F.col("key.tax_id").alias("tax_id"),
+        F.col("key.installments").alias("installments"),
+        F.col("image.percentage").alias("percentage"),
+        "change_seq",
+    )

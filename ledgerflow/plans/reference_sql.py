@@ -530,3 +530,52 @@ SELECT strftime(trade_ts, '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS data, quantity AS qu
 
 READ_TRADES_JSON = _TYPED + """
 SELECT t.* FROM trades t JOIN trade_entry e USING (trade_seq) WHERE e.source = 'server'"""
+
+SETTLEMENT_TRACE = "WITH " + _SETTLE + "," + _lots_from("eligible", "lots") + """,
+numbered AS (
+  SELECT l.company_id, l.schedule_date, l.number, f.first_arrival
+  FROM lots l JOIN lots_first f ON f.company_id = l.company_id AND f.payday = l.schedule_date),
+per_arrival AS (
+  SELECT arrival_seq, min(transaction_id) AS transaction_id, list_sort(list_distinct(list(parcel_number))) AS parcels
+  FROM priced GROUP BY arrival_seq),
+touched AS (
+  SELECT e.arrival_seq,
+         list_sort(list_distinct(list(CASE WHEN n.first_arrival < e.arrival_seq THEN n.number END))) AS matched,
+         list_sort(list_distinct(list(CASE WHEN n.first_arrival = e.arrival_seq THEN n.number END))) AS created
+  FROM eligible e JOIN numbered n ON n.company_id = e.company_id AND n.schedule_date = e.payday
+  GROUP BY e.arrival_seq),
+base AS (
+  SELECT a.*, CASE WHEN m.merchants = 1 THEN m.only_company END AS company_id, s.status_id
+  FROM per_arrival a LEFT JOIN status s ON s.transaction_id = a.transaction_id
+  LEFT JOIN merchants m ON m.transaction_id = a.transaction_id)
+SELECT b.arrival_seq, b.transaction_id, b.company_id, b.status_id,
+       array_to_string(b.parcels, ' ') AS parcels,
+       coalesce(array_to_string(t.matched, ' '), '') AS matched_lots,
+       coalesce(array_to_string(t.created, ' '), '') AS new_lots,
+       CAST((SELECT count(*) FROM numbered n WHERE n.company_id = b.company_id AND n.first_arrival < b.arrival_seq) AS INTEGER)
+         AS last_number_before,
+       CAST((SELECT count(*) FROM numbered n WHERE n.company_id = b.company_id AND n.first_arrival < b.arrival_seq) AS INTEGER)
+         AS lot_count_before
+FROM base b LEFT JOIN touched t ON t.arrival_seq = b.arrival_seq"""
+
+LOT_RECONCILIATION = "WITH " + _SETTLE + "," + _lots_from("eligible", "lots") + """,
+backing AS (
+  SELECT company_id, payday, count(*) AS installments, sum(net_amount) AS linked_net FROM eligible GROUP BY 1, 2)
+SELECT CAST(l.company_id AS VARCHAR) || ':' || CAST(l.number AS VARCHAR) AS company_lote_id, l.company_id, l.schedule_date,
+       CAST(l.amount AS DECIMAL(21,6)) AS amount, b.installments, CAST(b.linked_net AS DECIMAL(38,6)) AS linked_net,
+       CAST(l.amount - b.linked_net AS DECIMAL(38,6)) AS difference
+FROM lots l JOIN backing b ON b.company_id = l.company_id AND b.payday = l.schedule_date"""
+
+TIER_RATE_AS_OF = """
+WITH events AS (
+  SELECT DISTINCT change_seq, op, before, after FROM db_change
+  WHERE source_table = 'company_tax_installment' AND changed_at <= """ + RATES_AT + """),
+effects AS (
+  SELECT before.company_id AS company_id, before.tax_id AS tax_id, before.installments AS installments, change_seq,
+         0 AS step, NULL::DECIMAL(9,6) AS percentage FROM events WHERE op IN ('update', 'delete')
+  UNION ALL
+  SELECT after.company_id, after.tax_id, after.installments, change_seq, 1, after.percentage
+  FROM events WHERE op IN ('insert', 'update'))
+SELECT company_id, tax_id, installments, percentage, change_seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY company_id, tax_id, installments ORDER BY change_seq DESC, step DESC) AS r
+  FROM effects) WHERE r = 1 AND step = 1"""

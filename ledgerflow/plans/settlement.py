@@ -229,3 +229,28 @@ def settlement_outputs(store: SettlementStore) -> dict[str, DataFrame | None]:
     }
 
 
+
+
+def lot_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lot of a one-pass settlement: its amount against the installments linked to it.
+
+    Goes through the stored ids and the links, as an auditor would, rather than re-deriving the
+    lot keys; ``difference`` is zero when every lot is fully backed by its links.
+    """
+    rows = eligible(spark, tables_dir).withColumn("transaction_installment_id", P.installment_id())
+    lots = L.settle_installments(rows, None, NOW)
+    links = L.link_installments(rows, lots, NOW)
+    linked = (
+        links.join(rows.select("transaction_installment_id", "net_amount").distinct(), "transaction_installment_id")
+        .groupBy("company_lote_id")
+        .agg(F.count(F.lit(1)).alias("installments"), F.sum("net_amount").cast("decimal(38,6)").alias("linked_net"))
+    )
+    return lots.join(linked, "company_lote_id", "left").select(
+        "company_lote_id",
+        "company_id",
+        "schedule_date",
+        "amount",
+        F.coalesce("installments", F.lit(0)).alias("installments"),
+        "linked_net",
+        (F.col("amount") - F.col("linked_net")).cast("decimal(38,6)").alias("difference"),
+    )
