@@ -87,11 +87,34 @@ def settlement_rejects(priced: DataFrame, txn_merchant: DataFrame, statuses: Dat
     )
 
 
+_PARCEL_SPAN = 10**10
+
+
+def _first_seen_key(arrival: Column, parcel: Column) -> Column:
+    """(arrival_seq, parcel) as one exact decimal that orders like the pair (NULL parcel last).
+
+    A single decimal keeps the minimum in a hash aggregate; a struct minimum would force a sort.
+    """
+    p = F.coalesce(parcel, F.lit(_LAST_PARCEL)).cast("decimal(38,0)")
+    return arrival.cast("decimal(38,0)") * F.lit(_PARCEL_SPAN).cast("decimal(38,0)") + p
+
+
 def incoming_by_lot(eligible: DataFrame) -> DataFrame:
     """Eligible rows per (merchant, payday): net total, first arrival and the payout modes present."""
+    return _with_first(_incoming_sums(eligible))
+
+
+def _with_first(df: DataFrame) -> DataFrame:
+    span = F.lit(_PARCEL_SPAN).cast("decimal(38,0)")
+    arrival = F.floor(F.col("_first_key") / span).cast("bigint")
+    parcel = (F.col("_first_key") % span).cast("bigint")
+    return df.withColumn("_first", F.struct(arrival.alias("arrival_seq"), parcel.alias("parcel"))).drop("_first_key")
+
+
+def _incoming_sums(eligible: DataFrame) -> DataFrame:
     return eligible.groupBy("company_id", "payday").agg(
         F.sum("net_amount").alias("_in_amount"),
-        F.min(F.struct(F.col("arrival_seq"), F.coalesce(F.col("parcel_number"), F.lit(_LAST_PARCEL)))).alias("_first"),
+        F.min(_first_seen_key(F.col("arrival_seq"), F.col("parcel_number"))).alias("_first_key"),
         F.max((F.col("tax_type_id") == 1).cast("int")).alias("_mode1"),
         F.max((F.col("tax_type_id") == 2).cast("int")).alias("_mode2"),
     )
