@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerflow.operators import export as X
 from ledgerflow.plans import storage
@@ -18,7 +18,12 @@ def export_new_responses(spark: SparkSession, responses: DataFrame, tables: Tabl
     """
     rows = X.export_transactions(responses, tables.card_txn, tables.pos_terminal, tables.txn_external)
     if storage.has_data(spark, sync_path):
-        rows = rows.join(spark.read.parquet(sync_path).select("response_id"), "response_id", "left_anti")
+        lo, hi = responses.agg(F.min("response_id"), F.max("response_id")).first()
+        exported = spark.read.parquet(sync_path).select("response_id")
+        if lo is not None:
+            # Response ids grow over time: the range filter skips row groups of older exports.
+            exported = exported.where(F.col("response_id").between(lo, hi))
+        rows = rows.join(exported, "response_id", "left_anti")
     storage.write(rows, sync_path, mode="append")
     return spark.read.parquet(sync_path)
 

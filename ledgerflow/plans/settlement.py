@@ -50,11 +50,11 @@ class SettlementStore:
         return self.spark.read.parquet(f"{self.folder}/lots/version={last}")
 
     def _read_parts(self, name: str) -> DataFrame | None:
-        done = [int(c["batch"]) for c in self._committed()]
-        paths = [f"{self.folder}/{name}/batch={b}" for b in sorted(done)]
-        if not paths:
+        """Rows of committed batches; a batch folder left by a failed attempt is pruned away."""
+        last = self.last_batch()
+        if last is None:
             return None
-        return self.spark.read.option("basePath", f"{self.folder}/{name}").parquet(*paths)
+        return self.spark.read.parquet(f"{self.folder}/{name}").where(F.col("batch") <= F.lit(last))
 
     def installments(self) -> DataFrame | None:
         return self._read_parts("installments")
@@ -87,7 +87,7 @@ class SettlementStore:
         priced = P.price_installments(arrivals, t.card_txn, t.txn_merchant, self.rates)
         stored_before = self.installments()
         if stored_before is not None:
-            priced = priced.join(stored_before.select("arrival_seq").distinct(), "arrival_seq", "left_anti")
+            priced = priced.join(_already_stored(stored_before, arrivals), "arrival_seq", "left_anti")
         stored = storage.write_and_read(
             P.store_priced_installments(None, priced), f"{self.folder}/installments/batch={batch}"
         )
@@ -110,6 +110,18 @@ class SettlementStore:
         storage.mark_done(self.spark, self.folder, name, batch=batch)
 
 
+def _already_stored(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Stored arrival ids inside the batch's id range.
+
+    Arrivals are stored roughly in id order, so the range filter lets the Parquet reader skip
+    nearly every row group of older batches instead of joining against all stored arrivals.
+    """
+    lo, hi = arrivals.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
+    if lo is None:
+        return stored.select("arrival_seq").limit(0)
+    return stored.where(F.col("arrival_seq").between(lo, hi)).select("arrival_seq").distinct()
+
+
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
