@@ -105,20 +105,37 @@ def update_password_history(spark: SparkSession, changes: DataFrame, folder: str
     Changes whose id is already in the history are dropped first; a redelivered change that was
     trimmed earlier is trimmed again, so applying a change twice never alters the history.
     """
-    versions = [int(c["version"]) for c in storage.commits(spark, folder) if str(c["name"]).startswith("history-")]
+    versions = _versions(spark, folder, "history")
     if version in versions:
-        return spark.read.parquet(f"{folder}/history/version={version}")
-    current = spark.read.parquet(f"{folder}/history/version={max(versions)}") if versions else None
+        return spark.read.parquet(f"{folder}/history/version={version}/attempt={versions[version]}")
+    current = None
+    if versions:
+        last = max(versions)
+        current = spark.read.parquet(f"{folder}/history/version={last}/attempt={versions[last]}")
     new = H.credential_changes(changes)
     if current is not None:
         new = new.join(current.select("password_history_id"), "password_history_id", "left_anti")
+    attempt = storage.new_attempt()
     result = storage.write_and_read(
-        H.retain_recent_credentials(current, new, keep), f"{folder}/history/version={version}"
+        H.retain_recent_credentials(current, new, keep), f"{folder}/history/version={version}/attempt={attempt}"
     )
-    storage.mark_done(spark, folder, f"history-{version}", version=version)
+    storage.commit(spark, folder, f"history-{version}", attempt, version=version)
     return result
 
 
+def _versions(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    marks = storage.commits(spark, folder)
+    return {int(m["version"]): str(m["attempt"]) for step, m in marks.items() if step.startswith(f"{prefix}-")}
+
+
+def latest_password_history(spark: SparkSession, folder: str) -> DataFrame:
+    versions = _versions(spark, folder, "history")
+    if not versions:
+        return spark.createDataFrame([], "password_history_id bigint, group_permissions_users_id bigint, password string")
+    last = max(versions)
+    return spark.read.parquet(f"{folder}/history/version={last}/attempt={versions[last]}")
+
+
 def credential_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job: log password changes into a new history and keep each user's four most recent."""
     folder = run_folder(spark, "password-history")
@@ -128,14 +145,15 @@ def credential_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_rate_changes_job(spark: SparkSession, merchant_fee: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
     """Upsert the company_tax feed into the stored merchant rate table, recording the last change_seq.
 
-    A restart reads the stored snapshot and applies only changes after the recorded change_seq.
+    A restart reads the newest stored snapshot and applies only changes after its change_seq.
     """
-    runs = sorted((int(c["version"]), c) for c in storage.commits(spark, folder) if str(c["name"]).startswith("rates-"))
+    marks = {int(m["version"]): m for step, m in storage.commits(spark, folder).items() if step.startswith("rates-")}
     rate_changes = changes.where(F.col("source_table") == "company_tax")
-    if runs:
-        version, marker = runs[-1]
-        current = spark.read.parquet(f"{folder}/merchant_rates/version={version}")
-        last_seq = marker["last_change_seq"]
+    if marks:
+        version = max(marks)
+        marker = marks[version]
+        current = spark.read.parquet(f"{folder}/merchant_rates/version={version}/attempt={marker['attempt']}")
+        last_seq = marker.get("last_change_seq")
         pending = rate_changes.where(F.col("change_seq") > F.lit(last_seq)) if last_seq is not None else rate_changes
         snapshot = H.replay(pending, "company_tax", H.merchant_rate_snapshot(current))
     else:
@@ -148,9 +166,9 @@ def apply_rate_changes_job(spark: SparkSession, merchant_fee: DataFrame, changes
         F.col("image.percentage").alias("percentage"),
         F.col("image.custom").alias("custom"),
     )
-    nxt = version + 1
-    out = storage.write_and_read(rows, f"{folder}/merchant_rates/version={nxt}")
-    storage.mark_done(spark, folder, f"rates-{nxt}", version=nxt, last_change_seq=top if top is not None else last_seq)
+    nxt, attempt = version + 1, storage.new_attempt()
+    out = storage.write_and_read(rows, f"{folder}/merchant_rates/version={nxt}/attempt={attempt}")
+    storage.commit(spark, folder, f"rates-{nxt}", attempt, version=nxt, last_change_seq=top if top is not None else last_seq)
     return out
 
 

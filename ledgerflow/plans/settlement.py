@@ -36,25 +36,25 @@ class SettlementStore:
         self.rates = P.Rates.from_tables(tables)
         self.now = now
 
-    def _committed(self) -> list[dict]:
-        return [c for c in storage.commits(self.spark, self.folder) if str(c["name"]).startswith("batch-")]
+    def _batches(self) -> dict[int, str]:
+        """Committed batch number -> the attempt that committed it."""
+        marks = storage.commits(self.spark, self.folder)
+        return {int(m["batch"]): str(m["attempt"]) for step, m in marks.items() if step.startswith("batch-")}
 
     def last_batch(self) -> int | None:
-        done = [int(c["batch"]) for c in self._committed()]
+        done = self._batches()
         return max(done) if done else None
 
     def lots(self) -> DataFrame | None:
-        last = self.last_batch()
-        if last is None:
+        done = self._batches()
+        if not done:
             return None
-        return self.spark.read.parquet(f"{self.folder}/lots/version={last}")
+        last = max(done)
+        return self.spark.read.parquet(f"{self.folder}/lots/batch={last}/attempt={done[last]}")
 
     def _read_parts(self, name: str) -> DataFrame | None:
-        """Rows of committed batches; a batch folder left by a failed attempt is pruned away."""
-        last = self.last_batch()
-        if last is None:
-            return None
-        return self.spark.read.parquet(f"{self.folder}/{name}").where(F.col("batch") <= F.lit(last))
+        """Rows of committed batches only; files of failed attempts are never read."""
+        return storage.committed_parts(self.spark, f"{self.folder}/{name}", list(self._batches().values()))
 
     def installments(self) -> DataFrame | None:
         return self._read_parts("installments")
@@ -77,37 +77,33 @@ class SettlementStore:
 
     def settle_batch(self, batch: int, arrivals: DataFrame) -> None:
         """Price, store, settle and write back one batch of whole arrivals, exactly once."""
-        name = f"batch-{batch}"
-        if storage.done(self.spark, self.folder, name):
-            return
-        last = self.last_batch()
-        if last is not None and batch <= last:
+        done = self._batches()
+        if batch in done or (done and batch <= max(done)):
             return
+        attempt = storage.new_attempt()
+
+        def at(name: str) -> str:
+            return f"{self.folder}/{name}/batch={batch}/attempt={attempt}"
+
         t = self.tables
         priced = P.price_installments(arrivals, t.card_txn, t.txn_merchant, self.rates)
         stored_before = self.installments()
         if stored_before is not None:
             priced = priced.join(_already_stored(stored_before, arrivals), "arrival_seq", "left_anti")
-        stored = storage.write_and_read(
-            P.store_priced_installments(None, priced), f"{self.folder}/installments/batch={batch}"
-        )
+        stored = storage.write_and_read(P.store_priced_installments(None, priced), at("installments"))
         classified = L.classify(stored, t.txn_merchant, t.txn_status)
         eligible = classified.where(F.col("reject_reason").isNull())
-        lots_after = storage.write_and_read(
-            L.settle_installments(eligible, self.lots(), self.now), f"{self.folder}/lots/version={batch}"
-        )
-        storage.write(L.link_installments(eligible, lots_after, self.now), f"{self.folder}/links/batch={batch}")
+        lots_after = storage.write_and_read(L.settle_installments(eligible, self.lots(), self.now), at("lots"))
+        storage.write(L.link_installments(eligible, lots_after, self.now), at("links"))
         storage.write(
             classified.where(F.col("reject_reason").isNotNull()).select(
                 "transaction_installment_id", "transaction_id", "arrival_seq", "parcel_number", "net_amount",
                 "payday", "tax_type_id", F.col("reject_reason").alias("reason"),
             ),
-            f"{self.folder}/rejects/batch={batch}",
-        )
-        storage.write(
-            P.rate_write_back(stored, t.card_txn, t.txn_merchant, self.rates), f"{self.folder}/rates/batch={batch}"
+            at("rejects"),
         )
-        storage.mark_done(self.spark, self.folder, name, batch=batch)
+        storage.write(P.rate_write_back(stored, t.card_txn, t.txn_merchant, self.rates), at("rates"))
+        storage.commit(self.spark, self.folder, f"batch-{batch}", attempt, batch=batch)
 
 
 def _already_stored(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -188,16 +184,20 @@ def arrival_batches(arrivals: DataFrame, batches: int) -> DataFrame:
 def settle_in_batches(spark: SparkSession, tables: Tables, folder: str, batches: int = 10) -> DataFrame:
     """Settle the arrivals in ``batches`` ordered batches, each against the lots the previous left.
 
-    The batch split is persisted first; each batch then commits its own outputs, so a restart
-    resumes after the last finished batch.
+    The batch split is persisted and committed first; each batch then commits its own outputs,
+    so a restart resumes after the last finished batch.
     """
-    split_path = f"{folder}/arrival_batches"
-    if not storage.has_data(spark, split_path):
-        storage.write(arrival_batches(tables.installment_in, batches), split_path)
-    split = spark.read.parquet(split_path)
+    split = storage.commits(spark, folder).get("split")
+    if split is None:
+        attempt = storage.new_attempt()
+        storage.write(arrival_batches(tables.installment_in, batches), f"{folder}/arrival_batches/attempt={attempt}")
+        storage.commit(spark, folder, "split", attempt)
+    else:
+        attempt = split["attempt"]
+    rows = spark.read.parquet(f"{folder}/arrival_batches/attempt={attempt}")
     store = SettlementStore(spark, f"{folder}/state", tables)
     for b in range(1, batches + 1):
-        store.settle_batch(b, split.where(F.col("batch") == b).drop("batch"))
+        store.settle_batch(b, rows.where(F.col("batch") == b).drop("batch"))
     return store.lots()
 
 

@@ -1,13 +1,17 @@
-"""Small helpers for jobs that persist tables and commit markers on shared storage.
+"""Persisting job outputs on shared storage without ever deleting anything.
 
-All paths go through Hadoop's FileSystem API, so the same code works on local disk, HDFS or an
-object store. A job writes its outputs first and its commit marker last; a rerun that finds the
-marker skips the work, which makes replays after a failure harmless.
+Paths go through Hadoop's FileSystem API, so the same code works on local disk, HDFS or an
+object store. Each attempt of a step writes new folders under its own ``attempt=<id>`` and
+records a commit marker last; readers use only committed attempts. A retried step therefore
+neither removes the files of a failed attempt nor sees them, and a step that committed once is
+skipped when replayed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -26,28 +30,42 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def new_attempt() -> str:
+    """A fresh attempt id (starts with a letter so partition discovery keeps it a string)."""
+    return "a" + uuid.uuid4().hex[:16]
+
+
+def write(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write Parquet to ``path``; by default the path must be new, so nothing is replaced."""
     df.write.mode(mode).parquet(path)
 
 
-def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_and_read(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Persist ``df`` and return the stored copy; this also cuts the lineage behind it."""
     write(df, path, mode)
     return df.sparkSession.read.parquet(path)
 
 
-def mark_done(spark: SparkSession, folder: str, name: str, **fields) -> None:
-    """Write a one-row commit marker ``name`` under ``folder``/commits."""
-    row = {"name": name, **fields}
-    spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(f"{folder}/commits/{name}")
-
-
-def done(spark: SparkSession, folder: str, name: str) -> bool:
-    return has_data(spark, f"{folder}/commits/{name}")
+def commit(spark: SparkSession, folder: str, step: str, attempt: str, **fields) -> None:
+    """Record that ``attempt`` finished ``step``: a one-row JSON under commits/step=/attempt=."""
+    values = {"recorded": True, **{k: v for k, v in fields.items() if v is not None}}
+    df = spark.createDataFrame([values]).coalesce(1)
+    df.write.mode("errorifexists").json(f"{folder}/commits/step={step}/attempt={attempt}")
 
 
-def commits(spark: SparkSession, folder: str) -> list[dict]:
-    """All commit markers under ``folder`` (one small row per finished step)."""
+def commits(spark: SparkSession, folder: str) -> dict[str, dict]:
+    """Committed steps: step -> its marker fields plus ``attempt`` (the first attempt if several)."""
     if not exists(spark, f"{folder}/commits"):
-        return []
-    return [r.asDict() for r in spark.read.json(f"{folder}/commits/*").collect()]
+        return {}
+    rows = spark.read.option("basePath", f"{folder}/commits").json(f"{folder}/commits/step=*/attempt=*").collect()
+    out: dict[str, dict] = {}
+    for r in sorted(rows, key=lambda r: (str(r["step"]), str(r["attempt"]))):
+        out.setdefault(str(r["step"]), r.asDict())
+    return out
+
+
+def committed_parts(spark: SparkSession, base: str, attempts: list[str]) -> DataFrame | None:
+    """Rows of ``base`` (partitioned by .../attempt=) written by the given committed attempts."""
+    if not attempts:
+        return None
+    return spark.read.parquet(base).where(F.col("attempt").isin(attempts)).drop("attempt")

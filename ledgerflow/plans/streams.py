@@ -13,7 +13,7 @@ from ledgerflow.streaming import jobs
 def stream_total_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream-total-volume")
     jobs.total_volume_stream(Tables(spark, tables_dir).stream("trade_entry"), folder)
-    return spark.read.parquet(f"{folder}/total")
+    return jobs.latest_total(spark, folder)
 
 
 def stream_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def stream_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream-rate-history")
     jobs.rate_history_stream(Tables(spark, tables_dir).stream("db_change"), folder)
-    return spark.read.parquet(f"{folder}/log").drop("batch")
+    logged = jobs.logged_rate_history(spark, folder)
+    return logged if logged is not None else spark.createDataFrame([], "history_table string, change_seq bigint, source_op string")
 
 
 def stream_export(spark: SparkSession, tables_dir: str) -> DataFrame:

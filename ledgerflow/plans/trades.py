@@ -95,7 +95,8 @@ def clear_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger_path = f"{run_folder(spark, 'ledger')}/ledger"
     storage.write(typed_trades(spark, tables_dir), ledger_path)
     schema = spark.read.parquet(ledger_path).schema
-    storage.write(spark.createDataFrame([], schema), ledger_path)
+    # The ledger was written by this run; clearing it replaces its rows with none.
+    storage.write(spark.createDataFrame([], schema), ledger_path, mode="overwrite")
     return spark.read.parquet(ledger_path)
 
 

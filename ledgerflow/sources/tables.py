@@ -151,9 +151,6 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Tables whose size is fixed by the business (a handful of plans and acquirer terms), not by the
-# transaction volume; these are the only ones joined with an explicit broadcast hint.
-FIXED_SIZE_TABLES = frozenset({"fee_plan", "acquirer_fee"})
 
 
 def table_path(root: str, name: str) -> str:

@@ -15,6 +15,7 @@ from ledgerflow.operators import export as X
 from ledgerflow.operators import history as H
 from ledgerflow.operators import trades as TR
 from ledgerflow.plans import storage
+from ledgerflow.plans.history import latest_password_history as history_latest
 from ledgerflow.plans.history import update_password_history
 from ledgerflow.plans.settlement import SettlementStore
 from ledgerflow.sources.tables import Tables
@@ -31,19 +32,31 @@ def run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
 
 
 def total_volume_stream(source: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the trade count and total volume current; each batch overwrites the running total.
+    """Keep the trade count and total volume current; each batch records the full running total.
 
     A global aggregate in complete mode carries its running state in the checkpoint; clearing
     the ledger means a new source and a new folder.
     """
     totals = TR.total_volume(TR.typed_trades(source))
+    spark = source.sparkSession
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/total")
+        if f"total-{batch_id}" in storage.commits(spark, folder):
+            return
+        attempt = storage.new_attempt()
+        storage.write(batch, f"{folder}/total/batch={batch_id}/attempt={attempt}")
+        storage.commit(spark, folder, f"total-{batch_id}", attempt, batch=batch_id)
 
     return run(totals.writeStream.outputMode("complete").foreachBatch(emit), f"{folder}/checkpoint", available_now)
 
 
+def latest_total(spark: SparkSession, folder: str) -> DataFrame:
+    """The running total recorded by the newest committed batch."""
+    marks = [m for step, m in storage.commits(spark, folder).items() if step.startswith("total-")]
+    last = max(marks, key=lambda m: int(m["batch"]))
+    return spark.read.parquet(f"{folder}/total/batch={last['batch']}/attempt={last['attempt']}")
+
+
 def settlement_stream(source: DataFrame, tables: Tables, folder: str, available_now: bool = True) -> StreamingQuery:
     """Price, store, settle and write back each micro-batch of whole arrivals exactly once."""
     store = SettlementStore(tables.spark, f"{folder}/state", tables)
@@ -59,24 +72,36 @@ def rate_history_stream(source: DataFrame, folder: str, late_delay: str = "7 day
 
     Copies of an event share change_seq and changed_at; de-duplicating on both with a watermark
     on changed_at bounds the state, which holds each event until the feed has moved
-    ``late_delay`` past it. Each batch overwrites its own ``batch=N`` folder per history table.
+    ``late_delay`` past it. Each batch writes its rows per history table under its own attempt
+    folder and commits last, so a replayed batch is skipped or rewritten, never doubled.
     """
     logged = source.where(F.col("source_table").isin(*H.HISTORY_TABLES) & F.col("op").isin(*H.LOGGED_IMAGE))
     # Watermarks need an instant type; the feed's wall-clock changed_at is read as one.
     timed = logged.withColumn("_event_time", F.col("changed_at").cast("timestamp"))
     unique = timed.withWatermark("_event_time", late_delay).dropDuplicates(["change_seq", "_event_time"]).drop("_event_time")
+    spark = source.sparkSession
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        if f"batch-{batch_id}" in storage.commits(spark, folder):
+            return
+        attempt = storage.new_attempt()
         batch = batch.persist()
         for table in H.HISTORY_TABLES:
             rows = H.history_rows(batch, table, "insert").unionByName(H.history_rows(batch, table, "update"))
-            rows.write.mode("overwrite").parquet(f"{folder}/{table}_history/batch={batch_id}")
-        H.rate_history_log(batch).write.mode("overwrite").parquet(f"{folder}/log/batch={batch_id}")
+            storage.write(rows, f"{folder}/{table}_history/batch={batch_id}/attempt={attempt}")
+        storage.write(H.rate_history_log(batch), f"{folder}/log/batch={batch_id}/attempt={attempt}")
         batch.unpersist()
+        storage.commit(spark, folder, f"batch-{batch_id}", attempt, batch=batch_id)
 
     return run(unique.writeStream.foreachBatch(append), f"{folder}/checkpoint", available_now)
 
 
+def logged_rate_history(spark: SparkSession, folder: str) -> DataFrame | None:
+    attempts = [str(m["attempt"]) for step, m in storage.commits(spark, folder).items() if step.startswith("batch-")]
+    parts = storage.committed_parts(spark, f"{folder}/log", attempts)
+    return None if parts is None else parts.drop("batch")
+
+
 def export_stream(source: DataFrame, tables: Tables, folder: str, available_now: bool = True) -> StreamingQuery:
     """Export each arriving response with stream-static joins into an exactly-once file sink."""
     rows = X.export_transactions(source, tables.card_txn, tables.pos_terminal, tables.txn_external)
@@ -96,7 +121,4 @@ def credential_history_stream(source: DataFrame, folder: str, keep: int = 4, ava
 
 
 def latest_password_history(spark: SparkSession, folder: str) -> DataFrame:
-    versions = [int(c["version"]) for c in storage.commits(spark, f"{folder}/state") if str(c["name"]).startswith("history-")]
-    if not versions:
-        return spark.createDataFrame([], "password_history_id bigint, group_permissions_users_id bigint, password string")
-    return spark.read.parquet(f"{folder}/state/history/version={max(versions)}")
+    return history_latest(spark, f"{folder}/state")

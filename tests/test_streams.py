@@ -71,7 +71,7 @@ def test_total_volume_stream_over_several_batches(spark, tables_dir):
     entries = _split(spark, tables_dir, "trade_entry", "trade_seq", scratch)
     source = spark.readStream.schema(SCHEMAS["trade_entry"]).option("maxFilesPerTrigger", 1).parquet(entries)
     jobs.total_volume_stream(source, os.path.join(scratch, "job"))
-    got = spark.read.parquet(os.path.join(scratch, "job", "total")).collect()
+    got = jobs.latest_total(spark, os.path.join(scratch, "job")).collect()
     want = TR.total_volume(TR.typed_trades(Tables(spark, tables_dir).trade_entry)).collect()
     assert got == want
 
@@ -88,7 +88,7 @@ def test_credential_and_rate_history_streams(spark, tables_dir):
     got = spark_rows(jobs.latest_password_history(spark, os.path.join(scratch, "pw")))
     assert got == spark_rows(H.credential_history(changes))
     jobs.rate_history_stream(source(), os.path.join(scratch, "rates"))
-    logged = spark.read.parquet(os.path.join(scratch, "rates", "log")).drop("batch")
+    logged = jobs.logged_rate_history(spark, os.path.join(scratch, "rates"))
     assert spark_rows(logged) == spark_rows(H.rate_history_log(changes))
 
 
