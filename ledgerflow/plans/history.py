@@ -124,8 +124,7 @@ def update_password_history(spark: SparkSession, changes: DataFrame, folder: str
 
 
 def _versions(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
-    marks = storage.commits(spark, folder)
-    return {int(m["version"]): str(m["attempt"]) for step, m in marks.items() if step.startswith(f"{prefix}-")}
+    return storage.numbered(storage.commits(spark, folder), prefix)
 
 
 def latest_password_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,13 +146,12 @@ def apply_rate_changes_job(spark: SparkSession, merchant_fee: DataFrame, changes
 
     A restart reads the newest stored snapshot and applies only changes after its change_seq.
     """
-    marks = {int(m["version"]): m for step, m in storage.commits(spark, folder).items() if step.startswith("rates-")}
+    marks = storage.numbered(storage.commits(spark, folder), "rates")
     rate_changes = changes.where(F.col("source_table") == "company_tax")
     if marks:
         version = max(marks)
-        marker = marks[version]
-        current = spark.read.parquet(f"{folder}/merchant_rates/version={version}/attempt={marker['attempt']}")
-        last_seq = marker.get("last_change_seq")
+        current = spark.read.parquet(f"{folder}/merchant_rates/version={version}/attempt={marks[version]}")
+        last_seq = storage.marker(spark, folder, f"rates-{version}", marks[version]).get("last_change_seq")
         pending = rate_changes.where(F.col("change_seq") > F.lit(last_seq)) if last_seq is not None else rate_changes
         snapshot = H.replay(pending, "company_tax", H.merchant_rate_snapshot(current))
     else:

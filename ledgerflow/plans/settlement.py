@@ -38,8 +38,7 @@ class SettlementStore:
 
     def _batches(self) -> dict[int, str]:
         """Committed batch number -> the attempt that committed it."""
-        marks = storage.commits(self.spark, self.folder)
-        return {int(m["batch"]): str(m["attempt"]) for step, m in marks.items() if step.startswith("batch-")}
+        return storage.numbered(storage.commits(self.spark, self.folder), "batch")
 
     def last_batch(self) -> int | None:
         done = self._batches()

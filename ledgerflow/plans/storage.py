@@ -54,14 +54,36 @@ def commit(spark: SparkSession, folder: str, step: str, attempt: str, **fields)
 
 
 def commits(spark: SparkSession, folder: str) -> dict[str, dict]:
-    """Committed steps: step -> its marker fields plus ``attempt`` (the first attempt if several)."""
-    if not exists(spark, f"{folder}/commits"):
+    """Committed steps: step -> {"attempt": ...} (the first attempt if several committed).
+
+    Markers are found by listing the commits folder, so checking progress starts no Spark job;
+    a marker whose write did not finish has no _SUCCESS file and does not count.
+    """
+    fs, base = _fs_path(spark, f"{folder}/commits")
+    if not fs.exists(base):
         return {}
-    rows = spark.read.option("basePath", f"{folder}/commits").json(f"{folder}/commits/step=*/attempt=*").collect()
-    out: dict[str, dict] = {}
-    for r in sorted(rows, key=lambda r: (str(r["step"]), str(r["attempt"]))):
-        out.setdefault(str(r["step"]), r.asDict())
-    return out
+    found: dict[str, dict] = {}
+    for step_dir in sorted(fs.listStatus(base), key=lambda st: st.getPath().getName()):
+        name = step_dir.getPath().getName()
+        if not name.startswith("step="):
+            continue
+        step = name[len("step="):]
+        for attempt_dir in sorted(fs.listStatus(step_dir.getPath()), key=lambda st: st.getPath().getName()):
+            attempt = attempt_dir.getPath().getName()
+            if attempt.startswith("attempt=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt_dir.getPath(), "_SUCCESS")):
+                found[step] = {"attempt": attempt[len("attempt="):]}
+                break
+    return found
+
+
+def marker(spark: SparkSession, folder: str, step: str, attempt: str) -> dict:
+    """The fields recorded by a committed step's marker."""
+    return spark.read.json(f"{folder}/commits/step={step}/attempt={attempt}").first().asDict()
+
+
+def numbered(marks: dict[str, dict], prefix: str) -> dict[int, str]:
+    """Steps named ``prefix-N``: N -> committed attempt."""
+    return {int(step[len(prefix) + 1:]): m["attempt"] for step, m in marks.items() if step.startswith(f"{prefix}-")}
 
 
 def committed_parts(spark: SparkSession, base: str, attempts: list[str]) -> DataFrame | None:

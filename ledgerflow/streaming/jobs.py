@@ -52,9 +52,9 @@ def total_volume_stream(source: DataFrame, folder: str, available_now: bool = Tr
 
 def latest_total(spark: SparkSession, folder: str) -> DataFrame:
     """The running total recorded by the newest committed batch."""
-    marks = [m for step, m in storage.commits(spark, folder).items() if step.startswith("total-")]
-    last = max(marks, key=lambda m: int(m["batch"]))
-    return spark.read.parquet(f"{folder}/total/batch={last['batch']}/attempt={last['attempt']}")
+    marks = storage.numbered(storage.commits(spark, folder), "total")
+    last = max(marks)
+    return spark.read.parquet(f"{folder}/total/batch={last}/attempt={marks[last]}")
 
 
 def settlement_stream(source: DataFrame, tables: Tables, folder: str, available_now: bool = True) -> StreamingQuery:
@@ -97,7 +97,7 @@ def rate_history_stream(source: DataFrame, folder: str, late_delay: str = "7 day
 
 
 def logged_rate_history(spark: SparkSession, folder: str) -> DataFrame | None:
-    attempts = [str(m["attempt"]) for step, m in storage.commits(spark, folder).items() if step.startswith("batch-")]
+    attempts = list(storage.numbered(storage.commits(spark, folder), "batch").values())
     parts = storage.committed_parts(spark, f"{folder}/log", attempts)
     return None if parts is None else parts.drop("batch")
 
