@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ledgerflow.functions.skew import frequent_values, salt_count, salted_join
+
 EXPORT_COLUMNS = [
     "response_id",
     "serial_number",
@@ -45,7 +47,9 @@ def external_lookup(external: DataFrame) -> DataFrame:
     )
 
 
-def export_detail(responses: DataFrame, txns: DataFrame, pos: DataFrame, external: DataFrame) -> DataFrame:
+def export_detail(
+    responses: DataFrame, txns: DataFrame, pos: DataFrame, external: DataFrame, hot_terminals: list | None = None
+) -> DataFrame:
     """Export rows plus flags telling whether the terminal and acquirer-side lookups were found.
 
     Responses, transactions and acquirer identifiers are joined on transaction_id; the terminal
@@ -56,7 +60,11 @@ def export_detail(responses: DataFrame, txns: DataFrame, pos: DataFrame, externa
         responses.select("response_id", "transaction_id")
         .join(txns.select(*txn_cols), "transaction_id")
         .join(external_lookup(external), "transaction_id", "left")
-        .join(terminal_lookup(pos), "pos_id", "left")
+    )
+    # A virtual terminal can carry a large share of all transactions: salt its lookup join.
+    hot_terminals = frequent_values(txns, "pos_id") if hot_terminals is None else hot_terminals
+    rows = salted_join(
+        rows, terminal_lookup(pos), ["pos_id"], "pos_id", hot_terminals, F.xxhash64("response_id"), salt_count(rows), "left"
     )
     return rows.select(
         "response_id",
@@ -73,9 +81,11 @@ def export_detail(responses: DataFrame, txns: DataFrame, pos: DataFrame, externa
     )
 
 
-def export_transactions(responses: DataFrame, txns: DataFrame, pos: DataFrame, external: DataFrame) -> DataFrame:
+def export_transactions(
+    responses: DataFrame, txns: DataFrame, pos: DataFrame, external: DataFrame, hot_terminals: list | None = None
+) -> DataFrame:
     """One row per response whose transaction exists; text copied as stored, issuer not exported."""
-    return export_detail(responses, txns, pos, external).select(*EXPORT_COLUMNS)
+    return export_detail(responses, txns, pos, external, hot_terminals).select(*EXPORT_COLUMNS)
 
 
 def export_lookup_gaps(detail: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerflow.functions import money
+from ledgerflow.functions.skew import frequent_values, salt_count, salted_join
 
 PRICED_COLUMNS = [
     "arrival_seq",
@@ -39,14 +40,17 @@ INSTALLMENT_TYPE = 3
 class Rates:
     """The rate tables a pricing run reads: merchant plans and tiers, plans, acquirer terms."""
 
-    def __init__(self, merchant_fee: DataFrame, fee_plan: DataFrame, acquirer_fee: DataFrame):
+    def __init__(self, merchant_fee: DataFrame, fee_plan: DataFrame, acquirer_fee: DataFrame, hot_merchants: list | None = None):
         self.merchant_fee = merchant_fee
         self.fee_plan = fee_plan
         self.acquirer_fee = acquirer_fee
+        # Merchants holding a large share of transactions; their joins are salted.
+        self.hot_merchants = hot_merchants or []
 
     @classmethod
-    def from_tables(cls, tables) -> "Rates":
-        return cls(tables.merchant_fee, tables.fee_plan, tables.acquirer_fee)
+    def from_tables(cls, tables, find_hot_merchants: bool = True) -> "Rates":
+        hot = frequent_values(tables.txn_merchant, "company_id") if find_hot_merchants else []
+        return cls(tables.merchant_fee, tables.fee_plan, tables.acquirer_fee, hot)
 
     def plans(self) -> DataFrame:
         """Each merchant plan row with its plan's type, payout mode, days and payment term."""
@@ -143,8 +147,19 @@ def _transaction_facts(txns: DataFrame) -> DataFrame:
 
 
 def _merchant_terms(left: DataFrame, rates: Rates) -> DataFrame:
-    """Rows of ``left`` (with company, type and installment key) paired with each matching plan rate."""
-    return left.join(rates.merchant_rates(), ["company_id", "transaction_type_id", "installments"])
+    """Rows of ``left`` (with company, type and installment key) paired with each matching plan rate.
+
+    Rows of hot merchants are spread over several tasks by transaction id (salted join).
+    """
+    return salted_join(
+        left,
+        rates.merchant_rates(),
+        ["company_id", "transaction_type_id", "installments"],
+        "company_id",
+        rates.hot_merchants,
+        F.xxhash64("transaction_id"),
+        salt_count(left),
+    )
 
 
 def _with_acquirers(terms: DataFrame, rates: Rates) -> DataFrame:

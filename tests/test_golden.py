@@ -280,3 +280,13 @@ def test_no_cartesian_or_python_udf_in_settlement_plan(book):
     eligible = L.eligible_installments(priced, book["links"], book["statuses"])
     plan = L.settle_installments(eligible, None, NOW)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_salting_hot_merchants_changes_nothing(spark, book):
+    plain = _priced(book)
+    r = book["rates"]
+    hot = P.Rates(r.merchant_fee, r.fee_plan, r.acquirer_fee, hot_merchants=[0, 7])
+    salted = P.price_installments(book["arrivals"], book["txns"], book["links"], hot)
+    assert sorted(salted.collect()) == sorted(plain.collect())
+    plan = salted._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
