@@ -579,3 +579,6 @@ effects AS (
 SELECT company_id, tax_id, installments, percentage, change_seq FROM (
   SELECT *, row_number() OVER (PARTITION BY company_id, tax_id, installments ORDER BY change_seq DESC, step DESC) AS r
   FROM effects) WHERE r = 1 AND step = 1"""
+
+LOT_COUNTERS = "WITH " + _SETTLE + "," + _lots_from("eligible", "lots") + """
+SELECT company_id, max(number) AS last_number, CAST(count(*) AS INTEGER) AS lot_count FROM lots GROUP BY company_id"""

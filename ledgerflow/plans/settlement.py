@@ -265,3 +265,8 @@ def lot_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         "linked_net",
         (F.col("amount") - F.col("linked_net")).cast("decimal(38,6)").alias("difference"),
     )
+
+
+def lot_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant after a one-pass settlement: highest lot number and number of lots."""
+    return L.lot_counters(L.settle_installments(eligible(spark, tables_dir), None, NOW))

@@ -28,7 +28,8 @@ def typed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.typed_trades(entries(spark, tables_dir))
 
 
-def _typed(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
+def typed_from(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
+    """Typed trades of one entry source (form, post or server)."""
     return TR.typed_trades(entries(spark, tables_dir, source))
 
 
@@ -86,8 +87,8 @@ def append_to_ledger(spark: SparkSession, ledger_path: str, new: DataFrame) -> D
 def append_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger of form trades, then the posted trades appended after it, duplicates kept."""
     ledger_path = f"{run_folder(spark, 'ledger')}/ledger"
-    storage.write(_typed(spark, tables_dir, "form"), ledger_path)
-    return append_to_ledger(spark, ledger_path, _typed(spark, tables_dir, "post"))
+    storage.write(typed_from(spark, tables_dir, "form"), ledger_path)
+    return append_to_ledger(spark, ledger_path, typed_from(spark, tables_dir, "post"))
 
 
 def clear_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def clear_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def import_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Form ledger with the served trades' three relative weeks appended in order."""
-    return TR.import_trades(_typed(spark, tables_dir, "form"), _typed(spark, tables_dir, "server"), AS_OF)
+    return TR.import_trades(typed_from(spark, tables_dir, "form"), typed_from(spark, tables_dir, "server"), AS_OF)
 
 
 def import_and_report(spark: SparkSession, ledger: DataFrame, source: DataFrame, folder: str, as_of: datetime) -> DataFrame:
