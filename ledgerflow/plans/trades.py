@@ -34,7 +34,11 @@ def typed_from(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
 
 
 def validate_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.validate_trades(entries(spark, tables_dir))
+    """Reasons per entry; entries with any reason are also written to a quarantine table."""
+    checked = storage.write_and_read(TR.validate_trades(entries(spark, tables_dir)), f"{run_folder(spark, 'validation')}/checked")
+    quarantine = checked.where(F.size("reject_reasons") > 0).join(entries(spark, tables_dir), ["trade_seq", "source"])
+    storage.write(quarantine, f"{run_folder(spark, 'validation')}/quarantine")
+    return checked
 
 
 def normalize_trade_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,3 +92,14 @@ def test_trace_counters_follow_lot_numbers(spark, tables_dir):
         "last_number_before", F.split("new_lots", " ").getItem(0).cast("int").alias("first_new")
     )
     assert created.where(F.col("first_new") != F.col("last_number_before") + 1).count() == 0
+
+
+def test_malformed_wire_file_fails_the_read(spark):
+    folder = tempfile.mkdtemp(prefix="wire-bad-")
+    with open(os.path.join(folder, "good.json"), "w") as f:
+        f.write('[{"data": "2024-03-05T10:11:12.345Z", "quantidade": 2, "valor": 1.5, "trade_seq": 1, "origin": "x"}]')
+    assert trades_json.read_trades_json(spark, folder).count() == 1
+    with open(os.path.join(folder, "bad.json"), "w") as f:
+        f.write('[{"data": "2024-03-05T10:11:12.345Z", "quantidade": ')  # truncated on purpose for the test
+    with pytest.raises(Exception):
+        trades_json.read_trades_json(spark, folder).collect()
