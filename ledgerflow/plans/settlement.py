@@ -90,7 +90,8 @@ class SettlementStore:
         if stored_before is not None:
             priced = priced.join(_already_stored(stored_before, arrivals), "arrival_seq", "left_anti")
         stored = storage.write_and_read(P.store_priced_installments(None, priced), at("installments"))
-        classified = L.classify(stored, t.txn_merchant, t.txn_status)
+        # Stored once: lots, links and rejects all read the classified rows.
+        classified = storage.write_and_read(L.classify(stored, t.txn_merchant, t.txn_status), at("classified"))
         eligible = classified.where(F.col("reject_reason").isNull())
         lots_after = storage.write_and_read(L.settle_installments(eligible, self.lots(), self.now), at("lots"))
         storage.write(L.link_installments(eligible, lots_after, self.now), at("links"))
