@@ -103,3 +103,15 @@ def test_malformed_wire_file_fails_the_read(spark):
         f.write('[{"data": "2024-03-05T10:11:12.345Z", "quantidade": ')  # truncated on purpose for the test
     with pytest.raises(Exception):
         trades_json.read_trades_json(spark, folder).collect()
+
+
+def test_lots_do_not_depend_on_partitioning(spark, tables_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(spark_rows(settlement.settle_installments(spark, tables_dir)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
