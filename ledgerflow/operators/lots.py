@@ -120,6 +120,23 @@ def _incoming_sums(eligible: DataFrame) -> DataFrame:
     )
 
 
+def require_unique_lots(lots: DataFrame) -> DataFrame:
+    """``lots`` unchanged, failing the job if a merchant has two lots on one date or one number.
+
+    Such a table would top up a lot twice or give two lots one id. The check is part of the plan
+    (a filter that raises), so it costs no extra action; the windows group lots by merchant and
+    date or number, which are small groups.
+    """
+    by_date = Window.partitionBy("company_id", "schedule_date")
+    by_number = Window.partitionBy("company_id", "number")
+    dated = F.col("schedule_date").isNotNull()
+    bad = (dated & (F.count(F.lit(1)).over(by_date) > 1)) | (F.count(F.lit(1)).over(by_number) > 1)
+    guard = F.when(bad, F.raise_error(F.lit("lot table has two lots for one merchant and date or number"))).otherwise(
+        F.lit(True)
+    )
+    return lots.withColumn("_unique", guard).where(F.col("_unique")).drop("_unique")
+
+
 def lot_counters(lots: DataFrame) -> DataFrame:
     """Highest lot number and number of lots per merchant."""
     return lots.groupBy("company_id").agg(
@@ -167,7 +184,7 @@ def plan_lots(eligible: DataFrame, lots: DataFrame | None, now: datetime) -> Dat
     incoming = incoming_by_lot(eligible)
     if lots is None:
         return _number_new(incoming, None, now)
-    existing = lots.select(*LOT_COLUMNS)
+    existing = require_unique_lots(lots.select(*LOT_COLUMNS))
     inc = incoming.withColumnRenamed("company_id", "_c").withColumnRenamed("payday", "_d")
     joined = existing.join(
         inc, (existing["company_id"] == inc["_c"]) & (existing["schedule_date"] == inc["_d"]), "full_outer"

@@ -290,3 +290,15 @@ def test_salting_hot_merchants_changes_nothing(spark, book):
     assert sorted(salted.collect()) == sorted(plain.collect())
     plan = salted._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in plan
+
+
+def test_duplicate_existing_lots_fail(spark):
+    schema = "arrival_seq bigint, transaction_id bigint, parcel_number int, net_amount decimal(21,6), payday date, tax_type_id int, company_id bigint"
+    incoming = spark.createDataFrame([(9, 1, 1, D("10"), dt.date(2024, 3, 1), 1, 5)], schema)
+    twice = spark.createDataFrame(
+        [("5:1", 1, 5, NOW, D("1"), dt.date(2024, 3, 1)), ("5:2", 2, 5, NOW, D("1"), dt.date(2024, 3, 1))], L.LOT_SCHEMA
+    )
+    with pytest.raises(Exception, match="two lots"):
+        L.settle_installments(incoming, twice, NOW).collect()
+    fine = twice.where("number = 1")
+    assert L.settle_installments(incoming, fine, NOW).count() == 1
