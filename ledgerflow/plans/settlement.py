@@ -1,14 +1,19 @@
 """Settlement jobs and queries: lots, links, rejects, audit trail and settlement analytics.
 
-``SettlementStore`` keeps the state of an incremental settlement in one folder:
-
-* ``installments/batch=N`` priced installments stored by batch N (ids are replay-stable);
-* ``lots/version=N`` the whole lot table after batch N (lots are one row per merchant and date,
-  far smaller than the installments they aggregate);
-* ``links/batch=N``, ``rejects/batch=N`` and ``rates/batch=N`` the batch's links, quarantined
-  rows and transaction rate write-backs (applied on read, newest batch first);
-* ``commits/batch-N`` written last. A batch whose marker exists is skipped, so a replay after a
-  failure changes nothing, and an arrival already stored by an earlier batch is not settled twice.
+``SettlementStore`` keeps the state of an incremental settlement in one folder. Every batch N
+writes new folders under ``<part>/batch=N/attempt=<id>`` and commits last:
+
+* ``installments`` priced installments stored by the batch (ids are replay-stable);
+* ``classified`` the stored rows with merchant and reject reason;
+* ``lots`` the whole lot table after the batch (one row per merchant and date, far smaller than
+  the installments it aggregates);
+* ``links``, ``rejects`` and ``rates`` the batch's links, quarantined rows and transaction rate
+  write-backs (rates are applied on read, newest batch first);
+* ``commits/step=batch-N/attempt=<id>`` the commit marker.
+
+Readers use committed attempts only, so a failed attempt's files are never read and never
+deleted. A committed batch is skipped when replayed, and an arrival already stored by an
+earlier batch is not settled twice.
 """
 
 from __future__ import annotations
