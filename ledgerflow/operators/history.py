@@ -123,8 +123,11 @@ def retain_recent_credentials(history: DataFrame | None, new: DataFrame, keep: i
     """
     cols = ["password_history_id", "group_permissions_users_id", "password"]
     newest_first = Window.partitionBy("group_permissions_users_id").orderBy(F.col("password_history_id").desc())
-    if history is None:
-        ranked = new.select(*cols).withColumn("_rank", F.row_number().over(newest_first))
+    if history is None or _largest_history(history) <= keep:
+        # Every user's bound is ``keep``: a literal rank bound lets Spark keep at most ``keep``
+        # rows per user in each partition before the shuffle, so a busy user costs no more.
+        rows = new.select(*cols) if history is None else history.select(*cols).unionByName(new.select(*cols))
+        ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
         return ranked.where(F.col("_rank") <= keep).select(*cols)
     rows = history.select(*cols, F.lit(1).alias("_old")).unionByName(new.select(*cols, F.lit(0).alias("_old")))
     per_user = Window.partitionBy("group_permissions_users_id")
@@ -136,6 +139,12 @@ def retain_recent_credentials(history: DataFrame | None, new: DataFrame, keep: i
     return ranked.where(F.col("_rank") <= F.greatest(F.lit(keep), F.col("_prior"))).select(*cols)
 
 
+def _largest_history(history: DataFrame) -> int:
+    """Most rows any one user holds in ``history`` (one aggregate row reaches the driver)."""
+    top = history.groupBy("group_permissions_users_id").count().agg(F.max("count")).first()[0]
+    return 0 if top is None else int(top)
+
+
 def credential_history(changes: DataFrame, keep: int = 4) -> DataFrame:
     """Whole password history job from an empty history: each user's ``keep`` most recent logged rows."""
     return retain_recent_credentials(None, credential_changes(changes), keep)
