@@ -65,6 +65,7 @@ def served_instant(text: Column) -> Column:
 
 
 def at_midnight(day: Column) -> Column:
+    """A date as a timestamp_ntz at 00:00."""
     return day.cast("timestamp_ntz")
 
 

@@ -21,6 +21,7 @@ def numeral_value(text: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
+    """NULL or only spaces."""
     return text.isNull() | (F.trim(text) == "")
 
 
@@ -35,8 +36,10 @@ def cents_of(value: Column) -> Column:
 
 
 def whole_number(text: Column) -> Column:
+    """Text read as a whole-number bigint, else NULL."""
     return whole_of(numeral_value(text))
 
 
 def cents_amount(text: Column) -> Column:
+    """Text read as decimal(15,2) when it is a whole number of cents, else NULL."""
     return cents_of(numeral_value(text))

@@ -33,6 +33,7 @@ _LAST_PARCEL = 2147483647
 
 
 def lot_id(company: Column, number: Column) -> Column:
+    """Lot id: merchant id, ':', lot number."""
     return F.concat(company.cast("string"), F.lit(":"), number.cast("string"))
 
 

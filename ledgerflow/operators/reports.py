@@ -13,6 +13,7 @@ W = money.WIDE_MONEY
 
 
 def authorized_transactions(statuses: DataFrame) -> DataFrame:
+    """Transactions whose current status is authorized."""
     return latest_status(statuses).where(F.col("status_id") == AUTHORIZED).select("transaction_id")
 
 

@@ -148,6 +148,7 @@ def clear_trades(ledger: DataFrame) -> DataFrame:
 
 
 def trade_volume(trades: DataFrame) -> DataFrame:
+    """Trades with volume = quantity x price, exact."""
     return trades.withColumn("volume", (F.col("quantity") * F.col("price")).cast(VOLUME))
 
 
@@ -175,14 +176,17 @@ def week_predicates(as_of: datetime) -> dict[str, Column]:
 
 
 def trades_current_week(trades: DataFrame, as_of: datetime) -> DataFrame:
+    """Trades after the anchor minus seven days, with no upper bound."""
     return trades.where(week_predicates(as_of)["current"])
 
 
 def trades_previous_week(trades: DataFrame, as_of: datetime) -> DataFrame:
+    """Trades strictly between the anchor minus fourteen days and the anchor."""
     return trades.where(week_predicates(as_of)["previous"])
 
 
 def trades_older_weeks(trades: DataFrame, as_of: datetime) -> DataFrame:
+    """Trades before the anchor minus seven days, with no lower bound."""
     return trades.where(week_predicates(as_of)["older"])
 
 

@@ -37,5 +37,6 @@ def export_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_lookup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported responses missing a terminal or acquirer-side lookup, per gap and acquirer code."""
     t = Tables(spark, tables_dir)
     return X.export_lookup_gaps(X.export_detail(t.txn_response, t.card_txn, t.pos_terminal, t.txn_external))

@@ -19,42 +19,52 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merchant_tier_inserts(spark, tables_dir):
+    """History rows for inserted merchant tier rates (new images)."""
     return H.history_rows(_feed(spark, tables_dir), "company_tax_installment", "insert")
 
 
 def merchant_tier_updates(spark, tables_dir):
+    """History rows for updated merchant tier rates (old images)."""
     return H.history_rows(_feed(spark, tables_dir), "company_tax_installment", "update")
 
 
 def plan_inserts(spark, tables_dir):
+    """History rows for inserted rate plans (new images)."""
     return H.history_rows(_feed(spark, tables_dir), "tax", "insert")
 
 
 def plan_updates(spark, tables_dir):
+    """History rows for updated rate plans (old images)."""
     return H.history_rows(_feed(spark, tables_dir), "tax", "update")
 
 
 def plan_tier_inserts(spark, tables_dir):
+    """History rows for inserted plan tier defaults (new images)."""
     return H.history_rows(_feed(spark, tables_dir), "tax_installment", "insert")
 
 
 def plan_tier_updates(spark, tables_dir):
+    """History rows for updated plan tier defaults (old images)."""
     return H.history_rows(_feed(spark, tables_dir), "tax_installment", "update")
 
 
 def merchant_rate_inserts(spark, tables_dir):
+    """History rows for inserted merchant plan rates (new images)."""
     return H.history_rows(_feed(spark, tables_dir), "company_tax", "insert")
 
 
 def merchant_rate_updates(spark, tables_dir):
+    """History rows for updated merchant plan rates (old images)."""
     return H.history_rows(_feed(spark, tables_dir), "company_tax", "update")
 
 
 def mirror_plan_inserts(spark, tables_dir):
+    """History rows for inserted merchant mirror plans (new images)."""
     return H.history_rows(_feed(spark, tables_dir), "company_mirror_plan", "insert")
 
 
 def mirror_plan_updates(spark, tables_dir):
+    """History rows for updated merchant mirror plans (old images)."""
     return H.history_rows(_feed(spark, tables_dir), "company_mirror_plan", "update")
 
 
@@ -92,10 +102,12 @@ def rate_history_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def credential_changes(spark, tables_dir):
+    """Password history rows for updates that change the password."""
     return H.credential_changes(_feed(spark, tables_dir))
 
 
 def password_change_activity(spark, tables_dir):
+    """Per user: logged and ignored password updates, first and last change time."""
     return H.password_change_activity(_feed(spark, tables_dir))
 
 
@@ -128,6 +140,7 @@ def _versions(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
 
 
 def latest_password_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest committed password history in ``folder``."""
     versions = _versions(spark, folder, "history")
     if not versions:
         return spark.createDataFrame([], "password_history_id bigint, group_permissions_users_id bigint, password string")
@@ -171,6 +184,7 @@ def apply_rate_changes_job(spark: SparkSession, merchant_fee: DataFrame, changes
 
 
 def apply_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: merchant rate table with the feed applied, stored and restartable."""
     t = Tables(spark, tables_dir)
     folder = run_folder(spark, "merchant-rates")
     apply_rate_changes_job(spark, t.merchant_fee, t.db_change, folder)
@@ -178,10 +192,12 @@ def apply_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rate_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant plan rates in effect on 2024-04-01, rebuilt from the feed alone."""
     return H.rate_as_of(_feed(spark, tables_dir), RATES_AT)
 
 
 def replay_rate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All rate tables and the user table at the end of the feed, as one long table."""
     t = Tables(spark, tables_dir)
     return H.replay_rate_tables(t.db_change, t.merchant_fee, t.fee_plan)
 

@@ -128,25 +128,30 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def priced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced installments of every arrival in ``tables_dir``."""
     t = _tables(spark, tables_dir)
     return P.price_installments(t.installment_in, t.card_txn, t.txn_merchant, P.Rates.from_tables(t))
 
 
 def eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced rows that settlement puts into lots."""
     t = _tables(spark, tables_dir)
     return L.eligible_installments(priced(spark, tables_dir), t.txn_merchant, t.txn_status)
 
 
 def latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current status of each transaction with status rows."""
     return L.latest_status(_tables(spark, tables_dir).txn_status)
 
 
 def authorized_installments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced rows of authorized transactions with their single merchant."""
     t = _tables(spark, tables_dir)
     return L.authorized_installments(priced(spark, tables_dir), t.txn_merchant, t.txn_status)
 
 
 def settlement_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authorized priced rows that cannot be settled, with the reason."""
     t = _tables(spark, tables_dir)
     return L.settlement_rejects(priced(spark, tables_dir), t.txn_merchant, t.txn_status)
 
@@ -164,6 +169,7 @@ def link_installments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def settlement_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-arrival audit of a one-arrival-at-a-time settlement."""
     t = _tables(spark, tables_dir)
     return L.settlement_trace(priced(spark, tables_dir), t.txn_merchant, t.txn_status, NOW)
 
@@ -207,31 +213,37 @@ def settle_in_batches(spark: SparkSession, tables: Tables, folder: str, batches:
 
 
 def settle_in_arrival_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: settle the arrivals in ten ordered, restartable batches."""
     return settle_in_batches(spark, _tables(spark, tables_dir), run_folder(spark, "batch-settlement"), 10)
 
 
 def merchant_payout_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant and payday: counts, gross, fee, net and running net."""
     return R.merchant_payout_calendar(eligible(spark, tables_dir))
 
 
 def acquirer_receivables_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per acquirer and acquirer payday: rows, gross, fee and receivable."""
     t = _tables(spark, tables_dir)
     detail = P.priced_detail(t.installment_in, t.card_txn, t.txn_merchant, P.Rates.from_tables(t))
     return R.acquirer_receivables_schedule(detail, t.txn_status)
 
 
 def settlement_cash_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: acquirer receipts, lot payouts, net and cumulative balance."""
     rows = eligible(spark, tables_dir)
     return R.settlement_cash_gap(rows, L.settle_installments(rows, None, NOW))
 
 
 def fee_revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction day: gross, merchant fees, acquirer fees and margin."""
     t = _tables(spark, tables_dir)
     detail = P.priced_detail(t.installment_in, t.card_txn, t.txn_merchant, P.Rates.from_tables(t))
     return R.fee_revenue_daily(detail, t.txn_status)
 
 
 def merchant_fee_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant: gross, fees, margin and margin rate."""
     return R.merchant_fee_margin(authorized_installments(spark, tables_dir))
 
 

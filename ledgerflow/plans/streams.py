@@ -11,12 +11,14 @@ from ledgerflow.streaming import jobs
 
 
 def stream_total_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ledger count and total volume over the trade entries."""
     folder = run_folder(spark, "stream-total-volume")
     jobs.total_volume_stream(Tables(spark, tables_dir).stream("trade_entry"), folder)
     return jobs.latest_total(spark, folder)
 
 
 def stream_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming settlement of the arrivals; returns the final lots."""
     t = Tables(spark, tables_dir)
     folder = run_folder(spark, "stream-settlement")
     jobs.settlement_stream(t.stream("installment_in"), t, folder)
@@ -24,6 +26,7 @@ def stream_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming rate history log over the change feed."""
     folder = run_folder(spark, "stream-rate-history")
     jobs.rate_history_stream(Tables(spark, tables_dir).stream("db_change"), folder)
     logged = jobs.logged_rate_history(spark, folder)
@@ -31,6 +34,7 @@ def stream_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming export of the acquirer responses."""
     t = Tables(spark, tables_dir)
     folder = run_folder(spark, "stream-export")
     jobs.export_stream(t.stream("txn_response"), t, folder)
@@ -38,6 +42,7 @@ def stream_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_credential_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming password history over the user change feed."""
     folder = run_folder(spark, "stream-password-history")
     jobs.credential_history_stream(Tables(spark, tables_dir).stream("db_change"), folder)
     return jobs.latest_password_history(spark, folder)

@@ -20,11 +20,13 @@ AS_OF = datetime(2024, 6, 24)
 
 
 def entries(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
+    """Raw trade entries, optionally of one source."""
     df = Tables(spark, tables_dir).trade_entry
     return df if source is None else df.where(F.col("source") == source)
 
 
 def typed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trades of every source."""
     return TR.typed_trades(entries(spark, tables_dir))
 
 
@@ -42,38 +44,47 @@ def validate_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_trade_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form dates typed leniently and strictly, with a flag."""
     return TR.normalize_trade_dates(entries(spark, tables_dir, "form"))
 
 
 def ingest_posted_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posted trade bodies as trades at midnight of their date."""
     return TR.ingest_posted_trades(entries(spark, tables_dir, "post"))
 
 
 def trade_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades with volume = quantity x price, exact."""
     return TR.trade_volume(typed_trades(spark, tables_dir))
 
 
 def total_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade count and total volume, zero when empty."""
     return TR.total_volume(typed_trades(spark, tables_dir))
 
 
 def trades_current_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades after the anchor minus seven days, with no upper bound."""
     return TR.trades_current_week(typed_trades(spark, tables_dir), AS_OF)
 
 
 def trades_previous_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades strictly between the anchor minus fourteen days and the anchor."""
     return TR.trades_previous_week(typed_trades(spark, tables_dir), AS_OF)
 
 
 def trades_older_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades before the anchor minus seven days, with no lower bound."""
     return TR.trades_older_weeks(typed_trades(spark, tables_dir), AS_OF)
 
 
 def week_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and volume of the current, previous and older weeks."""
     return TR.week_volumes(typed_trades(spark, tables_dir), AS_OF)
 
 
 def trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger report lines in trade order, then the total line."""
     return TR.trade_report(typed_trades(spark, tables_dir))
 
 
@@ -129,6 +140,7 @@ def enter_trades_job(spark: SparkSession, form_entries: DataFrame, folder: str)
 
 
 def enter_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: validate form entries, quarantine rejects, build the ledger."""
     return enter_trades_job(spark, entries(spark, tables_dir, "form"), run_folder(spark, "entered-trades"))
 
 

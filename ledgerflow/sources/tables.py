@@ -154,6 +154,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -22,6 +22,7 @@ from ledgerflow.sources.tables import Tables
 
 
 def run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a streaming write with its checkpoint; with ``available_now`` wait until the input is consumed."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -97,6 +98,7 @@ def rate_history_stream(source: DataFrame, folder: str, late_delay: str = "7 day
 
 
 def logged_rate_history(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Rate history log rows of committed batches, or None before any batch."""
     attempts = list(storage.numbered(storage.commits(spark, folder), "batch").values())
     parts = storage.committed_parts(spark, f"{folder}/log", attempts)
     return None if parts is None else parts.drop("batch")
@@ -121,4 +123,5 @@ def credential_history_stream(source: DataFrame, folder: str, keep: int = 4, ava
 
 
 def latest_password_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest committed password history in ``folder``."""
     return history_latest(spark, f"{folder}/state")
