@@ -302,3 +302,29 @@ def test_duplicate_existing_lots_fail(spark):
         L.settle_installments(incoming, twice, NOW).collect()
     fine = twice.where("number = 1")
     assert L.settle_installments(incoming, fine, NOW).count() == 1
+
+
+def test_reject_reasons_and_unauthorized_rows(spark):
+    schema = (
+        "arrival_seq bigint, transaction_id bigint, parcel_number int, amount decimal(21,6), net_amount decimal(21,6), "
+        "acquirer_net_amount decimal(21,6), tax decimal(9,6), tax_acquirer decimal(9,6), payday date, "
+        "acquirer_payday date, tax_type_id int, changed smallint, movement_date timestamp_ntz"
+    )
+    pay = dt.date(2024, 2, 1)
+    priced = spark.createDataFrame(
+        [
+            (1, 1, 1, D("10"), D("9"), D("1"), D("1"), D("1"), pay, pay, 1, 0, DAY),  # no merchant
+            (2, 2, 1, D("10"), D("9"), D("1"), D("1"), D("1"), pay, pay, 1, 0, DAY),  # two merchants
+            (3, 3, 1, D("10"), D("9"), D("1"), D("1"), D("1"), None, pay, 1, 0, DAY),  # no payday
+            (4, 4, 1, D("10"), D("9"), D("1"), D("1"), D("1"), pay, pay, 3, 0, DAY),  # unknown payout mode
+            (5, 5, 1, D("10"), D("9"), D("1"), D("1"), D("1"), pay, pay, 2, 0, DAY),  # settles
+            (6, 6, 1, D("10"), D("9"), D("1"), D("1"), D("1"), pay, pay, 1, 0, DAY),  # cancelled later
+        ],
+        schema,
+    )
+    links = _df(spark, "txn_merchant", [(2, 20), (2, 21), (3, 30), (4, 40), (5, 50), (5, 50), (6, 60)])
+    statuses = _df(spark, "txn_status", [(i, i, 6) for i in range(1, 7)] + [(99, 6, 7)])
+    reasons = {r.transaction_id: r.reason for r in L.settlement_rejects(priced, links, statuses).collect()}
+    assert reasons == {1: "no_merchant", 2: "many_merchants", 3: "null_payday", 4: "unknown_mode"}
+    eligible = L.eligible_installments(priced, links, statuses)
+    assert [(r.transaction_id, r.company_id) for r in eligible.collect()] == [(5, 50)]
