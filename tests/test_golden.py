@@ -7,6 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from ledgerflow.operators import export as X
 from ledgerflow.operators import history as H
 from ledgerflow.operators import lots as L
 from ledgerflow.operators import pricing as P
@@ -328,3 +329,23 @@ def test_reject_reasons_and_unauthorized_rows(spark):
     assert reasons == {1: "no_merchant", 2: "many_merchants", 3: "null_payday", 4: "unknown_mode"}
     eligible = L.eligible_installments(priced, links, statuses)
     assert [(r.transaction_id, r.company_id) for r in eligible.collect()] == [(5, 50)]
+
+
+def test_export_lookups_and_retries(spark):
+    txns = _df(
+        spark,
+        "card_txn",
+        [(1, 1, D("10"), "4111 **** 1111 ", DAY, None, DAY, 7, 1, None, 1, 1, 986, 3),
+         (2, 2, D("20"), None, DAY, D("1.5"), DAY, None, 1, 2, 1, 1, 986, 4)],
+    )
+    responses = _df(spark, "txn_response", [(100, 1, DAY), (101, 1, DAY), (102, 2, DAY), (103, 9, DAY), (104, None, DAY)])
+    pos = _df(spark, "pos_terminal", [(7, "sn-a", None), (7, "sn-a", "k1"), (7, None, "zz")])
+    external = _df(spark, "txn_external", [(1, "key1", " 123 ", "ACQ"), (1, "key1", None, "acq")])
+    rows = {r.response_id: r for r in X.export_transactions(responses, txns, pos, external).collect()}
+    assert set(rows) == {100, 101, 102}
+    assert (rows[100].serial_number, rows[100].sak) == ("sn-a", "k1")
+    assert (rows[100].document_number, rows[100].acquirer_code) == (" 123 ", "ACQ")
+    assert rows[100].card_number == "4111 **** 1111 "
+    r = rows[102]
+    assert (r.serial_number, r.sak, r.document_number, r.acquirer_transaction_key, r.acquirer_code) == (None,) * 5
+    assert "issuer_id" not in X.EXPORT_COLUMNS
