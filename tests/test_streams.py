@@ -101,3 +101,18 @@ def test_batches_in_arrival_order_equal_one_pass(spark, tables_dir):
     again = settlement.settle_in_batches(spark, t, folder, batches=3)
     assert spark_rows(again) == spark_rows(got)
     assert L.LOT_COLUMNS == got.columns
+
+
+def test_uncommitted_attempt_is_ignored_and_kept(spark, tables_dir):
+    folder = tempfile.mkdtemp(prefix="settle-retry-")
+    t = Tables(spark, tables_dir)
+    store = settlement.SettlementStore(spark, folder, t)
+    # A failed attempt left installments and a lot but never committed.
+    junk = settlement.priced(spark, tables_dir).limit(5).withColumn("transaction_installment_id", F.lit("left-over"))
+    junk.write.parquet(f"{folder}/installments/batch=1/attempt=afailed")
+    spark.createDataFrame([("9:1", 1, 9, None, None, None)], L.LOT_SCHEMA).write.parquet(f"{folder}/lots/batch=1/attempt=afailed")
+    assert store.lots() is None and store.installments() is None
+    store.settle_batch(1, t.installment_in)
+    assert spark_rows(store.lots()) == spark_rows(settlement.settle_installments(spark, tables_dir))
+    assert store.installments().where(F.col("transaction_installment_id") == "left-over").count() == 0
+    assert os.path.isdir(f"{folder}/installments/batch=1/attempt=afailed")
