@@ -1,7 +1,7 @@
 """Declared schemas of the settlement and trade tables, and a reader that enforces them.
 
 Every table is read with its declared column list and types; extra columns in the files are
-pruned at the scan and missing or mistyped columns fail fast instead of being inferred.
+pruned at the scan, and missing or retyped columns fail before any data is read.
 """
 
 from __future__ import annotations
@@ -161,11 +161,17 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``name`` from folder ``root`` with its declared schema.
 
-    The files' own schema must be compatible: the reader passes the declared schema, so the scan
-    reads only the declared columns and Spark fails on a type mismatch rather than guessing.
+    The files' own schema (from the Parquet footer, no data is read) must hold every declared
+    column with its declared type; a missing or retyped column fails here rather than turning
+    into NULLs. The scan then reads only the declared columns.
     """
     schema = SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
+    path = table_path(root, name)
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in schema.fields if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{path}: columns missing or of another type: {', '.join(wrong)}")
+    df = spark.read.schema(schema).parquet(path)
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 

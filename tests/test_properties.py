@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import pricing as P
 from ledgerflow.plans import cards, history, pricing, settlement, trades
 from ledgerflow.sources import trades_json
-from ledgerflow.sources.tables import Tables
+from ledgerflow.sources.tables import Tables, read_table
 from tests.comparing import spark_rows
 
 
@@ -115,3 +115,13 @@ def test_lots_do_not_depend_on_partitioning(spark, tables_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_reader_rejects_missing_or_retyped_columns(spark):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    spark.createDataFrame([(1, 2)], "transaction_id bigint, company_id int").write.parquet(f"{folder}/txn_merchant.parquet")
+    with pytest.raises(ValueError, match="company_id"):
+        read_table(spark, folder, "txn_merchant")
+    spark.createDataFrame([(1, 6)], "transaction_id bigint, status_id int").write.parquet(f"{folder}/txn_status.parquet")
+    with pytest.raises(ValueError, match="transaction_status_id"):
+        read_table(spark, folder, "txn_status")
