@@ -88,7 +88,7 @@ def _length_of_union(spans: Column) -> Column:
 
 
 def mark_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """Each row of ``docs`` as ``source`` (a struct) with ``n_words``, ``n_hit`` (words inside item runs) and ``item_ids``.
+    """Each row of ``docs`` as ``source`` (a struct without ``text``) with ``n_words``, ``n_hit`` (words inside item runs) and ``item_ids``.
 
     ``item_ids`` are distinct strings in order. Items and documents without words match nothing.
     """
@@ -98,10 +98,18 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
         F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"),
     )
     hits = hits.select("row", _length_of_union(F.col("spans")).alias("n_hit"), "item_ids")
-    rows = docs.select(F.struct("*").alias("source"), row_key("doc_id").alias("row"), F.size(plain_words(F.col("text"))).alias("n_words"))
+    source = F.struct(*[name for name in docs.columns if name != "text"]).alias("source")
+    rows = docs.select(source, row_key("doc_id").alias("row"), F.size(plain_words(F.col("text"))).alias("n_words"))
     return rows.join(hits, "row", "left").select(
         "source",
         F.col("n_words").cast("bigint").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
     )
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """``docs`` without the rows that hold a run of an item (see ``item_places``)."""
+    hit = item_places(docs, items, window).select("row").distinct()
+    rows = docs.select(row_key("doc_id").alias("row"), F.struct("*").alias("source"))
+    return rows.join(hit, "row", "left_anti").select("source.*")

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerflow.llm import bpe, decontaminate, line_dedup, personal_data, quality, shards, url_filter
+from ledgerflow.llm import bpe, decontaminate, hidden_markov, line_dedup, personal_data, prefix_tree, quality, sentence_spans, shards, url_filter
 from ledgerflow.llm.text import read_documents
 from ledgerflow.llm.url_filter import Rule
 
@@ -96,3 +96,22 @@ def encode_and_decode(spark: SparkSession, tables_dir: str, definition_file: str
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def score_with_hidden_markov(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document (see ``hidden_markov``); one in seven is held out of training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    docs = read_documents(spark, tables_dir).select("doc_id", held_out.alias("held_out"), "text")
+    out = hidden_markov.score_texts(docs, ~F.col("held_out"))
+    return out.select("source.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to (see ``prefix_tree``)."""
+    return prefix_tree.near_copies(read_documents(spark, tables_dir)).drop("set_id")
+
+
+def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without passages that occur earlier in the corpus (see ``sentence_spans``)."""
+    out = sentence_spans.drop_repeated_passages(read_documents(spark, tables_dir).select("doc_id", "text"))
+    return out.select("source.doc_id", F.size("removed").cast("bigint").alias("n_removed"), "text")

@@ -29,11 +29,11 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(str(archive))
 
 
-def map_texts(df: DataFrame, column: str, added: T.StructType, make: Callable[[], Callable[[list], list[list]]]) -> DataFrame:
+def map_texts(df: DataFrame, column: str, added: T.StructType, make: Callable[[], Callable[[list], list[list]]], rows: int = ROWS) -> DataFrame:
     """``df`` without ``column`` and with the ``added`` columns, computed from its values.
 
     ``make()`` runs once per task and returns a function from a list of values (NULL: None) to one
-    list per added column. Clashing names are the caller's to avoid.
+    list per added column. It gets at most ``rows`` values at once. Clashing names are the caller's to avoid.
     """
     ship_package(df.sparkSession)
     kept = [f for f in df.schema.fields if f.name != column]
@@ -42,10 +42,10 @@ def map_texts(df: DataFrame, column: str, added: T.StructType, make: Callable[[]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute, schema = make(), to_arrow_schema(out)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
                 values = compute(part.column(column).to_pylist())
-                arrays = [part.column(f.name).cast(schema.field(f.name).type) for f in kept]
+                arrays = [part.column(f.name) for f in kept]
                 arrays += [pa.array(v, type=schema.field(f.name).type) for f, v in zip(added.fields, values, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
