@@ -126,7 +126,7 @@ def _shared_only(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"], "bucket": table["bucket"], **binary, "header": table["header"]})
 
 
-SETS = "doc_id long, text_hash long, set_id long, size long, tokens array<long>"
+SETS = "block long, doc_id long, text_hash long, set_id long, size long, tokens array<long>"
 
 
 def _ordered_sets(table: pa.Table) -> pa.Table:
@@ -145,6 +145,7 @@ def _ordered_sets(table: pa.Table) -> pa.Table:
     found = np.diff(cuts)
     linkable = (found >= least_overlap(sizes)) & (found > 0)
     sets = [tokens[cuts[i] : cuts[i + 1]] if linkable[i] else None for i in range(len(sizes))]
+    listed = listed.add_column(0, "block", pa.array([table["block"][0].as_py()] * len(sizes), pa.int64()))
     return listed.append_column("tokens", pa.array(sets, pa.list_(pa.int64())))
 
 
@@ -218,16 +219,21 @@ def _link_groups(members: DataFrame) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that connect all similar ``sets`` (``set_id``, ``size``, ``tokens``)."""
+    """Links (``a``, ``b``) that connect all similar ``sets`` (``block``, ``set_id``, ``size``, ``tokens``).
+
+    A set may come once per block. The sets themselves are moved twice only: to their group, and to the
+    part of it that is compared at once.
+    """
     least = F.ceil(F.col("size") * PART / WHOLE)
     first = F.slice("tokens", F.lit(1), (F.size("tokens") - least + 1).cast("int"))
     prefix = sets.select("set_id", F.explode(first).alias("token"))
     meeting = prefix.groupBy("token").agg(F.min("set_id").alias("least"), F.count("set_id").alias("sets")).where("sets > 1")
     groups = connected_components(prefix.join(meeting, "token").select(F.col("set_id").alias("a"), F.col("least").alias("b")).distinct())
 
-    members = groups.select(F.col("node").alias("set_id"), F.col("component").alias("group")).join(sets, "set_id")
-    sizes = groups.groupBy(F.col("component").alias("group")).agg(F.count("node").alias("sets"))
-    members = members.join(sizes, "group")
+    one_of_each = sets.groupBy("set_id").agg(F.min("block").alias("block"))
+    sizes = groups.groupBy("component").agg(F.count("node").alias("sets"))
+    placement = groups.join(sizes, "component").select(F.col("node").alias("set_id"), F.col("component").alias("group"), "sets")
+    members = placement.join(one_of_each, "set_id").join(sets, ["set_id", "block"]).drop("block")
     small = members.where(F.col("sets") <= TREE).select(
         F.struct("group", F.lit(0).alias("i"), F.lit(0).alias("j")).alias("part"), "set_id", "size", "tokens", F.lit(True).alias("asks"), F.lit(True).alias("stored")
     )
@@ -259,8 +265,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     bits = max(1, (4 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     shared = _postings(docs, bits).groupBy("bucket").applyInArrow(_shared_only, SHARED)
     listed = write_and_read(shared.groupBy("block").applyInArrow(_ordered_sets, SETS), f"{folder}/sets")
-    sets = listed.where("tokens IS NOT NULL").select("set_id", "size", "tokens").dropDuplicates(["set_id"])
-    sets = write_and_read(sets, f"{folder}/distinct")
+    sets = listed.where("tokens IS NOT NULL").select("block", "set_id", "size", "tokens")
     links = write_and_read(similar_sets(sets), f"{folder}/links")
     joined = connected_components(links).withColumnRenamed("node", "set_id")
     rows = listed.drop("tokens").join(joined, "set_id", "left")
