@@ -61,7 +61,7 @@ def served_instant(text: Column) -> Column:
     s = F.trim(text)
     p = [_part(s, SERVED_INSTANT, i) for i in range(1, 8)]
     seconds = (p[5] + p[6].cast("decimal(6,3)") / F.lit(1000)).cast("decimal(8,6)")
-    return F.when(s.rlike(SERVED_INSTANT), F.try_make_timestamp_ntz(p[0], p[1], p[2], p[3], p[4], seconds))
+    return F.when(s.rlike(SERVED_INSTANT) & (p[5] < 60), F.try_make_timestamp_ntz(p[0], p[1], p[2], p[3], p[4], seconds))
 
 
 def at_midnight(day: Column) -> Column:

@@ -14,10 +14,16 @@ _MAX_LONG = 9223372036854775807
 def numeral_value(text: Column) -> Column:
     """Exact value of a trimmed ASCII numeral as decimal(38,18), else NULL.
 
-    The wide scale keeps 1.005 from being rounded to a whole number of cents before it is checked.
+    A numeral with more than 18 decimal places is neither a whole number nor whole cents; it gives
+    NULL here, as the cast would round it to one.
     """
     s = F.trim(text)
-    return F.when(s.rlike(NUMERAL), s.try_cast(_WIDE))
+    fraction = F.regexp_extract(s, r"\.([0-9]*)", 1)
+    digits = F.regexp_extract(F.regexp_replace(s, r"[+.-]", ""), r"^[0-9]*", 0)
+    zeros = F.char_length(F.regexp_extract(digits, r"0*$", 0))
+    exponent = F.coalesce(F.regexp_extract(s, r"[eE]([+-]?[0-9]+)$", 1).try_cast("bigint"), F.lit(0))
+    places = F.when(zeros == F.char_length(digits), 0).otherwise(F.char_length(fraction) - zeros - exponent)
+    return F.when(s.rlike(NUMERAL) & (places <= 18), s.try_cast(_WIDE))
 
 
 def is_blank(text: Column) -> Column:

@@ -29,7 +29,9 @@ LOT_SCHEMA = (
     "amount decimal(21,6), schedule_date date"
 )
 LINK_SCHEMA = "company_lote_id string, transaction_installment_id string, created_at timestamp_ntz"
-_LAST_PARCEL = 2147483647
+# Shifts parcel numbers to 0 and above; a NULL parcel comes after every number.
+_PARCEL_SHIFT = 2**31
+_LAST_PARCEL = 2**32
 
 
 def lot_id(company: Column, number: Column) -> Column:
@@ -96,7 +98,7 @@ def _first_seen_key(arrival: Column, parcel: Column) -> Column:
 
     A single decimal keeps the minimum in a hash aggregate; a struct minimum would force a sort.
     """
-    p = F.coalesce(parcel, F.lit(_LAST_PARCEL)).cast("decimal(38,0)")
+    p = F.coalesce(parcel.cast("bigint") + _PARCEL_SHIFT, F.lit(_LAST_PARCEL)).cast("decimal(38,0)")
     return arrival.cast("decimal(38,0)") * F.lit(_PARCEL_SPAN).cast("decimal(38,0)") + p
 
 

@@ -275,7 +275,8 @@ def unpriced_installments(arrivals: DataFrame, txns: DataFrame, txn_merchant: Da
 def installment_id(columns: list[str] | None = None) -> Column:
     """Replay-stable id of a priced row: SHA-256 of its columns as JSON (equal rows, equal ids)."""
     cols = columns or PRICED_COLUMNS
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    # JSON would cut timestamps to milliseconds, and rows that differ in less would share an id.
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
 
 
 def store_priced_installments(store: DataFrame | None, priced: DataFrame) -> DataFrame:
@@ -294,17 +295,19 @@ def rate_write_back(priced: DataFrame, txns: DataFrame, txn_merchant: DataFrame,
     merchants holds; the plan with the smallest tax_id wins, then the smallest priced rate
     (NULL rates only when all are NULL). One row per transaction.
     """
-    plan_ids = (
-        _transactions_with_merchants(txns, txn_merchant)
-        .join(
-            rates.plans().select("company_id", "transaction_type_id", "tax_id", "plan_payment_term_id"),
-            ["company_id", "transaction_type_id"],
-        )
-        .groupBy("transaction_id")
-        .agg(F.min_by("plan_payment_term_id", "tax_id").alias("payment_term_id"))
-    )
     taxes = priced.groupBy("transaction_id").agg(F.min("tax").alias("tax"))
-    return taxes.join(plan_ids, "transaction_id")
+    # Only priced transactions meet the plans, of which one per merchant and type can win.
+    own = txns.join(taxes, "transaction_id", "left_semi")
+    links = txn_merchant.join(taxes, "transaction_id", "left_semi")
+    first = F.min(F.struct("tax_id", "plan_payment_term_id")).alias("_plan")
+    plans = rates.plans().where(F.col("tax_id").isNotNull()).groupBy("company_id", "transaction_type_id").agg(first)
+    candidates = _transactions_with_merchants(own, links)
+    paired = salted_join(
+        candidates, plans, ["company_id", "transaction_type_id"], "company_id", rates.hot_merchants,
+        F.xxhash64("transaction_id"), salt_count(candidates),
+    )
+    chosen = paired.groupBy("transaction_id").agg(F.min("_plan").alias("_plan"))
+    return taxes.join(chosen.select("transaction_id", F.col("_plan.plan_payment_term_id").alias("payment_term_id")), "transaction_id")
 
 
 def update_transaction_rates(txns: DataFrame, write_back: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerflow.functions import money
 from ledgerflow.functions.cards import normalized_card
-from ledgerflow.operators.lots import AUTHORIZED, latest_status
+from ledgerflow.operators.lots import AUTHORIZED, eligible_installments, latest_status
 from ledgerflow.operators.pricing import PRICED_COLUMNS, merchant_links
 
 W = money.WIDE_MONEY
@@ -48,6 +50,47 @@ def acquirer_receivables_schedule(detail: DataFrame, statuses: DataFrame) -> Dat
     )
 
 
+def acquirer_payout_calendar(detail: DataFrame, txn_merchant: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Per acquirer and payout date: rows it pays, what it pays, and the merchant lots the rows go to.
+
+    A row priced alike by several acquirers counts for each. Lots are counted after one aggregation
+    per lot, so a merchant with very many rows sends few to the second one.
+    """
+    rows = eligible_installments(detail.select(*PRICED_COLUMNS, "acquirer_id").distinct(), txn_merchant, statuses)
+    per_lot = rows.groupBy("acquirer_id", "acquirer_payday", "company_id", "payday").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("amount") - F.col("acquirer_net_amount")).alias("paid"),
+        F.sum("net_amount").alias("net"),
+    )
+    return per_lot.groupBy("acquirer_id", "acquirer_payday").agg(
+        F.sum("rows").alias("installments"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast(W).alias("payout"),
+        F.count(F.lit(1)).alias("lots"),
+        F.coalesce(F.sum("net"), F.lit(0)).cast(W).alias("lots_net"),
+    )
+
+
+def settlement_backlog_age(eligible: DataFrame, arrival_log: DataFrame, txns: DataFrame, now: datetime) -> DataFrame:
+    """Per merchant: rows that could be settled but are not, and the age of their oldest transaction.
+
+    Settlement looks at a delivery once. A transaction authorized later is never looked at again, so
+    its rows stay open although they are eligible now.
+    """
+    settled = arrival_log.where(F.col("status_id") == AUTHORIZED).select("arrival_seq")
+    still_open = eligible.join(settled, "arrival_seq", "left_anti")
+    per_txn = still_open.groupBy("company_id", "transaction_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("net_amount").alias("net")
+    )
+    dated = per_txn.join(txns.groupBy("transaction_id").agg(F.min("date").alias("date")), "transaction_id", "left")
+    return dated.groupBy("company_id").agg(
+        F.sum("rows").alias("installments"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.coalesce(F.sum("net"), F.lit(0)).cast(W).alias("net_amount"),
+        F.min("date").alias("oldest_at"),
+        F.datediff(F.lit(now.date()), F.to_date(F.min("date"))).alias("age_days"),
+    )
+
+
 def settlement_cash_gap(eligible: DataFrame, lots: DataFrame) -> DataFrame:
     """Per date: acquirer receipts in, lot payouts out, net and the cumulative balance.
 

@@ -219,7 +219,7 @@ def import_trades(ledger: DataFrame, source: DataFrame, as_of: datetime) -> Data
         "*", F.explode(F.array_compact(F.array(*[F.when(preds[w], F.lit(i)) for i, w in enumerate(WINDOWS)]))).alias("_w")
     )
     shifted = tagged.select(
-        (F.lit(base) + F.col("_w") * F.lit(span) + F.col("trade_seq")).alias("trade_seq"), "trade_ts", "quantity", "price"
+        (F.lit(base).cast("bigint") + F.col("_w").cast("bigint") * F.lit(span).cast("bigint") + F.col("trade_seq")).alias("trade_seq"), "trade_ts", "quantity", "price"
     )
     return ledger.select(*TRADE_COLUMNS).unionByName(shifted)
 

@@ -16,23 +16,22 @@ def export_new_responses(spark: SparkSession, responses: DataFrame, tables: Tabl
     Responses already exported are removed with an anti-join on response_id before the append,
     so running the job again (or after a failure) exports each response once.
     """
-    rows = X.export_transactions(responses, tables.card_txn, tables.pos_terminal, tables.txn_external)
     if storage.has_data(spark, sync_path):
         lo, hi = responses.agg(F.min("response_id"), F.max("response_id")).first()
         exported = spark.read.parquet(sync_path).select("response_id")
         if lo is not None:
             # Response ids grow over time: the range filter skips row groups of older exports.
             exported = exported.where(F.col("response_id").between(lo, hi))
-        rows = rows.join(exported, "response_id", "left_anti")
+        responses = responses.join(exported, "response_id", "left_anti")
+    rows = X.export_transactions(responses, tables.card_txn, tables.pos_terminal, tables.txn_external)
     storage.write(rows, sync_path, mode="append")
     return spark.read.parquet(sync_path)
 
 
 def export_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole export job into a new synchronization table, run twice to show the rerun adds nothing."""
+    """Whole export job into a new synchronization table."""
     t = Tables(spark, tables_dir)
     sync_path = f"{run_folder(spark, 'export')}/transaction_synchronization"
-    export_new_responses(spark, t.txn_response, t, sync_path)
     return export_new_responses(spark, t.txn_response, t, sync_path)
 
 

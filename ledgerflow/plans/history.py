@@ -92,11 +92,10 @@ def written_rate_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_history_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole job: append the feed's images to the five history tables (twice: the rerun adds nothing)."""
+    """Whole job: append the feed's images to the five history tables."""
     changes = _feed(spark, tables_dir)
     folder = run_folder(spark, "rate-history")
     append_rate_history(spark, changes, folder)
-    append_rate_history(spark, changes, folder)
     written = written_rate_history(spark, folder)
     return H.rate_history_log(changes).join(written, ["history_table", "change_seq"], "left_semi")
 
@@ -120,6 +119,8 @@ def update_password_history(spark: SparkSession, changes: DataFrame, folder: str
     versions = _versions(spark, folder, "history")
     if version in versions:
         return spark.read.parquet(f"{folder}/history/version={version}/attempt={versions[version]}")
+    if versions and version < max(versions):
+        raise ValueError(f"version {version} was never applied, but version {max(versions)} was; apply batches in order")
     current = None
     if versions:
         last = max(versions)
@@ -187,7 +188,6 @@ def apply_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job: merchant rate table with the feed applied, stored and restartable."""
     t = Tables(spark, tables_dir)
     folder = run_folder(spark, "merchant-rates")
-    apply_rate_changes_job(spark, t.merchant_fee, t.db_change, folder)
     return apply_rate_changes_job(spark, t.merchant_fee, t.db_change, folder)
 
 

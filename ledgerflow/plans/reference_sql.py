@@ -198,6 +198,27 @@ SELECT acquirer_id, acquirer_payday, count(*) AS installments, CAST(sum(amount)
        CAST(sum(amount) - sum(acquirer_net_amount) AS DECIMAL(38,6)) AS receivable
 FROM rows GROUP BY acquirer_id, acquirer_payday"""
 
+ACQUIRER_PAYOUT_CALENDAR = "WITH " + _SETTLE + """,
+terms AS (SELECT DISTINCT """ + PRICED_COLS + """, acquirer_id FROM detail),
+rows AS (SELECT e.*, t.acquirer_id FROM eligible e JOIN terms t ON e.transaction_id = t.transaction_id
+         AND row(e.arrival_seq, e.parcel_number, e.amount, e.net_amount, e.acquirer_net_amount, e.tax, e.tax_acquirer,
+                 e.payday, e.acquirer_payday, e.tax_type_id, e.changed, e.movement_date)
+         IS NOT DISTINCT FROM
+             row(t.arrival_seq, t.parcel_number, t.amount, t.net_amount, t.acquirer_net_amount, t.tax, t.tax_acquirer,
+                 t.payday, t.acquirer_payday, t.tax_type_id, t.changed, t.movement_date))
+SELECT acquirer_id, acquirer_payday, count(*) AS installments,
+       CAST(coalesce(sum(amount - acquirer_net_amount), 0) AS DECIMAL(38,6)) AS payout,
+       count(DISTINCT (company_id, payday)) AS lots, CAST(coalesce(sum(net_amount), 0) AS DECIMAL(38,6)) AS lots_net
+FROM rows GROUP BY acquirer_id, acquirer_payday"""
+
+SETTLEMENT_BACKLOG_AGE = "WITH " + _SETTLE + """
+SELECT company_id, count(*) AS installments, count(DISTINCT e.transaction_id) AS transactions,
+       CAST(coalesce(sum(net_amount), 0) AS DECIMAL(38,6)) AS net_amount, min(c.date) AS oldest_at,
+       CAST(date_diff('day', CAST(min(c.date) AS DATE), DATE '2024-07-01') AS INTEGER) AS age_days
+FROM eligible e LEFT JOIN (SELECT transaction_id, min(date) AS date FROM card_txn GROUP BY 1) c USING (transaction_id)
+WHERE arrival_seq NOT IN (SELECT arrival_seq FROM arrival_log WHERE status_id = 6 AND arrival_seq IS NOT NULL)
+GROUP BY company_id"""
+
 SETTLEMENT_CASH_GAP = "WITH " + _SETTLE + "," + _lots_from("eligible", "lots") + """,
 inflow AS (SELECT acquirer_payday AS day, sum(amount - acquirer_net_amount) AS v FROM eligible
            WHERE acquirer_payday IS NOT NULL GROUP BY 1),

@@ -82,18 +82,20 @@ class SettlementStore:
     def settle_batch(self, batch: int, arrivals: DataFrame) -> None:
         """Price, store, settle and write back one batch of whole arrivals, exactly once."""
         done = self._batches()
-        if batch in done or (done and batch <= max(done)):
+        if batch in done:
             return
+        if done and batch < max(done):
+            raise ValueError(f"batch {batch} was never settled, but batch {max(done)} was; settle batches in order")
         attempt = storage.new_attempt()
 
         def at(name: str) -> str:
             return f"{self.folder}/{name}/batch={batch}/attempt={attempt}"
 
         t = self.tables
-        priced = P.price_installments(arrivals, t.card_txn, t.txn_merchant, self.rates)
         stored_before = self.installments()
         if stored_before is not None:
-            priced = priced.join(_already_stored(stored_before, arrivals), "arrival_seq", "left_anti")
+            arrivals = _not_yet_stored(arrivals, stored_before)
+        priced = P.price_installments(arrivals, t.card_txn, t.txn_merchant, self.rates)
         stored = storage.write_and_read(P.store_priced_installments(None, priced), at("installments"))
         # Stored once: lots, links and rejects all read the classified rows.
         classified = storage.write_and_read(L.classify(stored, t.txn_merchant, t.txn_status), at("classified"))
@@ -111,16 +113,20 @@ class SettlementStore:
         storage.commit(self.spark, self.folder, f"batch-{batch}", attempt, batch=batch)
 
 
-def _already_stored(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Stored arrival ids inside the batch's id range.
+def _not_yet_stored(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """Arrival rows without an equal stored row; the rest of an arrival split over batches stays.
+
 
     Arrivals are stored roughly in id order, so the range filter lets the Parquet reader skip
     nearly every row group of older batches instead of joining against all stored arrivals.
     """
     lo, hi = arrivals.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
     if lo is None:
-        return stored.select("arrival_seq").limit(0)
-    return stored.where(F.col("arrival_seq").between(lo, hi)).select("arrival_seq").distinct()
+        return arrivals
+    old = stored.where(F.col("arrival_seq").between(lo, hi)).select(F.struct(*P.ARRIVAL_COLUMNS).alias("_arrival")).distinct()
+    # Equal structs may hold NULLs.
+    new = arrivals.withColumn("_arrival", F.struct(*P.ARRIVAL_COLUMNS))
+    return new.join(old, "_arrival", "left_anti").drop("_arrival")
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -175,11 +181,10 @@ def settlement_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def settle_incoming_installments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole job: settle all arrivals as one batch into a new store; rerunning the batch is a no-op."""
+    """Whole job: settle all arrivals as one batch into a new store."""
     t = _tables(spark, tables_dir)
     store = SettlementStore(spark, run_folder(spark, "settlement"), t)
     store.settle_batch(1, t.installment_in)
-    store.settle_batch(1, t.installment_in)
     return store.lots()
 
 
@@ -229,6 +234,19 @@ def acquirer_receivables_schedule(spark: SparkSession, tables_dir: str) -> DataF
     return R.acquirer_receivables_schedule(detail, t.txn_status)
 
 
+def acquirer_payout_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per acquirer and payout date: installments paid, amount and the merchant lots funded."""
+    t = _tables(spark, tables_dir)
+    detail = P.priced_detail(t.installment_in, t.card_txn, t.txn_merchant, P.Rates.from_tables(t))
+    return R.acquirer_payout_calendar(detail, t.txn_merchant, t.txn_status)
+
+
+def settlement_backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant: authorized installments that settlement passed over, and the age of the oldest."""
+    t = _tables(spark, tables_dir)
+    return R.settlement_backlog_age(eligible(spark, tables_dir), t.arrival_log, t.card_txn, NOW)
+
+
 def settlement_cash_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: acquirer receipts, lot payouts, net and cumulative balance."""
     rows = eligible(spark, tables_dir)

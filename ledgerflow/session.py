@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,21 +33,11 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow", **con
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must name storage every executor can reach; it is required there.
-    Only a local-mode session without the setting gets a fresh private folder, which is then
-    registered as the session's checkpoint folder so every later call agrees on it.
+    Without that setting it is a folder in the SQL warehouse, which all executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ledgerflow jobs")
-        root = tempfile.mkdtemp(prefix="ledgerflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerflow-jobs"
     return root.rstrip("/")
 
 

@@ -90,6 +90,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("changed", T.ShortType()),
         ("movement_date", TS),
     ),
+    "arrival_log": _schema(
+        ("arrival_seq", T.LongType()),
+        ("received_at", TS),
+        ("status_id", T.IntegerType()),
+    ),
     "merchant_fee": _schema(
         ("company_id", T.LongType()),
         ("tax_id", T.IntegerType()),

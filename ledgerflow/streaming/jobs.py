@@ -21,6 +21,15 @@ from ledgerflow.plans.settlement import SettlementStore
 from ledgerflow.sources.tables import Tables
 
 
+def require_own_checkpoint(spark: SparkSession, folder: str, state: str) -> None:
+    """Fail when ``state`` holds batches but the stream's checkpoint is gone.
+
+    A new checkpoint numbers its batches from 0 again; they would be taken for settled ones and skipped.
+    """
+    if storage.commits(spark, state) and not storage.exists(spark, f"{folder}/checkpoint/metadata"):
+        raise RuntimeError(f"{folder} has stored batches but no checkpoint; restore the checkpoint or start in a new folder")
+
+
 def run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start a streaming write with its checkpoint; with ``available_now`` wait until the input is consumed."""
     writer = writer.option("checkpointLocation", checkpoint)
@@ -52,14 +61,17 @@ def total_volume_stream(source: DataFrame, folder: str, available_now: bool = Tr
 
 
 def latest_total(spark: SparkSession, folder: str) -> DataFrame:
-    """The running total recorded by the newest committed batch."""
+    """The running total recorded by the newest committed batch; zero before any."""
     marks = storage.numbered(storage.commits(spark, folder), "total")
+    if not marks:
+        return TR.total_volume(spark.createDataFrame([], "trade_seq long, quantity long, price decimal(15,2)"))
     last = max(marks)
     return spark.read.parquet(f"{folder}/total/batch={last}/attempt={marks[last]}")
 
 
 def settlement_stream(source: DataFrame, tables: Tables, folder: str, available_now: bool = True) -> StreamingQuery:
     """Price, store, settle and write back each micro-batch of whole arrivals exactly once."""
+    require_own_checkpoint(tables.spark, folder, f"{folder}/state")
     store = SettlementStore(tables.spark, f"{folder}/state", tables)
 
     def settle(batch: DataFrame, batch_id: int) -> None:
@@ -68,33 +80,35 @@ def settlement_stream(source: DataFrame, tables: Tables, folder: str, available_
     return run(source.writeStream.foreachBatch(settle), f"{folder}/checkpoint", available_now)
 
 
-def rate_history_stream(source: DataFrame, folder: str, late_delay: str = "7 days", available_now: bool = True) -> StreamingQuery:
+def rate_history_stream(source: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
     """Append rate history rows from the live feed; redelivered events are logged once.
 
-    Copies of an event share change_seq and changed_at; de-duplicating on both with a watermark
-    on changed_at bounds the state, which holds each event until the feed has moved
-    ``late_delay`` past it. Each batch writes its rows per history table under its own attempt
+    An event counts however late it comes: copies are found among the logged rows in the batch's
+    range of change_seq, so no event is dropped and no state grows. Each batch writes its rows per history table under its own attempt
     folder and commits last, so a replayed batch is skipped or rewritten, never doubled.
     """
     logged = source.where(F.col("source_table").isin(*H.HISTORY_TABLES) & F.col("op").isin(*H.LOGGED_IMAGE))
-    # Watermarks need an instant type; the feed's wall-clock changed_at is read as one.
-    timed = logged.withColumn("_event_time", F.col("changed_at").cast("timestamp"))
-    unique = timed.withWatermark("_event_time", late_delay).dropDuplicates(["change_seq", "_event_time"]).drop("_event_time")
     spark = source.sparkSession
+    require_own_checkpoint(spark, folder, folder)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if f"batch-{batch_id}" in storage.commits(spark, folder):
             return
         attempt = storage.new_attempt()
-        batch = batch.persist()
+        unique = batch.dropDuplicates(["change_seq"]).persist()
+        batch = unique
+        known = logged_rate_history(spark, folder)
+        first, last = batch.agg(F.min("change_seq"), F.max("change_seq")).first()
+        if known is not None and first is not None:
+            batch = batch.join(known.where(F.col("change_seq").between(first, last)), "change_seq", "left_anti")
         for table in H.HISTORY_TABLES:
             rows = H.history_rows(batch, table, "insert").unionByName(H.history_rows(batch, table, "update"))
             storage.write(rows, f"{folder}/{table}_history/batch={batch_id}/attempt={attempt}")
         storage.write(H.rate_history_log(batch), f"{folder}/log/batch={batch_id}/attempt={attempt}")
-        batch.unpersist()
+        unique.unpersist()
         storage.commit(spark, folder, f"batch-{batch_id}", attempt, batch=batch_id)
 
-    return run(unique.writeStream.foreachBatch(append), f"{folder}/checkpoint", available_now)
+    return run(logged.writeStream.foreachBatch(append), f"{folder}/checkpoint", available_now)
 
 
 def logged_rate_history(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -115,6 +129,7 @@ def credential_history_stream(source: DataFrame, folder: str, keep: int = 4, ava
     """Maintain password history from the user change feed; each batch stores the next version."""
     users = source.where(F.col("source_table") == H.USERS)
     spark = source.sparkSession
+    require_own_checkpoint(spark, folder, f"{folder}/state")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         update_password_history(spark, batch, f"{folder}/state", batch_id + 1, keep)
