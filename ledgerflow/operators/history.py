@@ -123,11 +123,9 @@ def retain_recent_credentials(history: DataFrame | None, new: DataFrame, keep: i
     """
     cols = ["password_history_id", "group_permissions_users_id", "password"]
     newest_first = Window.partitionBy("group_permissions_users_id").orderBy(F.col("password_history_id").desc())
-    if history is None or _largest_history(history) <= keep:
-        # Every user's bound is ``keep``: a literal rank bound lets Spark keep at most ``keep``
-        # rows per user in each partition before the shuffle, so a busy user costs no more.
-        rows = new.select(*cols) if history is None else history.select(*cols).unionByName(new.select(*cols))
-        ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    if history is None:
+        # The literal rank bound lets Spark keep at most ``keep`` rows per user before the shuffle.
+        ranked = new.select(*cols, F.row_number().over(newest_first).alias("_rank"))
         return ranked.where(F.col("_rank") <= keep).select(*cols)
     rows = history.select(*cols, F.lit(1).alias("_old")).unionByName(new.select(*cols, F.lit(0).alias("_old")))
     per_user = Window.partitionBy("group_permissions_users_id")
@@ -139,12 +137,6 @@ def retain_recent_credentials(history: DataFrame | None, new: DataFrame, keep: i
     return ranked.where(F.col("_rank") <= F.greatest(F.lit(keep), F.col("_prior"))).select(*cols)
 
 
-def _largest_history(history: DataFrame) -> int:
-    """Most rows any one user holds in ``history`` (one aggregate row reaches the driver)."""
-    top = history.groupBy("group_permissions_users_id").count().agg(F.max("count")).first()[0]
-    return 0 if top is None else int(top)
-
-
 def credential_history(changes: DataFrame, keep: int = 4) -> DataFrame:
     """Whole password history job from an empty history: each user's ``keep`` most recent logged rows."""
     return retain_recent_credentials(None, credential_changes(changes), keep)
@@ -269,6 +261,32 @@ def rate_as_of(changes: DataFrame, at: datetime) -> DataFrame:
     )
 
 
+def rate_periods(changes: DataFrame) -> DataFrame:
+    """Merchant rates with the time each was in force (``since``, ``until`` exclusive; NULL: still is).
+
+    Tier rates are ``tiered`` and have their count of ``installments``, plan rates have 0. At any time the event with the greatest
+    change_seq so far decides, also where events carry times out of order. Times without a rate have
+    no row.
+    """
+    events = unique_events(changes.where(F.col("source_table").isin("company_tax", "company_tax_installment")))
+    tiered = F.col("source_table") == "company_tax_installment"
+
+    def effect(image: str, step: int) -> Column:
+        installments = F.when(tiered, F.col(f"{image}.installments")).otherwise(F.lit(0))
+        return F.struct(
+            F.col(image).isNotNull().alias("known"), F.col(f"{image}.company_id").alias("company_id"), F.col(f"{image}.tax_id").alias("tax_id"),
+            installments.alias("installments"), F.lit(step).alias("step"), F.col(f"{image}.percentage").alias("percentage"),
+        )
+
+    effects = events.select("change_seq", "changed_at", tiered.alias("tiered"), F.inline(F.array(effect("before", 0), effect("after", 1)))).where("known")
+    keys = ["company_id", "tax_id", "tiered", "installments"]
+    last = effects.groupBy(*keys, F.col("changed_at").alias("since")).agg(F.max(F.struct("change_seq", "step", "percentage")).alias("last"))
+    by_time = Window.partitionBy(*keys).orderBy("since")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    periods = last.select(*keys, "since", F.lead("since").over(by_time).alias("until"), F.max("last").over(so_far).alias("decides"))
+    return periods.where("decides.step = 1").select(*keys, "since", "until", F.col("decides.percentage").alias("logged_rate"))
+
+
 def replay_rate_tables(changes: DataFrame, merchant_fee: DataFrame, fee_plan: DataFrame) -> DataFrame:
     """All five rate tables and the user table at the end of the feed, as one long table.
 

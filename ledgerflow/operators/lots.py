@@ -71,6 +71,34 @@ def classify(priced: DataFrame, txn_merchant: DataFrame, statuses: DataFrame) ->
     ).drop("_only_company", "merchants")
 
 
+def settled_and_due(priced: DataFrame, txn_merchant: DataFrame, statuses: DataFrame, arrival_log: DataFrame) -> DataFrame:
+    """Rows that lots pay or should pay: ``settled`` (taken up as authorized) and ``due`` (authorized now).
+
+    Settlement looks at a delivery once, so the two differ where a transaction was authorized or
+    cancelled afterwards. Rows without a single merchant, a payday or a payout mode are never paid.
+    """
+    payable = priced.where(F.col("payday").isNotNull() & F.col("tax_type_id").isin(*PAYOUT_MODES))
+    merchants = merchant_counts(txn_merchant).where("merchants = 1").select("transaction_id", F.col("_only_company").alias("company_id"))
+    now = latest_status(statuses).where(F.col("status_id") == AUTHORIZED).select("transaction_id", F.lit(True).alias("due"))
+    taken = arrival_log.where(F.col("status_id") == AUTHORIZED).select("arrival_seq", F.lit(True).alias("settled")).distinct()
+    rows = payable.join(merchants, "transaction_id").join(now, "transaction_id", "left").join(taken, "arrival_seq", "left")
+    return rows.fillna(False, ["settled", "due"]).where("settled OR due")
+
+
+def corrected_lots(rows: DataFrame) -> DataFrame:
+    """Per merchant and payday of ``settled_and_due`` rows: what was settled, what corrections add and take out."""
+
+    def total(condition: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.expr(condition), F.col("net_amount"))), F.lit(0)).cast(money.WIDE_MONEY)
+
+    return rows.groupBy("company_id", "payday").agg(
+        total("settled").alias("settled_amount"),
+        total("due AND NOT settled").alias("added_amount"),
+        total("settled AND NOT due").alias("withdrawn_amount"),
+        total("due").alias("corrected_amount"),
+    )
+
+
 def authorized_installments(priced: DataFrame, txn_merchant: DataFrame, statuses: DataFrame) -> DataFrame:
     """Priced rows whose transaction is currently authorized, with its single merchant (else NULL)."""
     return classify(priced, txn_merchant, statuses).select(*PRICED_COLUMNS, "company_id")

@@ -178,6 +178,11 @@ def _transactions_with_merchants(txns: DataFrame, txn_merchant: DataFrame) -> Da
     return _transaction_facts(txns).join(merchant_links(txn_merchant), "transaction_id")
 
 
+def merchant_terms(txns: DataFrame, txn_merchant: DataFrame, rates: Rates) -> DataFrame:
+    """Merchant terms of all priced types: each (transaction, merchant, plan or tier rate) match."""
+    return _merchant_terms(_transactions_with_merchants(txns, txn_merchant), rates).select(*MERCHANT_TERM_COLUMNS)
+
+
 def merchant_terms_single(txns: DataFrame, txn_merchant: DataFrame, rates: Rates) -> DataFrame:
     """Debit and single-payment credit: each (transaction, merchant, plan of the type) match."""
     terms = _merchant_terms(_single_only(_transactions_with_merchants(txns, txn_merchant)), rates)

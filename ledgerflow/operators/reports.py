@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerflow.functions import money
 from ledgerflow.functions.cards import normalized_card
+from ledgerflow.functions.skew import salt_count, salted_join
 from ledgerflow.operators.lots import AUTHORIZED, eligible_installments, latest_status
-from ledgerflow.operators.pricing import PRICED_COLUMNS, merchant_links
+from ledgerflow.operators.pricing import INSTALLMENT_TYPE, PRICED_COLUMNS, installment_key, merchant_links
 
 W = money.WIDE_MONEY
 
@@ -91,6 +92,63 @@ def settlement_backlog_age(eligible: DataFrame, arrival_log: DataFrame, txns: Da
     )
 
 
+def repeated_payouts(eligible: DataFrame) -> DataFrame:
+    """Installments that lots pay more than once, with the amount paid beyond the greatest single payout.
+
+    ``deliveries`` of 1 means that several rates or terms matched one delivery. NULL amounts pay nothing.
+    """
+    per = eligible.groupBy("transaction_id", "parcel_number").agg(
+        F.min("company_id").alias("company_id"),
+        F.count(F.lit(1)).alias("payouts"),
+        F.countDistinct("arrival_seq").alias("deliveries"),
+        F.coalesce(F.sum("net_amount"), F.lit(0)).cast(W).alias("paid"),
+        F.coalesce(F.sum("net_amount") - F.max("net_amount"), F.lit(0)).cast(W).alias("excess"),
+    )
+    return per.where("payouts > 1")
+
+
+def merchant_account_statement(eligible: DataFrame) -> DataFrame:
+    """Per merchant and month: opening balance, sales, fees, payouts and the balance still owed.
+
+    ``eligible`` also holds ``txn_day``, the day of the sale. A row counts in the month it was sold and
+    in the month it is paid; rows without a net amount in neither. Months are summed before the
+    running balance, so that window sees one row per merchant and month.
+    """
+    zero = F.lit(0).cast(money.MONEY)
+    sold = F.struct(F.trunc("txn_day", "month").alias("month"), F.col("amount").alias("gross"), (F.col("amount") - F.col("net_amount")).alias("fees"), zero.alias("paid"))
+    paid = F.struct(F.trunc("payday", "month").alias("month"), zero.alias("gross"), zero.alias("fees"), F.col("net_amount").alias("paid"))
+    sides = eligible.where(F.col("net_amount").isNotNull()).select("company_id", F.inline(F.array(sold, paid)))
+    months = sides.groupBy("company_id", "month").agg(*[F.sum(name).cast(W).alias(name) for name in ("gross", "fees", "paid")])
+    change = F.col("gross") - F.col("fees") - F.col("paid")
+    upto = Window.partitionBy("company_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closed = months.withColumn("closing", F.sum(change).over(upto).cast(W))
+    return closed.select("company_id", "month", (F.col("closing") - change).cast(W).alias("opening"), "gross", "fees", "paid", "closing")
+
+
+def charged_rate_audit(terms: DataFrame, txns: DataFrame, statuses: DataFrame, logged: DataFrame, hot_merchants: list) -> DataFrame:
+    """Authorized transactions whose merchant rate differs from the logged rate in force at their time.
+
+    ``terms`` are merchant terms, ``logged`` the periods of ``history.rate_periods``. A positive
+    ``fee_difference`` means that the merchant paid too much. Transactions of hot merchants are spread
+    over several tasks.
+    """
+    kind = F.col("transaction_type_id")
+    facts = txns.select(
+        "transaction_id", "date", "amount",
+        (kind == INSTALLMENT_TYPE).alias("tiered"),
+        installment_key(kind, F.col("number_installments")).alias("installments"),
+    )
+    charged = terms.distinct().join(authorized_transactions(statuses), "transaction_id", "left_semi").join(facts, "transaction_id")
+    keys = ["company_id", "tax_id", "tiered", "installments"]
+    paired = salted_join(charged, logged, keys, "company_id", hot_merchants, F.xxhash64("transaction_id"), salt_count(charged))
+    in_force = (F.col("date") >= F.col("since")) & (F.col("until").isNull() | (F.col("date") < F.col("until")))
+    differs = ~F.col("tax").eqNullSafe(F.col("logged_rate"))
+    difference = F.round(F.col("amount") * (F.col("tax") - F.col("logged_rate")) * money.one_percent(), 6)
+    return paired.where(in_force & differs).select(
+        "transaction_id", "company_id", "tax_id", F.col("tax").alias("charged_rate"), "logged_rate", difference.cast(W).alias("fee_difference")
+    )
+
+
 def settlement_cash_gap(eligible: DataFrame, lots: DataFrame) -> DataFrame:
     """Per date: acquirer receipts in, lot payouts out, net and the cumulative balance.
 

@@ -603,3 +603,58 @@ SELECT company_id, tax_id, installments, percentage, change_seq FROM (
 
 LOT_COUNTERS = "WITH " + _SETTLE + "," + _lots_from("eligible", "lots") + """
 SELECT company_id, max(number) AS last_number, CAST(count(*) AS INTEGER) AS lot_count FROM lots GROUP BY company_id"""
+
+CORRECT_SETTLED_LOTS = "WITH " + _SETTLE + """,
+marked AS (
+  SELECT m.only_company AS company_id, p.payday, coalesce(p.net_amount, 0) AS net,
+         p.arrival_seq IN (SELECT arrival_seq FROM arrival_log WHERE status_id = 6) AS settled,
+         p.transaction_id IN (SELECT transaction_id FROM status WHERE status_id = 6) AS due
+  FROM priced p JOIN merchants m ON m.transaction_id = p.transaction_id AND m.merchants = 1
+  WHERE p.payday IS NOT NULL AND p.tax_type_id IN (1, 2))
+SELECT company_id, payday,
+       CAST(sum(CASE WHEN settled THEN net ELSE 0 END) AS DECIMAL(38,6)) AS settled_amount,
+       CAST(sum(CASE WHEN due AND NOT settled THEN net ELSE 0 END) AS DECIMAL(38,6)) AS added_amount,
+       CAST(sum(CASE WHEN settled AND NOT due THEN net ELSE 0 END) AS DECIMAL(38,6)) AS withdrawn_amount,
+       CAST(sum(CASE WHEN due THEN net ELSE 0 END) AS DECIMAL(38,6)) AS corrected_amount
+FROM marked WHERE settled OR due GROUP BY company_id, payday"""
+
+REPEATED_PAYOUTS = "WITH " + _SETTLE + """
+SELECT transaction_id, parcel_number, any_value(company_id) AS company_id, count(*) AS payouts,
+       count(DISTINCT arrival_seq) AS deliveries, CAST(coalesce(sum(net_amount), 0) AS DECIMAL(38,6)) AS paid,
+       CAST(coalesce(sum(net_amount) - max(net_amount), 0) AS DECIMAL(38,6)) AS excess
+FROM eligible GROUP BY transaction_id, parcel_number HAVING count(*) >= 2"""
+
+MERCHANT_ACCOUNT_STATEMENT = "WITH " + _SETTLE + """,
+rows AS (SELECT e.*, CAST(date_trunc('month', t.date) AS DATE) AS sold_in, CAST(date_trunc('month', e.payday) AS DATE) AS paid_in
+         FROM eligible e JOIN card_txn t USING (transaction_id) WHERE e.net_amount IS NOT NULL),
+sold AS (SELECT company_id, sold_in AS month, sum(amount) AS gross, sum(amount - net_amount) AS fees FROM rows GROUP BY ALL),
+paid AS (SELECT company_id, paid_in AS month, sum(net_amount) AS paid FROM rows GROUP BY ALL),
+months AS (SELECT company_id, month, coalesce(gross, 0) AS gross, coalesce(fees, 0) AS fees, coalesce(paid, 0) AS paid
+           FROM sold FULL JOIN paid USING (company_id, month)),
+balance AS (SELECT m.*, (SELECT sum(x.gross - x.fees - x.paid) FROM months x
+                         WHERE x.company_id = m.company_id AND x.month <= m.month) AS closing FROM months m)
+SELECT company_id, month, CAST(closing - gross + fees + paid AS DECIMAL(38,6)) AS opening, CAST(gross AS DECIMAL(38,6)) AS gross,
+       CAST(fees AS DECIMAL(38,6)) AS fees, CAST(paid AS DECIMAL(38,6)) AS paid, CAST(closing AS DECIMAL(38,6)) AS closing
+FROM balance"""
+
+CHARGED_RATE_AUDIT = "WITH " + _SETTLE + """,
+terms AS (
+  SELECT DISTINCT m.transaction_id, m.company_id, m.tax_id, m.tax, m.installments, t.date, t.amount
+  FROM mterms m JOIN card_txn t ON t.transaction_id = m.transaction_id
+  WHERE m.transaction_id IN (SELECT transaction_id FROM status WHERE status_id = 6)),
+matches AS (
+  SELECT t.*, c.change_seq,
+         coalesce(c.after.company_id = t.company_id AND c.after.tax_id = t.tax_id
+                  AND (t.installments IS NULL OR c.after.installments = t.installments), false) AS sets,
+         c.after.percentage AS logged
+  FROM terms t JOIN db_change c ON c.changed_at <= t.date
+   AND c.source_table = CASE WHEN t.installments IS NULL THEN 'company_tax' ELSE 'company_tax_installment' END
+   AND t.company_id IN (c.before.company_id, c.after.company_id)
+  WHERE (c.after.company_id = t.company_id AND c.after.tax_id = t.tax_id AND (t.installments IS NULL OR c.after.installments = t.installments))
+     OR (c.before.company_id = t.company_id AND c.before.tax_id = t.tax_id AND (t.installments IS NULL OR c.before.installments = t.installments))),
+decided AS (
+  SELECT DISTINCT transaction_id, company_id, tax_id, tax, amount, sets, logged FROM matches
+  QUALIFY rank() OVER (PARTITION BY transaction_id, company_id, tax_id, tax ORDER BY change_seq DESC) = 1)
+SELECT transaction_id, company_id, tax_id, tax AS charged_rate, logged AS logged_rate,
+       CAST(round(amount * (tax - logged) * 0.01, 6) AS DECIMAL(38,6)) AS fee_difference
+FROM decided WHERE sets AND tax IS DISTINCT FROM logged"""

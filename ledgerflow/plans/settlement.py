@@ -26,6 +26,7 @@ from ledgerflow.functions.ordering import with_positions
 from ledgerflow.operators import lots as L
 from ledgerflow.operators import pricing as P
 from ledgerflow.operators import reports as R
+from ledgerflow.operators.history import rate_periods
 from ledgerflow.plans import storage
 from ledgerflow.session import run_folder
 from ledgerflow.sources.tables import Tables
@@ -116,7 +117,6 @@ class SettlementStore:
 def _not_yet_stored(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """Arrival rows without an equal stored row; the rest of an arrival split over batches stays.
 
-
     Arrivals are stored roughly in id order, so the range filter lets the Parquet reader skip
     nearly every row group of older batches instead of joining against all stored arrivals.
     """
@@ -247,6 +247,53 @@ def settlement_backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.settlement_backlog_age(eligible(spark, tables_dir), t.arrival_log, t.card_txn, NOW)
 
 
+def correct_lots(spark: SparkSession, tables: Tables, folder: str, correction: str) -> DataFrame:
+    """Bring lots in line with the current statuses and store them under ``folder``.
+
+    Writes the corrected lots and the changes to their links: ``added`` for installments authorized
+    late, ``removed`` for those cancelled since. A ``correction`` that committed is not applied again.
+    """
+    done = storage.commits(spark, folder).get(correction)
+    attempt = done["attempt"] if done else storage.new_attempt()
+    part = f"correction={correction}/attempt={attempt}"
+    if not done:
+        rates = P.Rates.from_tables(tables)
+        prices = P.price_installments(tables.installment_in, tables.card_txn, tables.txn_merchant, rates)
+        found = L.settled_and_due(prices, tables.txn_merchant, tables.txn_status, tables.arrival_log)
+        rows = storage.write_and_read(found.withColumn("transaction_installment_id", P.installment_id()), f"{folder}/rows/{part}")
+        change = F.when(F.col("due"), "added").otherwise("removed").alias("change")
+        storage.write(rows.where("settled <> due").select("company_id", "payday", "transaction_installment_id", change), f"{folder}/link_changes/{part}")
+        storage.write(L.corrected_lots(rows), f"{folder}/lots/{part}")
+        storage.commit(spark, folder, correction, attempt)
+    return spark.read.parquet(f"{folder}/lots/{part}")
+
+
+def correct_settled_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: per merchant and payday, the settled amount, late additions, withdrawals and the corrected amount."""
+    return correct_lots(spark, _tables(spark, tables_dir), run_folder(spark, "lot-corrections"), "first")
+
+
+def repeated_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installments paid by lots more than once, and the excess."""
+    return R.repeated_payouts(eligible(spark, tables_dir))
+
+
+def merchant_account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: monthly account statement of every merchant."""
+    t = _tables(spark, tables_dir)
+    detail = P.priced_detail(t.installment_in, t.card_txn, t.txn_merchant, P.Rates.from_tables(t))
+    rows = detail.select(*P.PRICED_COLUMNS, "txn_day").repartition("transaction_id").distinct()
+    return R.merchant_account_statement(L.eligible_installments(rows, t.txn_merchant, t.txn_status))
+
+
+def charged_rate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: rates charged on authorized transactions against the rates the change feed logged."""
+    t = _tables(spark, tables_dir)
+    rates = P.Rates.from_tables(t)
+    terms = P.merchant_terms(t.card_txn, t.txn_merchant, rates)
+    return R.charged_rate_audit(terms, t.card_txn, t.txn_status, rate_periods(t.db_change), rates.hot_merchants)
+
+
 def settlement_cash_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: acquirer receipts, lot payouts, net and cumulative balance."""
     rows = eligible(spark, tables_dir)
@@ -276,8 +323,6 @@ def settlement_outputs(store: SettlementStore) -> dict[str, DataFrame | None]:
     }
 
 
-
-
 def lot_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lot of a one-pass settlement: its amount against the installments linked to it.
 
