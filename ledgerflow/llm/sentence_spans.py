@@ -70,7 +70,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     folder = run_folder(docs.sparkSession, "sentence-spans")
     runs = write_and_read(listed.select("row", F.inline("runs")), f"{folder}/runs")
     repeated = runs.groupBy("hash").agg(F.count("start").alias("times"), F.min(F.struct("row", "start")).alias("first"))
-    repeated = repeated.where("times > 1").drop("times")
+    # Stored, so that the join shuffles both sides by itself and can split a passage that very many documents hold.
+    repeated = write_and_read(repeated.where("times > 1").drop("times"), f"{folder}/repeated")
     again = runs.join(repeated, "hash").where(F.struct("row", "start") != F.col("first"))
     removed = again.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed"))
     sources = docs.select(row_key("doc_id").alias("row"), F.struct("*").alias("source"))
