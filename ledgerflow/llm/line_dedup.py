@@ -32,14 +32,16 @@ def repeated_line_maps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     hashed = keys.where(F.char_length("key") >= min_chars).select(
         F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check"), F.struct("row.id").alias("doc"), "row", "at"
     )
-    lines = write_and_read(hashed, f"{run_folder(spark, 'line-dedup')}/lines")
+    folder = run_folder(spark, "line-dedup")
+    lines = write_and_read(hashed, f"{folder}/lines")
 
     # Ranges over (line, document) split a line that very many documents hold over several tasks.
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = lines.repartitionByRange(ranges, "hash", "check", "doc").sortWithinPartitions("hash", "check", "doc", "at")
     per_doc = ranged.select("hash", "check", "doc").distinct()
     shared = per_doc.groupBy("hash", "check").agg(F.count("doc").alias("docs"), F.max("doc").alias("keeper"))
-    shared = shared.where(F.col("docs") >= min_docs).drop("docs")
+    # Stored, so that the join shuffles both sides by itself and can split a line that very many documents hold.
+    shared = write_and_read(shared.where(F.col("docs") >= min_docs).drop("docs"), f"{folder}/shared")
 
     losing = lines.join(shared, ["hash", "check"]).where(F.col("doc") != F.col("keeper"))
     word, bit = F.floor(F.col("at") / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("at") % 64)
