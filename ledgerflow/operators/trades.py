@@ -235,7 +235,7 @@ def trade_report(trades: DataFrame) -> DataFrame:
         (F.col("quantity") * F.col("price")).cast(TOTAL).alias("volume"),
         F.lit(False).alias("is_total"),
     )
-    total = trades.agg(
+    total = numbered.agg(
         (F.count(F.lit(1)) + 1).cast("bigint").alias("line"),
         F.lit(None).cast("string").alias("data"),
         F.lit(None).cast("bigint").alias("quantity"),
