@@ -4,6 +4,7 @@
 writes new folders under ``<part>/batch=N/attempt=<id>`` and commits last:
 
 * ``installments`` priced installments stored by the batch (ids are replay-stable);
+* ``transactions`` ids of the batch's transactions;
 * ``classified`` the stored rows with merchant and reject reason;
 * ``lots`` the whole lot table after the batch (one row per merchant and date, far smaller than
   the installments it aggregates);
@@ -96,10 +97,15 @@ class SettlementStore:
         stored_before = self.installments()
         if stored_before is not None:
             arrivals = _not_yet_stored(arrivals, stored_before)
-        priced = P.price_installments(arrivals, t.card_txn, t.txn_merchant, self.rates)
+        # The large tables are cut to the batch's transactions first, so that what is grouped and moved follows the batch.
+        ids = storage.write_and_read(arrivals.select("transaction_id").distinct(), at("transactions"))
+        txns, links, statuses = (
+            table.join(ids, "transaction_id", "left_semi") for table in (t.card_txn, t.txn_merchant, t.txn_status)
+        )
+        priced = P.price_installments(arrivals, txns, links, self.rates)
         stored = storage.write_and_read(P.store_priced_installments(None, priced), at("installments"))
         # Stored once: lots, links and rejects all read the classified rows.
-        classified = storage.write_and_read(L.classify(stored, t.txn_merchant, t.txn_status), at("classified"))
+        classified = storage.write_and_read(L.classify(stored, links, statuses), at("classified"))
         eligible = classified.where(F.col("reject_reason").isNull())
         lots_after = storage.write_and_read(L.settle_installments(eligible, self.lots(), self.now), at("lots"))
         storage.write(L.link_installments(eligible, lots_after, self.now), at("links"))
@@ -110,7 +116,7 @@ class SettlementStore:
             ),
             at("rejects"),
         )
-        storage.write(P.rate_write_back(stored, t.card_txn, t.txn_merchant, self.rates), at("rates"))
+        storage.write(P.rate_write_back(stored, txns, links, self.rates), at("rates"))
         storage.commit(self.spark, self.folder, f"batch-{batch}", attempt, batch=batch)
 
 

@@ -54,6 +54,17 @@ def commit(spark: SparkSession, folder: str, step: str, attempt: str, **fields)
     df.write.mode("errorifexists").json(f"{folder}/commits/step={step}/attempt={attempt}")
 
 
+def committed_attempt(spark: SparkSession, folder: str, step: str) -> str | None:
+    """The attempt that committed ``step`` (the first by name if several did), or None."""
+    fs, base = _fs_path(spark, f"{folder}/commits/step={step}")
+    if not fs.exists(base):
+        return None
+    for attempt in sorted(found.getPath().getName() for found in fs.listStatus(base)):
+        if attempt.startswith("attempt=") and has_data(spark, f"{base}/{attempt}"):
+            return attempt[len("attempt="):]
+    return None
+
+
 def commits(spark: SparkSession, folder: str) -> dict[str, dict]:
     """Committed steps: step -> {"attempt": ...} (the first attempt if several committed).
 
@@ -69,11 +80,8 @@ def commits(spark: SparkSession, folder: str) -> dict[str, dict]:
         if not name.startswith("step="):
             continue
         step = name[len("step="):]
-        for attempt_dir in sorted(fs.listStatus(step_dir.getPath()), key=lambda st: st.getPath().getName()):
-            attempt = attempt_dir.getPath().getName()
-            if attempt.startswith("attempt=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt_dir.getPath(), "_SUCCESS")):
-                found[step] = {"attempt": attempt[len("attempt="):]}
-                break
+        if attempt := committed_attempt(spark, folder, step):
+            found[step] = {"attempt": attempt}
     return found
 
 

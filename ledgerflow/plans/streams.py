@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.operators.export import export_transactions
 from ledgerflow.session import run_folder
 from ledgerflow.sources.tables import Tables
 from ledgerflow.streaming import jobs
@@ -38,7 +39,10 @@ def stream_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     folder = run_folder(spark, "stream-export")
     jobs.export_stream(t.stream("txn_response"), t, folder)
-    return spark.read.parquet(f"{folder}/transaction_synchronization")
+    exported = jobs.exported_transactions(spark, folder)
+    if exported is None:  # no response arrived
+        return export_transactions(t.txn_response, t.card_txn, t.pos_terminal, t.txn_external).limit(0)
+    return exported
 
 
 def stream_credential_history(spark: SparkSession, tables_dir: str) -> DataFrame:

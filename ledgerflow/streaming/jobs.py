@@ -20,6 +20,8 @@ from ledgerflow.plans.history import update_password_history
 from ledgerflow.plans.settlement import SettlementStore
 from ledgerflow.sources.tables import Tables
 
+EXPORTED = "transaction_synchronization"
+
 
 def require_own_checkpoint(spark: SparkSession, folder: str, state: str) -> None:
     """Fail when ``state`` holds batches but the stream's checkpoint is gone.
@@ -51,7 +53,7 @@ def total_volume_stream(source: DataFrame, folder: str, available_now: bool = Tr
     spark = source.sparkSession
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        if f"total-{batch_id}" in storage.commits(spark, folder):
+        if storage.committed_attempt(spark, folder, f"total-{batch_id}"):
             return
         attempt = storage.new_attempt()
         storage.write(batch, f"{folder}/total/batch={batch_id}/attempt={attempt}")
@@ -92,7 +94,7 @@ def rate_history_stream(source: DataFrame, folder: str, available_now: bool = Tr
     require_own_checkpoint(spark, folder, folder)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if f"batch-{batch_id}" in storage.commits(spark, folder):
+        if storage.committed_attempt(spark, folder, f"batch-{batch_id}"):
             return
         attempt = storage.new_attempt()
         unique = batch.dropDuplicates(["change_seq"]).persist()
@@ -119,10 +121,35 @@ def logged_rate_history(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def export_stream(source: DataFrame, tables: Tables, folder: str, available_now: bool = True) -> StreamingQuery:
-    """Export each arriving response with stream-static joins into an exactly-once file sink."""
-    rows = X.export_transactions(source, tables.card_txn, tables.pos_terminal, tables.txn_external)
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/transaction_synchronization")
-    return run(writer.outputMode("append"), f"{folder}/checkpoint", available_now)
+    """Export each arriving response once; ``exported_transactions`` reads the result.
+
+    Every batch first cuts the lookup tables to the transactions and terminals that it names, so only
+    those rows are grouped and moved. It writes under its own attempt folder and commits last.
+    """
+    spark = tables.spark
+    require_own_checkpoint(spark, folder, folder)
+
+    def export(batch: DataFrame, batch_id: int) -> None:
+        if storage.committed_attempt(spark, folder, f"batch-{batch_id}"):
+            return
+        attempt = storage.new_attempt()
+        part = f"batch={batch_id}/attempt={attempt}"
+        responses = storage.write_and_read(batch, f"{folder}/responses/{part}")
+        txns = tables.card_txn.join(responses, "transaction_id", "left_semi")
+        txns = storage.write_and_read(txns, f"{folder}/transactions/{part}")
+        terminals = tables.pos_terminal.join(txns, "pos_id", "left_semi")
+        external = tables.txn_external.join(responses, "transaction_id", "left_semi")
+        storage.write(X.export_transactions(responses, txns, terminals, external), f"{folder}/{EXPORTED}/{part}")
+        storage.commit(spark, folder, f"batch-{batch_id}", attempt, batch=batch_id)
+
+    return run(source.writeStream.foreachBatch(export), f"{folder}/checkpoint", available_now)
+
+
+def exported_transactions(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Export rows of committed batches, or None before any batch."""
+    attempts = list(storage.numbered(storage.commits(spark, folder), "batch").values())
+    parts = storage.committed_parts(spark, f"{folder}/{EXPORTED}", attempts)
+    return None if parts is None else parts.drop("batch")
 
 
 def credential_history_stream(source: DataFrame, folder: str, keep: int = 4, available_now: bool = True) -> StreamingQuery:

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import export as X
 from ledgerflow.operators import history as H
 from ledgerflow.operators import lots as L
 from ledgerflow.operators import trades as TR
@@ -66,6 +67,20 @@ def test_settlement_stream_equals_one_pass_and_replay_is_noop(spark, tables_dir)
     assert links.count() == links.select("transaction_installment_id").distinct().count()
 
 
+def test_export_stream_over_several_batches(spark, tables_dir):
+    scratch = tempfile.mkdtemp(prefix="stream-export-")
+    responses = _split(spark, tables_dir, "txn_response", "response_id", scratch)
+    source = spark.readStream.schema(SCHEMAS["txn_response"]).option("maxFilesPerTrigger", 1).parquet(responses)
+    folder = os.path.join(scratch, "job")
+    t = Tables(spark, tables_dir)
+    jobs.export_stream(source, t, folder)
+    whole = X.export_transactions(t.txn_response, t.card_txn, t.pos_terminal, t.txn_external)
+    assert spark_rows(jobs.exported_transactions(spark, folder)) == spark_rows(whole)
+    # Started again without new responses, the job adds nothing.
+    jobs.export_stream(source, t, folder)
+    assert jobs.exported_transactions(spark, folder).count() == whole.count()
+
+
 def test_total_volume_stream_over_several_batches(spark, tables_dir):
     scratch = tempfile.mkdtemp(prefix="stream-total-")
     entries = _split(spark, tables_dir, "trade_entry", "trade_seq", scratch)
