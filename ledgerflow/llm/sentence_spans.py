@@ -1,59 +1,102 @@
-"""Remove passages that repeat across or within documents, sentence by sentence.
+"""Remove passages of ``min_words`` or more words that repeat across or within documents.
 
-From every sentence on, the fewest consecutive sentences with at least ``min_words`` words form a run.
-Equal runs anywhere in the corpus are a repeated passage; sentences covered by any occurrence but the
-first are removed. A run is compared by a 64-bit hash of its lower-cased words.
+A passage may begin and end anywhere, also inside a sentence. It repeats if all its runs of
+``min_words`` words do, so the runs are compared by a 64-bit hash of their lower-cased words:
+
+1. Every run is represented by one shorter run inside it, the one with the smallest hash. Neighbours
+   mostly share theirs, so few are listed. Equal runs have equal representatives.
+2. Only runs whose representative occurs more than once are hashed in full and compared. Words
+   covered by any occurrence but the first are removed.
 """
 
 from __future__ import annotations
 
 import re
 
-import xxhash
+import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from ledgerflow.llm.prefix_tree import MIX, WordHashes
 from ledgerflow.llm.rows import map_texts
 from ledgerflow.llm.text import row_key
 from ledgerflow.plans.storage import write_and_read
 from ledgerflow.session import run_folder
 
-SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
-RUNS = T.StructType([T.StructField("runs", T.ArrayType(T.StructType([
-    T.StructField("hash", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())
+WORD = re.compile(r"\S+")
+FACTOR = 0x9E3779B97F4A7C15
+LONGS, INTS = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
+SHORT_RUNS = T.StructType([T.StructField("hash", LONGS), T.StructField("place", INTS)])
+RUNS = T.StructType([T.StructField("hash", LONGS), T.StructField("start", INTS), T.StructField("stop", INTS)])
+REMOVED = T.StructType([T.StructField("removed", T.ArrayType(T.StructType([
+    T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())
 ])))])
 
 
-def sentence_runs(text: str, min_words: int) -> list[dict]:
-    """Runs of a text: hash, and where it starts and stops (code points, stop exclusive)."""
-    ends, hashes, sizes = [0], [], []
-    for sentence in SENTENCE.finditer(text):
-        words = sentence[0].lower().split()
-        if words:
-            ends.append(sentence.end())
-            sizes.append(len(words))
-            hashes.append(xxhash.xxh64_digest(" ".join(words)))
-        else:
-            ends[-1] = sentence.end()
-    runs, stop, words = [], 0, 0
-    for start, size in enumerate(sizes):
-        while words < min_words and stop < len(sizes):
-            words += sizes[stop]
-            stop += 1
-        if words < min_words:
-            break
-        value = xxhash.xxh64_intdigest(b"".join(hashes[start:stop]))
-        runs.append({"hash": value - (1 << 63), "start": ends[start], "stop": ends[stop]})
-        words -= size
-    return runs
+def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` words, given the words' hashes."""
+    runs = len(words) - width + 1
+    total = sum(words[k : k + runs] * np.uint64(pow(FACTOR, k + 1, 1 << 64)) for k in range(width))
+    total = (total ^ (total >> np.uint64(33))) * MIX
+    return total ^ (total >> np.uint64(29))
+
+
+class Runs:
+    """Hashes the runs of ``min_words`` words of texts, and the shorter runs that represent them."""
+
+    def __init__(self, min_words: int):
+        self.width, self.short = min_words, (min_words + 1) // 2
+        self.hashes = WordHashes()
+
+    def _read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of a text's words and short runs, and for every run the place of its short run."""
+        words = (text or "").lower().split()
+        if len(words) < self.width:
+            return np.array([], np.uint64), np.array([], np.uint64), np.array([], np.int64)
+        each = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
+        short = _run_hashes(each, self.short)
+        least = np.lib.stride_tricks.sliding_window_view(short, self.width - self.short + 1).argmin(1)
+        return each, short, least + np.arange(len(least))
+
+    def short_runs(self, texts: list[str | None]) -> list[list]:
+        """Hash and place of the short runs of each text."""
+        out = []
+        for text in texts:
+            _, short, places = self._read(text)
+            places = np.unique(places)
+            out.append((short[places].view(np.int64), places.astype(np.int32)))
+        return [[hashes for hashes, _ in out], [places for _, places in out]]
+
+    def full_runs(self, marked: list[dict]) -> list[list]:
+        """Hash, start and stop (code points, up to the next word) of the runs represented at the marked ``places``."""
+        out = []
+        for row in marked:
+            each, _, places = self._read(row["text"])
+            at = np.flatnonzero(np.isin(places, row["places"]))
+            starts = [word.start() for word in WORD.finditer(row["text"])]
+            starts = np.array([*starts, len(row["text"])], np.int32)
+            out.append((_run_hashes(each, self.width)[at].view(np.int64), starts[at], starts[at + self.width]))
+        return [[row[i] for row in out] for i in range(3)]
+
+
+def merge_spans(rows: list[list[int]]) -> list[list]:
+    """Each row's spans, given as start * 2**32 + stop, in order and with those that touch made one."""
+    out = []
+    for row in rows:
+        spans = np.sort(np.array(row, np.int64))
+        starts, stops = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
+        new = np.flatnonzero(starts[1:] > stops[:-1]) + 1
+        firsts, lasts = starts[[0, *new]].tolist(), stops[[*(new - 1), -1]].tolist()
+        out.append([{"start": start, "stop": stop} for start, stop in zip(firsts, lasts, strict=True)])
+    return [out]
 
 
 def _without(text: Column, spans: Column) -> Column:
-    """``text`` without the sorted ``spans`` (start, stop), which may overlap."""
+    """``text`` without the sorted ``spans`` (start, stop)."""
     start = F.struct(F.lit("").alias("kept"), F.lit(0).alias("upto"))
 
     def add(acc: Column, span: Column) -> Column:
-        gap = F.substring(text, acc["upto"] + 1, F.greatest(span["start"] - acc["upto"], F.lit(0)))
-        return F.struct(F.concat(acc["kept"], gap).alias("kept"), F.greatest(acc["upto"], span["stop"]).alias("upto"))
+        gap = F.substring(text, acc["upto"] + 1, span["start"] - acc["upto"])
+        return F.struct(F.concat(acc["kept"], gap).alias("kept"), span["stop"].alias("upto"))
 
     return F.aggregate(spans, start, add, lambda acc: F.concat(acc["kept"], F.substring(text, acc["upto"] + 1, F.char_length(text))))
 
@@ -61,19 +104,27 @@ def _without(text: Column, spans: Column) -> Column:
 def drop_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """Each row of ``docs`` as ``source`` (a struct) with its ``text`` without repeated passages.
 
-    ``removed`` lists the repeated runs taken out (start, stop in the old text). The first occurrence,
+    ``removed`` lists the passages taken out (start, stop in the old text). The first occurrence,
     by document id, stays; rows with equal id and text count as one. NULL text stays NULL, and texts
     under ``min_words`` words stay as they are.
     """
     rows = docs.select(row_key("doc_id").alias("row"), "text")
-    listed = map_texts(rows, "text", RUNS, lambda: lambda texts: [[sentence_runs(t or "", min_words) for t in texts]])
     folder = run_folder(docs.sparkSession, "sentence-spans")
-    runs = write_and_read(listed.select("row", F.inline("runs")), f"{folder}/runs")
-    repeated = runs.groupBy("hash").agg(F.count("start").alias("times"), F.min(F.struct("row", "start")).alias("first"))
-    # Stored, so that the join shuffles both sides by itself and can split a passage that very many documents hold.
+    listed = map_texts(rows, "text", SHORT_RUNS, lambda: Runs(min_words).short_runs)
+    short = write_and_read(listed.select("row", F.inline(F.arrays_zip("hash", "place"))), f"{folder}/short")
+    # What repeats is stored, so that the joins shuffle both sides by themselves and can split a passage that very many documents hold.
+    shared = write_and_read(short.groupBy("hash").agg(F.count("place").alias("times")).where("times > 1").select("hash"), f"{folder}/shared")
+    places = short.join(shared, "hash").groupBy("row").agg(F.collect_set("place").alias("places"))
+    marked = rows.join(places, "row").select("row", F.struct("text", "places").alias("marked"))
+    listed = map_texts(marked, "marked", RUNS, lambda: Runs(min_words).full_runs)
+    runs = write_and_read(listed.select("row", F.inline(F.arrays_zip("hash", "start", "stop"))), f"{folder}/runs")
+    repeated = runs.groupBy("hash").agg(F.count("start").alias("times"), F.min(F.struct("row", "start", "stop")).alias("first"))
     repeated = write_and_read(repeated.where("times > 1").drop("times"), f"{folder}/repeated")
-    again = runs.join(repeated, "hash").where(F.struct("row", "start") != F.col("first"))
-    removed = again.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed"))
+    again = runs.join(repeated, "hash").where(F.struct("row", "start") != F.struct("first.row", "first.start"))
+    # Where a run overlaps its own first occurrence, the words they share stay.
+    start = F.when(F.col("row") == F.col("first.row"), F.greatest("start", "first.stop")).otherwise(F.col("start"))
+    spans = again.groupBy("row").agg(F.collect_list(F.shiftleft(start.cast("bigint"), 32) + F.col("stop")).alias("spans"))
+    removed = map_texts(spans, "spans", REMOVED, lambda: merge_spans)
     sources = docs.select(row_key("doc_id").alias("row"), F.struct("*").alias("source"))
     text = F.col("source.text")
     return sources.join(removed, "row", "left").select(

@@ -110,6 +110,17 @@ def test_repeated_passages_stay_once(spark):
     assert sorted(map(tuple, got), key=str) == sorted([*want.items(), (5, want[5]), (1, want[1])], key=str)
 
 
+def test_repeated_passages_may_begin_and_end_inside_sentences(spark):
+    """A passage with sentences of 31, 6 and 16 words, pasted between unfinished texts."""
+    rng = random.Random(4)
+    plain = [_prose(rng, n).replace(".", "") for n in (31, 6, 16, 40, 12, 30)]
+    passage = ". ".join(plain[:3])
+    texts = {1: f"{plain[3]} {passage} {plain[4]}", 2: f"{plain[4]} {passage} {plain[5]}", 3: "ha " * 60, 4: " ".join(passage.split()[3:27])}
+    df = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n) for r in sentence_spans.drop_repeated_passages(df).select("source.doc_id", "text", F.size("removed").alias("n")).collect()}
+    assert got == {1: (texts[1], 0), 2: (f"{plain[4]} {plain[5]}", 1), 3: ("ha " * 25, 1), 4: (texts[4], 0)}
+
+
 def test_personal_data_spans(spark):
     """Addresses and numbers are made up for the test."""
     texts = {
