@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerflow.llm import bpe, decontaminate, hidden_markov, line_dedup, personal_data, prefix_tree, quality, sentence_spans, shards, url_filter
+from ledgerflow.llm.labelled_urls import labelled_urls
 from ledgerflow.llm.text import read_documents
 from ledgerflow.llm.url_filter import Rule
 
@@ -49,11 +50,9 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page's URL; pages that a rule decides teach the classifier for the others."""
+    """Allow or block every page's URL: by rules, and else by a classifier that learns from labelled sites."""
     pages = spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet").select("page_id", "url")
-    ruled = url_filter.apply_rules(pages, URL_RULES).where("verdict IS NOT NULL")
-    labelled = ruled.select("source.url", (F.col("verdict") == "block").alias("blocked"))
-    out = url_filter.judge_urls(pages, URL_RULES, labelled)
+    out = url_filter.judge_urls(pages, URL_RULES, labelled_urls(spark))
     return out.select("source.page_id", "host", "path", "rule", "verdict")
 
 

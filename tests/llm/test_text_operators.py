@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import bpe, decontaminate, hidden_markov, line_dedup, personal_data, prefix_tree, quality
 from ledgerflow.llm import sentence_spans, shards, url_filter
 from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.labelled_urls import site_urls, sites
+from ledgerflow.llm.queries import filter_urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, row string, size int"
 SYLLABLES = ["ba", "Do", "ki", "lu", "é", "ß", "Mo", "ne", "ra", "ti"]
@@ -236,3 +238,22 @@ def test_url_rules_win_and_the_classifier_learns_the_rest(spark):
     assert {u: out[u].verdict for u in urls} == urls
     assert out["http://a.COM/x?y"][1:4] == ("a.com", "/x", "com/") and out[None][1:4] == ("", "", None)
     assert url_filter.judge_urls(pages, [], labels.where("false")).where("verdict = 'allow'").count() == len(urls) + 2
+
+
+def test_url_labels_tell_sites_they_were_not_trained_on(spark):
+    """Every fifth labelled site is held out."""
+    urls = [(url, blocked, i % 5 == 0) for i, (name, blocked) in enumerate(sites()) for url in site_urls(name)]
+    table = spark.createDataFrame(urls, "url string, blocked boolean, held_out boolean")
+    out = url_filter.judge_urls(table.where("held_out"), [], table.where("NOT held_out")).select("source.blocked", "verdict").collect()
+    for blocked in (True, False):
+        right = [(r.verdict == "block") == blocked for r in out if r.blocked == blocked]
+        assert sum(right) >= 0.8 * len(right)
+
+
+def test_ordinary_pages_pass_under_every_domain_and_language(spark, tmp_path):
+    """The pages are made up for the test; no rule decides those under .org and the German ones under .net."""
+    ends = [("org", "en"), ("org", "fr"), ("org", "es"), ("net", "de"), ("net", "en")]
+    urls = {f"https://{name}.example.{end}/{lang}/12": verdict for end, lang in ends for name, verdict in (("river-history", "allow"), ("casino-pills", "block"))}
+    spark.createDataFrame([(i, url) for i, url in enumerate(urls)], "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r.verdict for r in filter_urls(spark, str(tmp_path)).collect()}
+    assert got == dict(enumerate(urls.values()))
