@@ -30,8 +30,9 @@ KNOWN_WORDS = 300_000
 CLASSES = 256
 # Training cuts texts into pieces of this many tokens; scoring never does.
 PIECE = 128
-# Documents of the first, rough fit. The passes after it read all training documents.
-FIRST_FIT_DOCS, FIRST_FIT_ROUNDS, FULL_ROUNDS = 2000, 12, 2
+# Training ends when a round raises the log probability of the training texts by less than this share.
+LEAST_GAIN, MOST_ROUNDS = 0.005, 12
+SYMBOLS = T.StructType([T.StructField("symbols", T.BinaryType())])
 PARTS = T.StructType([
     T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()), T.StructField("seen", T.DoubleType()),
     T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.BinaryType())),
@@ -90,8 +91,8 @@ class Model:
         out[order] = total
         return out
 
-    def expected_counts(self, pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and emissions over ``pieces`` (the forward-backward recursion)."""
+    def expected_counts(self, pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Expected starts, moves and emissions over ``pieces`` (the forward-backward recursion), and their log10 probability."""
         symbols, active = _columns(sorted(pieces, key=len, reverse=True))
         emitted = [self.emits[column] for column in symbols]
         forward, scales = [], []
@@ -112,7 +113,7 @@ class Model:
             posterior.append(forward[t] * back)
         flat, weight = np.concatenate(symbols), np.concatenate(posterior[::-1])
         emits = np.stack([np.bincount(flat, weight[:, k], len(self.emits)) for k in range(weight.shape[1])], 1)
-        return posterior[-1].sum(0), moves * self.moves, emits
+        return posterior[-1].sum(0), moves * self.moves, emits, float(np.log10(np.concatenate(scales)).sum())
 
 
 def _columns(texts: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
@@ -186,34 +187,48 @@ def _new_model(prior: np.ndarray, seed: int = 0) -> Model:
     return Model(np.full(STATES, 1 / STATES), moves, emits / emits.sum(0))
 
 
-def _train_round(docs: DataFrame, vocabulary, model: Model, prior: np.ndarray) -> Model:
-    """One Baum-Welch round: tasks add up expected counts, Spark sums them by parameter."""
+def _train_round(docs: DataFrame, model: Model, prior: np.ndarray) -> tuple[Model, float]:
+    """One Baum-Welch round over the ``symbols`` of ``docs``: tasks add up expected counts, Spark sums them by parameter.
+
+    Also returns the log10 probability of the texts under the given ``model``.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     symbols = len(prior)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, now = vocabulary.value, sent.value
-        total = np.zeros((symbols + STATES + 1, STATES))
+        now = sent.value
+        total = np.zeros((symbols + STATES + 2, STATES))
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
-                texts = [words.read(text)[0] for text in batch.column("text").slice(at, ROWS).to_pylist()]
+                texts = [np.frombuffer(text, np.uint16) for text in batch.column("symbols").slice(at, ROWS).to_pylist()]
                 pieces = [text[i : i + PIECE] for text in texts for i in range(0, len(text), PIECE)]
                 for first in range(0, len(pieces), 4 * ROWS):
-                    start, moves, emits = now.expected_counts(pieces[first : first + 4 * ROWS])
-                    total += np.vstack([emits, moves, start])
+                    start, moves, emits, likelihood = now.expected_counts(pieces[first : first + 4 * ROWS])
+                    total += np.vstack([emits, moves, start, np.full(STATES, likelihood)])
         flat = total.ravel()
         cells = np.flatnonzero(flat)
         yield from pa.table({"cell": cells, "value": flat[cells]}).to_batches(max_chunksize=100_000)
 
-    cells = docs.select("text").mapInArrow(run, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    cells = docs.select("symbols").mapInArrow(run, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
     summed = cells.toArrow()
-    total = np.zeros((symbols + STATES + 1) * STATES)
+    total = np.zeros((symbols + STATES + 2) * STATES)
     total[summed["cell"].to_numpy()] = summed["value"].to_numpy()
     total = total.reshape(-1, STATES)
     # A little of the corpus's own word distribution keeps every symbol possible in every state.
     emits = total[:symbols] + 100 * prior[:, None]
-    moves, start = total[symbols:-1] + 0.1, total[-1] + 0.1
-    return Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
+    moves, start = total[symbols:-2] + 0.1, total[-2] + 0.1
+    return Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0)), total[-1, 0]
+
+
+def train(docs: DataFrame, model: Model, prior: np.ndarray) -> Model:
+    """Baum-Welch rounds over the ``symbols`` of all ``docs`` until they gain little."""
+    before = -np.inf
+    for _ in range(MOST_ROUNDS):
+        model, likelihood = _train_round(docs, model, prior)
+        if likelihood - before < LEAST_GAIN * -likelihood:
+            break
+        before = likelihood
+    return model
 
 
 def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
@@ -235,13 +250,13 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
 
     model = _new_model(share)
     if size.tokens:
-        every = max(1, training.count() // FIRST_FIT_DOCS)
-        some = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-        some = write_and_read(some, f"{folder}/first-fit")
-        for _ in range(FIRST_FIT_ROUNDS):
-            model = _train_round(some, vocabulary, model, share)
-        for _ in range(FULL_ROUNDS):
-            model = _train_round(training, vocabulary, model, share)
+        def number():
+            words = vocabulary.value
+            return lambda texts: [[words.read(text)[0].astype(np.uint16).tobytes() for text in texts]]
+
+        # Stored, so that no round has to look up words again.
+        symbols = write_and_read(map_texts(training.select("text"), "text", SYMBOLS, number), f"{folder}/symbols")
+        model = train(symbols, model, share)
     trained = spark.sparkContext.broadcast(model)
 
     def make():

@@ -167,6 +167,14 @@ def test_hidden_markov_model_beats_word_counts_on_held_out_text(spark):
     assert next(r for r in out if r.doc_id == 200).n_known == 1
 
 
+def test_every_training_round_reads_all_documents(spark, monkeypatch):
+    """Above 4,000 documents as well as below."""
+    read, one_round = [], hidden_markov._train_round
+    monkeypatch.setattr(hidden_markov, "_train_round", lambda docs, *rest: read.append(docs.count()) or one_round(docs, *rest))
+    hidden_markov.score_texts(spark.range(4500).selectExpr("id AS doc_id", "concat('w', id % 7, ' x') AS text"), F.lit(True))
+    assert read and set(read) == {4500}
+
+
 def test_probabilities_of_all_short_texts_sum_to_one():
     np = pytest.importorskip("numpy")
     model = hidden_markov._new_model(np.array([0.5, 0.3, 0.2]))
