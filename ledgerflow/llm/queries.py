@@ -10,10 +10,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerflow.llm import bpe, decontaminate, hidden_markov, line_dedup, personal_data, prefix_tree, quality, sentence_spans, shards, url_filter
+from ledgerflow.llm import bpe, decontaminate, hidden_markov, line_dedup, personal_data, prefix_tree, quality, sentence_spans, shards, url_filter, web_archive
 from ledgerflow.llm.labelled_urls import labelled_urls
 from ledgerflow.llm.text import read_documents
 from ledgerflow.llm.url_filter import Rule
+from ledgerflow.session import run_folder
 
 URL_RULES = [
     Rule("allow", "com"),
@@ -114,3 +115,17 @@ def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without passages that occur earlier in the corpus (see ``sentence_spans``)."""
     out = sentence_spans.drop_repeated_passages(read_documents(spark, tables_dir).select("doc_id", "text"))
     return out.select("source.doc_id", F.size("removed").cast("bigint").alias("n_removed"), "text")
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every page in web archives and list the records as they read back (see ``web_archive``)."""
+    folder = run_folder(spark, "web-archives")
+    web_archive.write_packages(spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet"), folder)
+
+    def page(record: str) -> Column:
+        return F.expr(f"try_cast(substring_index({record}, ':', -1) AS bigint)")
+
+    records = web_archive.read_packages(spark, folder)
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
