@@ -7,23 +7,31 @@ from pyspark.sql import Column, functions as F
 # ASCII decimal numeral: optional sign, digits with optional fraction (or a bare fraction),
 # optional exponent. Full-width digits and decimal commas do not match.
 NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_WIDE = "decimal(38,18)"
 _MAX_LONG = 9223372036854775807
 
 
-def numeral_value(text: Column) -> Column:
-    """Exact value of a trimmed ASCII numeral as decimal(38,18), else NULL.
+def numeral(text: Column) -> Column:
+    """A trimmed ASCII numeral as a struct, NULL for other text.
 
-    A numeral with more than 18 decimal places is neither a whole number nor whole cents; it gives
-    NULL here, as the cast would round it to one.
+    ``positive`` is false for 0 and below. ``places`` are the decimal places the value needs, below 1
+    for whole numbers, and tell what rounding would hide. ``value`` is exact, or NULL beyond 20
+    digits before the point or 18 after it. One pattern is matched; the parts are cut out by position.
     """
-    s = F.trim(text)
-    fraction = F.regexp_extract(s, r"\.([0-9]*)", 1)
-    digits = F.regexp_extract(F.regexp_replace(s, r"[+.-]", ""), r"^[0-9]*", 0)
-    zeros = F.char_length(F.regexp_extract(digits, r"0*$", 0))
-    exponent = F.coalesce(F.regexp_extract(s, r"[eE]([+-]?[0-9]+)$", 1).try_cast("bigint"), F.lit(0))
-    places = F.when(zeros == F.char_length(digits), 0).otherwise(F.char_length(fraction) - zeros - exponent)
-    return F.when(s.rlike(NUMERAL) & (places <= 18), s.try_cast(_WIDE))
+    s = F.lower(F.trim(text))
+    mantissa = F.ltrim(F.substring_index(s, "e", 1), F.lit("+-"))
+    exponent = F.when(F.contains(s, F.lit("e")), F.substring_index(s, "e", -1).try_cast("bigint")).otherwise(F.lit(0))
+    fraction = F.when(F.contains(mantissa, F.lit(".")), F.char_length(F.substring_index(mantissa, ".", -1))).otherwise(F.lit(0))
+    digits = F.ltrim(F.replace(mantissa, F.lit("."), F.lit("")), F.lit("0"))
+    zeros = F.char_length(digits) - F.char_length(F.rtrim(digits, F.lit("0")))
+    places = F.when(digits == "", F.lit(0)).otherwise(fraction - zeros - exponent)
+    return F.when(
+        s.rlike(NUMERAL),
+        F.struct(
+            ((digits != "") & ~F.startswith(s, F.lit("-"))).alias("positive"),
+            places.cast("bigint").alias("places"),
+            F.when(places <= 18, s.try_cast("decimal(38,18)")).alias("value"),
+        ),
+    )
 
 
 def is_blank(text: Column) -> Column:
@@ -31,21 +39,12 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
-def whole_of(value: Column) -> Column:
-    """A numeral value as bigint when it is a whole number that fits, else NULL."""
-    return F.when((value % 1 == 0) & (F.abs(value) <= F.lit(_MAX_LONG)), value.cast("bigint"))
+def whole_of(number: Column) -> Column:
+    """A ``numeral`` as bigint when it is a whole number that fits, else NULL."""
+    value = number["value"]
+    return F.when((number["places"] <= 0) & (F.abs(value) <= F.lit(_MAX_LONG)), value.cast("bigint"))
 
 
-def cents_of(value: Column) -> Column:
-    """A numeral value as decimal(15,2) when it is a whole number of cents that fits, else NULL."""
-    return F.when(value % F.lit(0.01).cast("decimal(3,2)") == 0, value.try_cast("decimal(15,2)"))
-
-
-def whole_number(text: Column) -> Column:
-    """Text read as a whole-number bigint, else NULL."""
-    return whole_of(numeral_value(text))
-
-
-def cents_amount(text: Column) -> Column:
-    """Text read as decimal(15,2) when it is a whole number of cents, else NULL."""
-    return cents_of(numeral_value(text))
+def cents_of(number: Column) -> Column:
+    """A ``numeral`` as decimal(15,2) when it is a whole number of cents that fits, else NULL."""
+    return F.when(number["places"] <= 2, number["value"].try_cast("decimal(15,2)"))

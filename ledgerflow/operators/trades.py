@@ -23,57 +23,72 @@ WINDOWS = ("current", "previous", "older")
 # ---------------------------------------------------------------- validation and typing
 
 
-def parsed_entries(entries: DataFrame) -> DataFrame:
-    """Raw entries with their numerals parsed once: ``_quantity``, ``_price`` and blank flags."""
-    return entries.select(
-        "*",
-        numerals.is_blank(F.col("data")).alias("_no_data"),
-        numerals.is_blank(F.col("quantidade")).alias("_no_quantity"),
-        numerals.is_blank(F.col("valor")).alias("_no_price"),
-        numerals.whole_of(numerals.numeral_value(F.col("quantidade"))).alias("_quantity"),
-        numerals.cents_of(numerals.numeral_value(F.col("valor"))).alias("_price"),
+def _read_once(rows: DataFrame, **values: Column) -> DataFrame:
+    """``rows`` with the named ``values``, worked out once per row.
+
+    Filters on a plain projection are moved below it and work out its columns again; those on a
+    generated row stay above.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
+
+
+def parsed_entries(entries: DataFrame, **also: Column) -> DataFrame:
+    """Raw entries with their numerals read (``_quantity``, ``_price``), blank flags and the values ``also`` asked for."""
+    return _read_once(
+        entries,
+        _no_data=numerals.is_blank(F.col("data")),
+        _no_quantity=numerals.is_blank(F.col("quantidade")),
+        _no_price=numerals.is_blank(F.col("valor")),
+        _quantity=numerals.numeral(F.col("quantidade")),
+        _price=numerals.numeral(F.col("valor")),
+        **also,
     )
 
 
+def _good(number: str, places: int) -> Column:
+    """A positive number with at most so many decimal places."""
+    return F.coalesce(F.col(f"{number}.positive") & (F.col(f"{number}.places") <= places), F.lit(False))
+
+
+def _valid() -> Column:
+    """Whether a parsed entry passes all checks of ``reject_reasons``; a blank number is no good one."""
+    return ~F.col("_no_data") & _good("_quantity", 0) & _good("_price", 2)
+
+
 def reject_reasons() -> Column:
-    """Failed checks of a parsed entry in fixed order; a missing field is not also reported as bad."""
-    qv, pv = F.col("_quantity"), F.col("_price")
+    """Failed checks of a parsed entry in fixed order; a missing field is not also reported as bad.
+
+    A good quantity is a positive whole number, a good price a positive number of cents.
+    """
     checks = [
         F.when(F.col("_no_data"), F.lit("missing_data")),
         F.when(F.col("_no_quantity"), F.lit("missing_quantity")),
         F.when(F.col("_no_price"), F.lit("missing_price")),
-        F.when(~F.col("_no_quantity") & (qv.isNull() | (qv < 1)), F.lit("bad_quantity")),
-        F.when(~F.col("_no_price") & (pv.isNull() | (pv < F.lit(0.01).cast("decimal(3,2)"))), F.lit("bad_price")),
+        F.when(~F.col("_no_quantity") & ~_good("_quantity", 0), F.lit("bad_quantity")),
+        F.when(~F.col("_no_price") & ~_good("_price", 2), F.lit("bad_price")),
     ]
     return F.array_compact(F.array(*checks))
 
 
-def validate_trades(entries: DataFrame) -> DataFrame:
-    """Per raw entry: trade_seq, source and the list of failed checks (empty when valid)."""
-    return parsed_entries(entries).select("trade_seq", "source", reject_reasons().alias("reject_reasons"))
+def validate_trades(entries: DataFrame, *also: str) -> DataFrame:
+    """Per raw entry: trade_seq, source and the list of failed checks (empty when valid), and the columns ``also`` named."""
+    return parsed_entries(entries).select("trade_seq", "source", reject_reasons().alias("reject_reasons"), *also)
 
 
 def normalize_trade_dates(entries: DataFrame) -> DataFrame:
     """Form dates typed leniently (calendar rollover) and strictly; rows failing strictly are flagged."""
-    strict = dates.form_date_strict(F.col("data"))
-    return entries.select(
-        "trade_seq",
-        "data",
-        dates.form_date_lenient(F.col("data")).alias("lenient_date"),
-        strict.alias("strict_date"),
-        strict.isNull().alias("flagged"),
-    )
+    read = _read_once(entries, lenient_date=dates.form_date_lenient(F.col("data")), strict_date=dates.form_date_strict(F.col("data")))
+    return read.select("trade_seq", "data", "lenient_date", "strict_date", F.col("strict_date").isNull().alias("flagged"))
 
 
 def ingest_posted_trades(entries: DataFrame) -> DataFrame:
     """Posted bodies to trades at midnight of their date; no range checks, unreadable numbers NULL."""
-    day = dates.posted_date(F.col("data"))
-    return entries.where(day.isNotNull()).select(
-        "trade_seq",
-        dates.at_midnight(day).alias("trade_ts"),
-        numerals.whole_number(F.col("quantidade")).alias("quantity"),
-        numerals.cents_amount(F.col("valor")).alias("price"),
-    )
+    read = parsed_entries(entries, _day=dates.posted_date(F.col("data")))
+    return read.where(F.col("_day").isNotNull()).select("trade_seq", dates.at_midnight(F.col("_day")).alias("trade_ts"), *_typed_numbers())
+
+
+def _typed_numbers() -> list[Column]:
+    return [numerals.whole_of(F.col("_quantity")).alias("quantity"), numerals.cents_of(F.col("_price")).alias("price")]
 
 
 def trade_instant(source: Column, text: Column) -> Column:
@@ -85,61 +100,43 @@ def trade_instant(source: Column, text: Column) -> Column:
     )
 
 
-def typed_trades(entries: DataFrame) -> DataFrame:
-    """Valid entries of every source as typed trades; rows whose date does not parse are left out."""
-    checked = parsed_entries(entries).select(
-        "trade_seq",
-        trade_instant(F.col("source"), F.col("data")).alias("trade_ts"),
-        F.col("_quantity").alias("quantity"),
-        F.col("_price").alias("price"),
-        reject_reasons().alias("_reasons"),
-    )
-    return checked.where((F.size("_reasons") == 0) & F.col("trade_ts").isNotNull()).drop("_reasons")
+def typed_trades(entries: DataFrame, *also: str) -> DataFrame:
+    """Valid entries of every source as typed trades; rows whose date does not parse are left out.
+
+    A valid number too large for its column is NULL. ``also`` names columns of ``entries`` to keep.
+    """
+    read = parsed_entries(entries, trade_ts=trade_instant(F.col("source"), F.col("data")))
+    return read.where(_valid() & F.col("trade_ts").isNotNull()).select("trade_seq", "trade_ts", *_typed_numbers(), *also)
 
 
 def accepted_form_entries(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split form entries into (accepted trades at their strict date, quarantined rows with reasons)."""
-    parsed = parsed_entries(entries.where(F.col("source") == "form"))
-    strict = dates.form_date_strict(F.col("data"))
-    checked = parsed.select(
-        "trade_seq",
-        "source",
-        "data",
-        "quantidade",
-        "valor",
-        "_quantity",
-        "_price",
-        reject_reasons().alias("_reasons"),
-        strict.alias("_strict"),
-    )
-    reasons = F.when(F.col("_strict").isNull() & ~numerals.is_blank(F.col("data")), F.array_append("_reasons", F.lit("bad_date"))).otherwise(
-        F.col("_reasons")
-    )
-    checked = checked.withColumn("reject_reasons", reasons)
-    accepted = checked.where(F.size("reject_reasons") == 0).select(
-        "trade_seq",
-        dates.at_midnight(F.col("_strict")).alias("trade_ts"),
-        F.col("_quantity").alias("quantity"),
-        F.col("_price").alias("price"),
-    )
-    rejected = checked.where(F.size("reject_reasons") > 0).select("trade_seq", "source", "data", "quantidade", "valor", "reject_reasons")
+    read = parsed_entries(entries.where(F.col("source") == "form"), _strict=dates.form_date_strict(F.col("data")))
+    valid = _valid() & F.col("_strict").isNotNull()
+    accepted = read.where(valid).select("trade_seq", dates.at_midnight(F.col("_strict")).alias("trade_ts"), *_typed_numbers())
+    no_date = F.array_compact(F.array(F.when(F.col("_strict").isNull() & ~F.col("_no_data"), F.lit("bad_date"))))
+    reasons = F.concat(reject_reasons(), no_date).alias("reject_reasons")
+    rejected = read.where(~valid).select("trade_seq", "source", "data", "quantidade", "valor", reasons)
     return accepted, rejected
 
 
 # ---------------------------------------------------------------- ledger operations
 
 
-def _next_seq(df: DataFrame) -> int:
+def next_seq(df: DataFrame) -> int:
     """Greatest trade_seq + 1, or 0 for an empty table (one aggregate row to the driver)."""
     top = df.agg(F.max("trade_seq")).first()[0]
     return 0 if top is None else int(top) + 1
 
 
+def shifted(new: DataFrame, base: int) -> DataFrame:
+    """Trades with ``base`` added to their trade_seq."""
+    return new.select((F.lit(base).cast("bigint") + F.col("trade_seq")).alias("trade_seq"), "trade_ts", "quantity", "price")
+
+
 def append_trades(ledger: DataFrame, new: DataFrame) -> DataFrame:
     """Append ``new`` after the ledger, shifting its trade_seq past the ledger's; duplicates stay."""
-    base = _next_seq(ledger)
-    shifted = new.select((F.lit(base) + F.col("trade_seq")).alias("trade_seq"), "trade_ts", "quantity", "price")
-    return ledger.select(*TRADE_COLUMNS).unionByName(shifted)
+    return ledger.select(*TRADE_COLUMNS).unionByName(shifted(new, next_seq(ledger)))
 
 
 def clear_trades(ledger: DataFrame) -> DataFrame:
@@ -213,7 +210,7 @@ def import_trades(ledger: DataFrame, source: DataFrame, as_of: datetime) -> Data
     greatest ledger and source seqs plus one. One scan of the source tags every window a row
     falls in; the result is a single plan, so a write of it appends all three windows or none.
     """
-    base, span = _next_seq(ledger), _next_seq(source)
+    base, span = next_seq(ledger), next_seq(source)
     preds = week_predicates(as_of)
     tagged = source.select(
         "*", F.explode(F.array_compact(F.array(*[F.when(preds[w], F.lit(i)) for i, w in enumerate(WINDOWS)]))).alias("_w")

@@ -35,12 +35,18 @@ def typed_from(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
     return TR.typed_trades(entries(spark, tables_dir, source))
 
 
-def validate_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reasons per entry; entries with any reason are also written to a quarantine table."""
-    checked = storage.write_and_read(TR.validate_trades(entries(spark, tables_dir)), f"{run_folder(spark, 'validation')}/checked")
-    quarantine = checked.where(F.size("reject_reasons") > 0).join(entries(spark, tables_dir), ["trade_seq", "source"])
-    storage.write(quarantine, f"{run_folder(spark, 'validation')}/quarantine")
-    return checked
+def stored_trades(spark: SparkSession, tables_dir: str, *sources: str) -> DataFrame:
+    """Typed trades with their ``source``, stored once: numbering them reads them more than once."""
+    rows = entries(spark, tables_dir).where(F.col("source").isin(*sources)) if sources else entries(spark, tables_dir)
+    return storage.write_and_read(TR.typed_trades(rows, "source"), f"{run_folder(spark, 'typed-trades')}/trades")
+
+
+def validate_trades(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Reasons per entry. The new ``folder`` gets all entries (``checked``) and those with a reason (``quarantine``)."""
+    folder = folder or run_folder(spark, "validation")
+    checked = storage.write_and_read(TR.validate_trades(entries(spark, tables_dir), "data", "quantidade", "valor"), f"{folder}/checked")
+    storage.write(checked.where(F.size("reject_reasons") > 0), f"{folder}/quarantine")
+    return checked.select("trade_seq", "source", "reject_reasons")
 
 
 def normalize_trade_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,25 +91,28 @@ def week_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger report lines in trade order, then the total line."""
-    return TR.trade_report(typed_trades(spark, tables_dir))
+    return TR.trade_report(stored_trades(spark, tables_dir))
 
 
-def append_to_ledger(spark: SparkSession, ledger_path: str, new: DataFrame) -> DataFrame:
-    """Append ``new`` after the stored ledger (created empty if absent); returns the stored ledger."""
-    if storage.has_data(spark, ledger_path):
-        ledger = spark.read.parquet(ledger_path)
-    else:
-        ledger = spark.createDataFrame([], TR.TRADE_SCHEMA)
-    shifted = TR.append_trades(ledger, new).join(ledger.select("trade_seq"), "trade_seq", "left_anti")
-    storage.write(shifted, ledger_path, mode="append")
-    return spark.read.parquet(ledger_path)
+def append_to_ledger(spark: SparkSession, folder: str, new: DataFrame) -> DataFrame:
+    """Append ``new`` after the ledger stored in ``folder`` (none yet: an empty one) and return the ledger.
 
+    Each commit records the next free trade_seq, so appending does not read the trades already there.
+    """
+    done = storage.numbered(storage.commits(spark, folder), "append")
+    last = max(done, default=0)
+    base = storage.marker(spark, folder, f"append-{last}", done[last])["next_seq"] if done else 0
+    attempt = storage.new_attempt()
+    rows = storage.write_and_read(TR.shifted(new, base), f"{folder}/trades/append={last + 1}/attempt={attempt}")
+    storage.commit(spark, folder, f"append-{last + 1}", attempt, next_seq=max(base, TR.next_seq(rows)))
+    return storage.committed_parts(spark, f"{folder}/trades", [*done.values(), attempt]).select(*TR.TRADE_COLUMNS)
 
-def append_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ledger of form trades, then the posted trades appended after it, duplicates kept."""
-    ledger_path = f"{run_folder(spark, 'ledger')}/ledger"
-    storage.write(typed_from(spark, tables_dir, "form"), ledger_path)
-    return append_to_ledger(spark, ledger_path, typed_from(spark, tables_dir, "post"))
+
+def append_trades(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Ledger of form trades in ``folder``, then the posted trades appended after it, duplicates kept."""
+    folder = folder or run_folder(spark, "ledger")
+    append_to_ledger(spark, folder, typed_from(spark, tables_dir, "form"))
+    return append_to_ledger(spark, folder, typed_from(spark, tables_dir, "post"))
 
 
 def clear_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +127,9 @@ def clear_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def import_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Form ledger with the served trades' three relative weeks appended in order."""
-    return TR.import_trades(typed_from(spark, tables_dir, "form"), typed_from(spark, tables_dir, "server"), AS_OF)
+    trades = stored_trades(spark, tables_dir, "form", "server")
+    ledger, served = (trades.where(F.col("source") == source).drop("source") for source in ("form", "server"))
+    return TR.import_trades(ledger, served, AS_OF)
 
 
 def import_and_report(spark: SparkSession, ledger: DataFrame, source: DataFrame, folder: str, as_of: datetime) -> DataFrame:
@@ -139,9 +150,9 @@ def enter_trades_job(spark: SparkSession, form_entries: DataFrame, folder: str)
     return spark.read.parquet(f"{folder}/ledger")
 
 
-def enter_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole job: validate form entries, quarantine rejects, build the ledger."""
-    return enter_trades_job(spark, entries(spark, tables_dir, "form"), run_folder(spark, "entered-trades"))
+def enter_trades(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Whole job: validate form entries, quarantine rejects, build the ledger, both in the new ``folder``."""
+    return enter_trades_job(spark, entries(spark, tables_dir, "form"), folder or run_folder(spark, "entered-trades"))
 
 
 def write_trades_json(spark: SparkSession, tables_dir: str) -> DataFrame:

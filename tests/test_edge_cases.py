@@ -90,11 +90,12 @@ def test_import_with_very_large_sequence_numbers(spark):
 @pytest.mark.parametrize(
     ("text", "whole", "cents"),
     [("1.0000000000000000001", None, None), ("1.000000000000000000000", 1, 1), ("100e-2", 1, 1), ("1e-25", None, None),
-     ("0.0", 0, 0), ("1.5", None, Decimal("1.5")), ("-3", -3, -3)],
+     ("0.0", 0, 0), ("1.5", None, Decimal("1.5")), ("-3", -3, -3), ("+.5e+1 ", 5, 5), ("9.E0", 9, 9), (".", None, None),
+     ("-0012.340", None, Decimal("-12.34")), ("٣", None, None), ("3e99999999999999999999", None, None), ("", None, None)],
 )
 def test_numerals_are_checked_before_rounding(spark, text, whole, cents):
     row = spark.createDataFrame([(text,)], "t string").select(
-        numerals.whole_number(F.col("t")).alias("whole"), numerals.cents_amount(F.col("t")).alias("cents")
+        numerals.whole_of(numerals.numeral(F.col("t"))).alias("whole"), numerals.cents_of(numerals.numeral(F.col("t"))).alias("cents")
     )
     assert row.first() == (whole, cents)
 
