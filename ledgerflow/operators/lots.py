@@ -29,9 +29,10 @@ LOT_SCHEMA = (
     "amount decimal(21,6), schedule_date date"
 )
 LINK_SCHEMA = "company_lote_id string, transaction_installment_id string, created_at timestamp_ntz"
-# Shifts parcel numbers to 0 and above; a NULL parcel comes after every number.
-_PARCEL_SHIFT = 2**31
-_LAST_PARCEL = 2**32
+# Shifts parcel numbers to 1 and above; a NULL parcel is 0 and comes before every number.
+_PARCEL_SHIFT = 2**31 + 1
+# Consecutive arrival ids that are counted together.
+_STRETCH = 100_000
 
 
 def lot_id(company: Column, number: Column) -> Column:
@@ -109,24 +110,27 @@ def eligible_installments(priced: DataFrame, txn_merchant: DataFrame, statuses:
     return classify(priced, txn_merchant, statuses).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+def rejected(classified: DataFrame) -> DataFrame:
+    """Rows of ``classify`` that cannot be settled, with the reason."""
+    return classified.where(F.col("reject_reason").isNotNull()).select(
+        "transaction_id", "arrival_seq", "parcel_number", "net_amount", "payday", "tax_type_id", F.col("reject_reason").alias("reason")
+    )
+
+
 def settlement_rejects(priced: DataFrame, txn_merchant: DataFrame, statuses: DataFrame) -> DataFrame:
     """Authorized priced rows that cannot be settled, with the reason."""
-    return (
-        classify(priced, txn_merchant, statuses)
-        .where(F.col("reject_reason").isNotNull())
-        .select("transaction_id", "arrival_seq", "parcel_number", "net_amount", "payday", "tax_type_id", F.col("reject_reason").alias("reason"))
-    )
+    return rejected(classify(priced, txn_merchant, statuses))
 
 
 _PARCEL_SPAN = 10**10
 
 
 def _first_seen_key(arrival: Column, parcel: Column) -> Column:
-    """(arrival_seq, parcel) as one exact decimal that orders like the pair (NULL parcel last).
+    """(arrival_seq, parcel) as one exact decimal that orders like the pair (NULL parcel first).
 
     A single decimal keeps the minimum in a hash aggregate; a struct minimum would force a sort.
     """
-    p = F.coalesce(parcel.cast("bigint") + _PARCEL_SHIFT, F.lit(_LAST_PARCEL)).cast("decimal(38,0)")
+    p = F.coalesce(parcel.cast("bigint") + _PARCEL_SHIFT, F.lit(0)).cast("decimal(38,0)")
     return arrival.cast("decimal(38,0)") * F.lit(_PARCEL_SPAN).cast("decimal(38,0)") + p
 
 
@@ -280,55 +284,51 @@ def link_installments(stored_eligible: DataFrame, lots: DataFrame, now: datetime
     )
 
 
+def _lots_before(rows: DataFrame, lots: DataFrame) -> DataFrame:
+    """``rows`` with ``lots_before``: the merchant's lots whose ``first_arrival`` is below the row's arrival_seq.
+
+    Rows and lot creations are merged in the order of arrival. The merge works on stretches of arrivals,
+    so that no task sees all rows of a merchant; each stretch starts with the lots of those before.
+    """
+    stretch = F.floor(F.col("arrival_seq") / _STRETCH).alias("_stretch")
+    created = lots.select("company_id", F.col("first_arrival").alias("arrival_seq"), F.lit(1).alias("_created"))
+    merged = rows.withColumn("_created", F.lit(0)).unionByName(created, allowMissingColumns=True).select("*", stretch)
+    earlier = Window.partitionBy("company_id", "_stretch").orderBy("arrival_seq").rangeBetween(Window.unboundedPreceding, -1)
+    stretches = Window.partitionBy("company_id").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = merged.groupBy("company_id", "_stretch").agg(F.sum("_created").alias("_lots"))
+    starts = starts.select("company_id", "_stretch", F.sum("_lots").over(stretches).alias("_start"))
+    counted = merged.withColumn("_within", F.sum("_created").over(earlier)).where("_created = 0")
+    total = F.coalesce("_start", F.lit(0)) + F.coalesce("_within", F.lit(0))
+    return counted.join(starts, ["company_id", "_stretch"], "left").withColumn("lots_before", total.cast("int")).select(*rows.columns, "lots_before")
+
+
 def settlement_trace(priced: DataFrame, txn_merchant: DataFrame, statuses: DataFrame, now: datetime) -> DataFrame:
-    """Audit row per arrival, as if arrivals were settled one at a time in arrival order.
+    """Audit row per arrival and transaction, as if arrivals were settled one at a time in arrival order.
 
-    A lot is created by the arrival holding its first row and topped up by later arrivals; lots of a
-    merchant are numbered 1..n in creation order, so the merchant's counters before arrival ``a``
-    both equal the number of its lots first seen before ``a``. Per merchant, the sorted first
-    arrivals of its lots (one per payout date, a calendar-bounded list) answer that count.
+    A lot is created by the arrival holding its first row and topped up by later arrivals. Lots of a
+    merchant are numbered 1..n in the order of creation, so its highest number and its lot count before
+    an arrival are the same. ``priced`` is read more than once; store it first.
     """
-    status = latest_status(statuses)
-    merchants = merchant_counts(txn_merchant)
+    keys = ["arrival_seq", "transaction_id"]
     eligible = eligible_installments(priced, txn_merchant, statuses)
     lots = plan_lots(eligible, None, now).select(
         "company_id", F.col("schedule_date").alias("payday"), "number", F.col("_first.arrival_seq").alias("first_arrival")
     )
-    touched = (
-        eligible.select("arrival_seq", "company_id", "payday")
-        .join(lots, ["company_id", "payday"])
-        .groupBy("arrival_seq")
-        .agg(
-            F.array_sort(F.collect_set(F.when(F.col("first_arrival") < F.col("arrival_seq"), F.col("number")))).alias("_matched"),
-            F.array_sort(F.collect_set(F.when(F.col("first_arrival") == F.col("arrival_seq"), F.col("number")))).alias("_new"),
-        )
-    )
-    firsts = lots.groupBy("company_id").agg(F.array_sort(F.collect_list("first_arrival")).alias("_firsts"))
-    arrivals = priced.groupBy("arrival_seq").agg(
-        F.min("transaction_id").alias("transaction_id"),
-        F.array_sort(F.collect_set("parcel_number")).alias("_parcels"),
-    )
-    joined = (
-        arrivals.join(status, "transaction_id", "left")
-        .join(merchants, "transaction_id", "left")
-        .withColumn("company_id", F.when(F.col("merchants") == 1, F.col("_only_company")))
-        .join(touched, "arrival_seq", "left")
-        .join(firsts, "company_id", "left")
-    )
-    before = F.coalesce(F.size(F.filter("_firsts", lambda f: f < F.col("arrival_seq"))), F.lit(0)).cast("int")
-    before = F.when(F.col("_firsts").isNull(), F.lit(0)).otherwise(before)
 
-    def joined_numbers(c: str) -> Column:
-        return F.coalesce(F.array_join(F.transform(F.col(c), lambda x: x.cast("string")), " "), F.lit(""))
+    def listed(numbers: Column) -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_set(numbers)), lambda x: x.cast("string")), " ")
 
-    return joined.select(
-        "arrival_seq",
-        "transaction_id",
-        "company_id",
-        "status_id",
-        joined_numbers("_parcels").alias("parcels"),
-        joined_numbers("_matched").alias("matched_lots"),
-        joined_numbers("_new").alias("new_lots"),
-        before.alias("last_number_before"),
-        before.alias("lot_count_before"),
+    older = F.col("first_arrival") < F.col("arrival_seq")
+    touched = eligible.select(*keys, "company_id", "payday").join(lots, ["company_id", "payday"]).groupBy(*keys).agg(
+        listed(F.when(older, F.col("number"))).alias("matched_lots"), listed(F.when(~older, F.col("number"))).alias("new_lots")
+    )
+    single = merchant_counts(txn_merchant).select("transaction_id", F.when(F.col("merchants") == 1, F.col("_only_company")).alias("company_id"))
+    rows = priced.groupBy(*keys).agg(listed(F.col("parcel_number")).alias("parcels"))
+    rows = rows.join(touched, keys, "left").join(latest_status(statuses), "transaction_id", "left").join(single, "transaction_id", "left")
+    before = F.col("lots_before")
+    return _lots_before(rows, lots).select(
+        *keys, "company_id", "status_id", "parcels",
+        F.coalesce("matched_lots", F.lit("")).alias("matched_lots"), F.coalesce("new_lots", F.lit("")).alias("new_lots"),
+        F.when(F.col("company_id").isNull(), 0).otherwise(before).alias("last_number_before"),
+        F.when(F.col("company_id").isNull(), 0).otherwise(before).alias("lot_count_before"),
     )

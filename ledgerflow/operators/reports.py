@@ -51,23 +51,34 @@ def acquirer_receivables_schedule(detail: DataFrame, statuses: DataFrame) -> Dat
     )
 
 
-def acquirer_payout_calendar(detail: DataFrame, txn_merchant: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Per acquirer and payout date: rows it pays, what it pays, and the merchant lots the rows go to.
+def lot_funding(rows: DataFrame) -> DataFrame:
+    """Per acquirer payout and the merchant lot it funds: their common rows, what is paid for them and what they add to the lot.
 
-    A row priced alike by several acquirers counts for each. Lots are counted after one aggregation
-    per lot, so a merchant with very many rows sends few to the second one.
+    ``rows`` are eligible priced rows with the ``acquirer_id`` whose terms gave them; one priced alike by
+    several acquirers comes once for each.
     """
-    rows = eligible_installments(detail.select(*PRICED_COLUMNS, "acquirer_id").distinct(), txn_merchant, statuses)
-    per_lot = rows.groupBy("acquirer_id", "acquirer_payday", "company_id", "payday").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("amount") - F.col("acquirer_net_amount")).alias("paid"),
-        F.sum("net_amount").alias("net"),
+    return rows.groupBy("acquirer_id", "acquirer_payday", "company_id", F.col("payday").alias("schedule_date")).agg(
+        F.count(F.lit(1)).alias("installments"),
+        F.coalesce(F.sum(F.col("amount") - F.col("acquirer_net_amount")), F.lit(0)).cast(W).alias("payout"),
+        F.coalesce(F.sum("net_amount"), F.lit(0)).cast(W).alias("lot_net"),
     )
-    return per_lot.groupBy("acquirer_id", "acquirer_payday").agg(
-        F.sum("rows").alias("installments"),
-        F.coalesce(F.sum("paid"), F.lit(0)).cast(W).alias("payout"),
+
+
+def payout_lot_funding(funding: DataFrame, lots: DataFrame) -> DataFrame:
+    """``lot_funding`` with the id of each lot and the days from its payment to the acquirer's."""
+    return funding.join(lots.select("company_lote_id", "company_id", "schedule_date"), ["company_id", "schedule_date"]).select(
+        "acquirer_id", "acquirer_payday", "company_lote_id", "company_id", "schedule_date", "installments", "payout", "lot_net",
+        F.datediff("acquirer_payday", "schedule_date").alias("days_ahead"),
+    )
+
+
+def acquirer_payout_calendar(funding: DataFrame) -> DataFrame:
+    """Per acquirer and payout date: rows it pays, what it pays, and the merchant lots the rows go to."""
+    return funding.groupBy("acquirer_id", "acquirer_payday").agg(
+        F.sum("installments").alias("installments"),
+        F.sum("payout").cast(W).alias("payout"),
         F.count(F.lit(1)).alias("lots"),
-        F.coalesce(F.sum("net"), F.lit(0)).cast(W).alias("lots_net"),
+        F.sum("lot_net").cast(W).alias("lots_net"),
     )
 
 

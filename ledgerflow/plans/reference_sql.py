@@ -94,7 +94,7 @@ def _lots_from(rows: str, name: str, offsets: str | None = None) -> str:
          bool_or(tax_type_id = 1) AS mode1, bool_or(tax_type_id = 2) AS mode2
   FROM {rows} GROUP BY company_id, payday),
 {name}_first AS (
-  SELECT k.*, (SELECT min(coalesce(e.parcel_number, 2147483647)) FROM {rows} e
+  SELECT k.*, (SELECT min(coalesce(CAST(e.parcel_number AS BIGINT), -2147483649)) FROM {rows} e
                WHERE e.company_id = k.company_id AND e.payday = k.payday AND e.arrival_seq = k.first_arrival) AS first_parcel
   FROM {name}_keys k),
 {name} AS (
@@ -198,19 +198,29 @@ SELECT acquirer_id, acquirer_payday, count(*) AS installments, CAST(sum(amount)
        CAST(sum(amount) - sum(acquirer_net_amount) AS DECIMAL(38,6)) AS receivable
 FROM rows GROUP BY acquirer_id, acquirer_payday"""
 
-ACQUIRER_PAYOUT_CALENDAR = "WITH " + _SETTLE + """,
+_PAYOUTS = "WITH " + _SETTLE + """,
 terms AS (SELECT DISTINCT """ + PRICED_COLS + """, acquirer_id FROM detail),
 rows AS (SELECT e.*, t.acquirer_id FROM eligible e JOIN terms t ON e.transaction_id = t.transaction_id
          AND row(e.arrival_seq, e.parcel_number, e.amount, e.net_amount, e.acquirer_net_amount, e.tax, e.tax_acquirer,
                  e.payday, e.acquirer_payday, e.tax_type_id, e.changed, e.movement_date)
          IS NOT DISTINCT FROM
              row(t.arrival_seq, t.parcel_number, t.amount, t.net_amount, t.acquirer_net_amount, t.tax, t.tax_acquirer,
-                 t.payday, t.acquirer_payday, t.tax_type_id, t.changed, t.movement_date))
+                 t.payday, t.acquirer_payday, t.tax_type_id, t.changed, t.movement_date))"""
+ACQUIRER_PAYOUT_CALENDAR = _PAYOUTS + """
 SELECT acquirer_id, acquirer_payday, count(*) AS installments,
        CAST(coalesce(sum(amount - acquirer_net_amount), 0) AS DECIMAL(38,6)) AS payout,
        count(DISTINCT (company_id, payday)) AS lots, CAST(coalesce(sum(net_amount), 0) AS DECIMAL(38,6)) AS lots_net
 FROM rows GROUP BY acquirer_id, acquirer_payday"""
 
+PAYOUT_LOT_FUNDING = _PAYOUTS + "," + _lots_from("eligible", "lots") + """
+SELECT r.acquirer_id, r.acquirer_payday, CAST(l.company_id AS VARCHAR) || ':' || CAST(l.number AS VARCHAR) AS company_lote_id,
+       l.company_id, l.schedule_date, count(*) AS installments,
+       CAST(coalesce(sum(r.amount - r.acquirer_net_amount), 0) AS DECIMAL(38,6)) AS payout,
+       CAST(coalesce(sum(r.net_amount), 0) AS DECIMAL(38,6)) AS lot_net,
+       CAST(r.acquirer_payday - l.schedule_date AS INTEGER) AS days_ahead
+FROM rows r JOIN lots l ON l.company_id = r.company_id AND l.schedule_date = r.payday
+GROUP BY r.acquirer_id, r.acquirer_payday, l.company_id, l.number, l.schedule_date"""
+
 SETTLEMENT_BACKLOG_AGE = "WITH " + _SETTLE + """
 SELECT company_id, count(*) AS installments, count(DISTINCT e.transaction_id) AS transactions,
        CAST(coalesce(sum(net_amount), 0) AS DECIMAL(38,6)) AS net_amount, min(c.date) AS oldest_at,
@@ -557,14 +567,14 @@ numbered AS (
   SELECT l.company_id, l.schedule_date, l.number, f.first_arrival
   FROM lots l JOIN lots_first f ON f.company_id = l.company_id AND f.payday = l.schedule_date),
 per_arrival AS (
-  SELECT arrival_seq, min(transaction_id) AS transaction_id, list_sort(list_distinct(list(parcel_number))) AS parcels
-  FROM priced GROUP BY arrival_seq),
+  SELECT arrival_seq, transaction_id, list_sort(list_distinct(list(parcel_number))) AS parcels
+  FROM priced GROUP BY arrival_seq, transaction_id),
 touched AS (
-  SELECT e.arrival_seq,
+  SELECT e.arrival_seq, e.transaction_id,
          list_sort(list_distinct(list(CASE WHEN n.first_arrival < e.arrival_seq THEN n.number END))) AS matched,
          list_sort(list_distinct(list(CASE WHEN n.first_arrival = e.arrival_seq THEN n.number END))) AS created
   FROM eligible e JOIN numbered n ON n.company_id = e.company_id AND n.schedule_date = e.payday
-  GROUP BY e.arrival_seq),
+  GROUP BY e.arrival_seq, e.transaction_id),
 base AS (
   SELECT a.*, CASE WHEN m.merchants = 1 THEN m.only_company END AS company_id, s.status_id
   FROM per_arrival a LEFT JOIN status s ON s.transaction_id = a.transaction_id
@@ -577,7 +587,7 @@ SELECT b.arrival_seq, b.transaction_id, b.company_id, b.status_id,
          AS last_number_before,
        CAST((SELECT count(*) FROM numbered n WHERE n.company_id = b.company_id AND n.first_arrival < b.arrival_seq) AS INTEGER)
          AS lot_count_before
-FROM base b LEFT JOIN touched t ON t.arrival_seq = b.arrival_seq"""
+FROM base b LEFT JOIN touched t ON t.arrival_seq = b.arrival_seq AND t.transaction_id = b.transaction_id"""
 
 LOT_RECONCILIATION = "WITH " + _SETTLE + "," + _lots_from("eligible", "lots") + """,
 backing AS (
@@ -604,19 +614,62 @@ SELECT company_id, tax_id, installments, percentage, change_seq FROM (
 LOT_COUNTERS = "WITH " + _SETTLE + "," + _lots_from("eligible", "lots") + """
 SELECT company_id, max(number) AS last_number, CAST(count(*) AS INTEGER) AS lot_count FROM lots GROUP BY company_id"""
 
-CORRECT_SETTLED_LOTS = "WITH " + _SETTLE + """,
+# Rows that lots pay or should pay, marked as settled (taken up as authorized) and due (authorized now).
+_CORRECTED = _SETTLE + """,
 marked AS (
-  SELECT m.only_company AS company_id, p.payday, coalesce(p.net_amount, 0) AS net,
+  SELECT p.*, m.only_company AS company_id, coalesce(p.net_amount, 0) AS net,
          p.arrival_seq IN (SELECT arrival_seq FROM arrival_log WHERE status_id = 6) AS settled,
          p.transaction_id IN (SELECT transaction_id FROM status WHERE status_id = 6) AS due
   FROM priced p JOIN merchants m ON m.transaction_id = p.transaction_id AND m.merchants = 1
-  WHERE p.payday IS NOT NULL AND p.tax_type_id IN (1, 2))
+  WHERE p.payday IS NOT NULL AND p.tax_type_id IN (1, 2)),
+corrected AS (
 SELECT company_id, payday,
        CAST(sum(CASE WHEN settled THEN net ELSE 0 END) AS DECIMAL(38,6)) AS settled_amount,
        CAST(sum(CASE WHEN due AND NOT settled THEN net ELSE 0 END) AS DECIMAL(38,6)) AS added_amount,
        CAST(sum(CASE WHEN settled AND NOT due THEN net ELSE 0 END) AS DECIMAL(38,6)) AS withdrawn_amount,
        CAST(sum(CASE WHEN due THEN net ELSE 0 END) AS DECIMAL(38,6)) AS corrected_amount
-FROM marked WHERE settled OR due GROUP BY company_id, payday"""
+FROM marked WHERE settled OR due GROUP BY company_id, payday)"""
+CORRECT_SETTLED_LOTS = "WITH " + _CORRECTED + "\nSELECT * FROM corrected"
+
+# Without the stored installment's id.
+CORRECT_LOT_LINKS = "WITH " + _CORRECTED + """,
+settled_rows AS (SELECT * FROM marked WHERE settled),
+late_rows AS (SELECT * FROM marked m WHERE due AND NOT EXISTS (
+  SELECT 1 FROM settled_rows s WHERE s.company_id = m.company_id AND s.payday = m.payday)),""" + _lots_from("settled_rows", "before") + """,
+counters AS (SELECT company_id, max(number) AS last_number FROM before GROUP BY company_id),""" + _lots_from("late_rows", "late", "counters") + """,
+numbers AS (SELECT company_id, schedule_date, number FROM before UNION ALL SELECT company_id, schedule_date, number FROM late)
+SELECT CAST(m.company_id AS VARCHAR) || ':' || CAST(n.number AS VARCHAR) AS company_lote_id,
+       CASE WHEN settled AND due THEN 'kept' WHEN due THEN 'added' ELSE 'withdrawn' END AS change,
+       m.company_id, m.payday, m.arrival_seq, m.transaction_id, m.parcel_number, m.net_amount
+FROM marked m JOIN numbers n ON n.company_id = m.company_id AND n.schedule_date = m.payday WHERE settled OR due"""
+
+CARRY_CORRECTIONS_FORWARD = "WITH RECURSIVE " + _CORRECTED + """,
+days AS (
+  SELECT company_id, payday, sum(due) AS due, row_number() OVER (PARTITION BY company_id ORDER BY payday) AS n FROM (
+    SELECT company_id, payday, corrected_amount AS due FROM corrected WHERE payday >= DATE '2024-07-01'
+    UNION ALL SELECT DISTINCT company_id, DATE '2024-07-01', 0 FROM corrected)
+  GROUP BY company_id, payday),
+old AS (SELECT company_id, sum(CASE WHEN payday < DATE '2024-07-01' THEN corrected_amount - settled_amount ELSE 0 END) AS debt
+        FROM corrected GROUP BY company_id),
+walk AS (
+  SELECT d.company_id, d.payday, d.n, CAST(o.debt AS DECIMAL(38,6)) AS carried_in, CAST(d.due AS DECIMAL(38,6)) AS due
+  FROM days d JOIN old o ON o.company_id = d.company_id WHERE d.n = 1
+  UNION ALL
+  SELECT d.company_id, d.payday, d.n, CAST(least(w.carried_in + w.due, 0) AS DECIMAL(38,6)), CAST(d.due AS DECIMAL(38,6))
+  FROM walk w JOIN days d ON d.company_id = w.company_id AND d.n = w.n + 1)
+SELECT company_id, payday, carried_in, due AS amount_due, CAST(greatest(carried_in + due, 0) AS DECIMAL(38,6)) AS paid,
+       CAST(least(carried_in + due, 0) AS DECIMAL(38,6)) AS carried_out FROM walk"""
+
+# Without the tables' paths.
+PUBLISH_SETTLEMENT = "WITH " + _SETTLE + """,
+parts AS (
+  SELECT 'installments' AS table_name, count(*) AS rows, sum(net_amount) AS total FROM priced
+  UNION ALL SELECT 'lots', count(DISTINCT (company_id, payday)), sum(net_amount) FROM eligible
+  UNION ALL SELECT 'links', count(*), sum(net_amount) FROM eligible
+  UNION ALL SELECT 'rejects', count(*), sum(net_amount) FROM authorized
+            WHERE NOT coalesce(merchants = 1 AND payday IS NOT NULL AND tax_type_id IN (1, 2), false)
+  UNION ALL SELECT 'transactions', count(*), sum(amount) FROM card_txn)
+SELECT table_name, rows, CAST(coalesce(total, 0) AS DECIMAL(38,6)) AS total FROM parts"""
 
 REPEATED_PAYOUTS = "WITH " + _SETTLE + """
 SELECT transaction_id, parcel_number, any_value(company_id) AS company_id, count(*) AS payouts,

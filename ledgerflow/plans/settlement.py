@@ -23,7 +23,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ledgerflow.functions import money
+from ledgerflow.functions.dates import ntz
 from ledgerflow.functions.ordering import with_positions
+from ledgerflow.operators import corrections as C
 from ledgerflow.operators import lots as L
 from ledgerflow.operators import pricing as P
 from ledgerflow.operators import reports as R
@@ -181,9 +184,10 @@ def link_installments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def settlement_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-arrival audit of a one-arrival-at-a-time settlement."""
+    """Audit per arrival and transaction of a one-arrival-at-a-time settlement."""
     t = _tables(spark, tables_dir)
-    return L.settlement_trace(priced(spark, tables_dir), t.txn_merchant, t.txn_status, NOW)
+    rows = storage.write_and_read(priced(spark, tables_dir), f"{run_folder(spark, 'settlement-trace')}/priced")
+    return L.settlement_trace(rows, t.txn_merchant, t.txn_status, NOW)
 
 
 def settle_incoming_installments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,11 +244,24 @@ def acquirer_receivables_schedule(spark: SparkSession, tables_dir: str) -> DataF
     return R.acquirer_receivables_schedule(detail, t.txn_status)
 
 
-def acquirer_payout_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per acquirer and payout date: installments paid, amount and the merchant lots funded."""
+def fund_lots(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Store which acquirer payout funds which merchant lot as ``payout_lots`` in ``folder``."""
     t = _tables(spark, tables_dir)
     detail = P.priced_detail(t.installment_in, t.card_txn, t.txn_merchant, P.Rates.from_tables(t))
-    return R.acquirer_payout_calendar(detail, t.txn_merchant, t.txn_status)
+    rows = L.eligible_installments(detail.select(*P.PRICED_COLUMNS, "acquirer_id").distinct(), t.txn_merchant, t.txn_status)
+    rows = storage.write_and_read(rows, f"{run_folder(spark, 'lot-funding')}/rows")
+    lots = L.settle_installments(rows.drop("acquirer_id").distinct(), None, NOW)
+    return spark.read.parquet(storage.publish(R.payout_lot_funding(R.lot_funding(rows), lots), folder, "payout_lots"))
+
+
+def payout_lot_funding(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Whole job: each acquirer payout with every merchant lot it funds, and how far ahead the merchant is paid."""
+    return fund_lots(spark, tables_dir, folder or run_folder(spark, "payouts"))
+
+
+def acquirer_payout_calendar(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Per acquirer and payout date: installments paid, amount and merchant lots funded, from the stored ``payout_lots``."""
+    return R.acquirer_payout_calendar(fund_lots(spark, tables_dir, folder or run_folder(spark, "payouts")))
 
 
 def settlement_backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,30 +270,90 @@ def settlement_backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.settlement_backlog_age(eligible(spark, tables_dir), t.arrival_log, t.card_txn, NOW)
 
 
-def correct_lots(spark: SparkSession, tables: Tables, folder: str, correction: str) -> DataFrame:
-    """Bring lots in line with the current statuses and store them under ``folder``.
+def correct_lots(spark: SparkSession, tables: Tables, folder: str, correction: str) -> dict[str, DataFrame]:
+    """Bring lots and links in line with the current statuses and store them under ``folder``.
 
-    Writes the corrected lots and the changes to their links: ``added`` for installments authorized
-    late, ``removed`` for those cancelled since. A ``correction`` that committed is not applied again.
+    Returns the stored tables: ``amounts`` per merchant and payday (settled, added, withdrawn, corrected),
+    ``lots`` (new ones for dates that had none), ``changes`` (every installment with its lot: kept, added
+    or withdrawn) and ``links`` as they stand afterwards. A committed ``correction`` is not applied again.
     """
     done = storage.commits(spark, folder).get(correction)
     attempt = done["attempt"] if done else storage.new_attempt()
-    part = f"correction={correction}/attempt={attempt}"
+
+    def at(name: str) -> str:
+        return f"{folder}/{name}/correction={correction}/attempt={attempt}"
+
     if not done:
         rates = P.Rates.from_tables(tables)
         prices = P.price_installments(tables.installment_in, tables.card_txn, tables.txn_merchant, rates)
         found = L.settled_and_due(prices, tables.txn_merchant, tables.txn_status, tables.arrival_log)
-        rows = storage.write_and_read(found.withColumn("transaction_installment_id", P.installment_id()), f"{folder}/rows/{part}")
-        change = F.when(F.col("due"), "added").otherwise("removed").alias("change")
-        storage.write(rows.where("settled <> due").select("company_id", "payday", "transaction_installment_id", change), f"{folder}/link_changes/{part}")
-        storage.write(L.corrected_lots(rows), f"{folder}/lots/{part}")
+        rows = storage.write_and_read(found.withColumn("transaction_installment_id", P.installment_id()), at("rows"))
+        storage.write(L.corrected_lots(rows), at("amounts"))
+        lots = storage.write_and_read(C.numbered_lots(rows, NOW), at("lots"))
+        changes = storage.write_and_read(C.corrected_links(rows, lots), at("changes"))
+        linked = changes.where("change <> 'withdrawn'").select("company_lote_id", "transaction_installment_id", ntz(NOW).alias("created_at"))
+        storage.write(linked, at("links"))
         storage.commit(spark, folder, correction, attempt)
-    return spark.read.parquet(f"{folder}/lots/{part}")
+    return {name: spark.read.parquet(at(name)) for name in ("amounts", "lots", "changes", "links")}
 
 
-def correct_settled_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correct_settled_lots(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Whole job: per merchant and payday, the settled amount, late additions, withdrawals and the corrected amount."""
-    return correct_lots(spark, _tables(spark, tables_dir), run_folder(spark, "lot-corrections"), "first")
+    return correct_lots(spark, _tables(spark, tables_dir), folder or run_folder(spark, "lot-corrections"), "first")["amounts"]
+
+
+def correct_lot_links(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Whole job: every settled or due installment with its lot, and whether the lot keeps, gains or loses it."""
+    return correct_lots(spark, _tables(spark, tables_dir), folder or run_folder(spark, "lot-corrections"), "first")["changes"]
+
+
+def carry_corrections_forward(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Whole job: payouts from the run day on, after corrections of lots that were paid before.
+
+    ``payouts`` and each merchant's open ``debts``, which the next run takes up, are left in ``folder``.
+    """
+    folder = folder or run_folder(spark, "carried-corrections")
+    amounts = correct_lots(spark, _tables(spark, tables_dir), f"{folder}/corrections", "first")["amounts"]
+    payouts = spark.read.parquet(storage.publish(C.carry_forward(amounts, NOW.date()), folder, "payouts"))
+    last = payouts.groupBy("company_id").agg(F.max_by("carried_out", "payday").alias("carried_out"))
+    storage.publish(last.where("carried_out < 0"), folder, "debts")
+    return payouts
+
+
+def publish_settlement(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Whole job: settle everything into ``folder`` and list its tables with their rows and totals.
+
+    The tables are ``installments``, ``lots``, ``links``, ``rejects`` and ``transactions``. A folder
+    takes one settlement: running again completes what is missing and changes nothing that is there.
+    """
+    folder = (folder or run_folder(spark, "published-settlement")).rstrip("/")
+    t = _tables(spark, tables_dir)
+    paths: dict[str, str] = {}
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        paths[name] = storage.publish(rows, folder, name)
+        return spark.read.parquet(paths[name])
+
+    installments = publish("installments", P.store_priced_installments(None, priced(spark, tables_dir)))
+    classified = storage.write_and_read(L.classify(installments, t.txn_merchant, t.txn_status), f"{run_folder(spark, 'published')}/classified")
+    settled = classified.where(F.col("reject_reason").isNull())
+    lots = publish("lots", L.settle_installments(settled, None, NOW))
+    links = publish("links", L.link_installments(settled, lots, NOW))
+    rejects = publish("rejects", L.rejected(classified))
+    write_back = P.rate_write_back(installments, t.card_txn, t.txn_merchant, P.Rates.from_tables(t))
+    transactions = publish("transactions", P.update_transaction_rates(t.card_txn, write_back))
+    linked = links.join(installments.select("transaction_installment_id", "net_amount"), "transaction_installment_id")
+
+    totals = [("installments", installments, "net_amount"), ("lots", lots, "amount"), ("links", linked, "net_amount"),
+              ("rejects", rejects, "net_amount"), ("transactions", transactions, "amount")]
+    listed = None
+    for name, rows, amount in totals:
+        line = rows.agg(
+            F.lit(name).alias("table_name"), F.lit(paths[name]).alias("path"), F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(amount), F.lit(0)).cast(money.WIDE_MONEY).alias("total"),
+        )
+        listed = line if listed is None else listed.unionByName(line)
+    return listed
 
 
 def repeated_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,6 +47,23 @@ def write_and_read(df: DataFrame, path: str, mode: str = "errorifexists") -> Dat
     return df.sparkSession.read.parquet(path)
 
 
+def publish(df: DataFrame, folder: str, name: str) -> str:
+    """Leave ``df`` as table ``name`` in a folder that others read, once, and return its path.
+
+    A finished table is kept as it is. What a failed run left is neither read nor removed: the table
+    then gets a path of its own that starts with its name.
+    """
+    spark = df.sparkSession
+    fs, base = _fs_path(spark, folder)
+    found = sorted(entry.getPath().getName() for entry in fs.listStatus(base)) if fs.exists(base) else []
+    for part in found:
+        if (part == name or part.startswith(f"{name}-")) and has_data(spark, f"{folder}/{part}"):
+            return f"{folder}/{part}"
+    path = f"{folder}/{name}-{new_attempt()}" if name in found else f"{folder}/{name}"
+    write(df, path)
+    return path
+
+
 def commit(spark: SparkSession, folder: str, step: str, attempt: str, **fields) -> None:
     """Record that ``attempt`` finished ``step``: a one-row JSON under commits/step=/attempt=."""
     values = {"recorded": True, **{k: v for k, v in fields.items() if v is not None}}

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import MONEY, RATE
+from ledgerflow.operators import corrections as C
 from ledgerflow.operators import history as H
 from ledgerflow.operators import lots as L
 from ledgerflow.operators import reports as R
-from ledgerflow.plans import settlement, statements
+from ledgerflow.plans import settlement, statements, storage
 from ledgerflow.sources.tables import SCHEMAS, Tables
 from tests.comparing import spark_rows
 
@@ -38,13 +39,54 @@ def test_correction_applies_once(spark, data_root):
     folder = tempfile.mkdtemp(prefix="corrections-")
     first = settlement.correct_lots(spark, tables, folder, "may")
     again = settlement.correct_lots(spark, tables, folder, "may")
-    assert again.inputFiles() == first.inputFiles()
-    changes = spark.read.parquet(f"{folder}/link_changes")
-    assert {row.change for row in changes.select("change").distinct().collect()} == {"added", "removed"}
+    assert all(again[name].inputFiles() == first[name].inputFiles() for name in first)
     lots = settlement.settle_installments(spark, f"{data_root}/sf0.001").where("amount <> 0")
-    assert spark_rows(lots.select("company_id", "schedule_date", "amount")) == spark_rows(
-        first.where("corrected_amount <> 0").select("company_id", "payday", "corrected_amount")
+    corrected = first["amounts"].where("corrected_amount <> 0")
+    assert spark_rows(lots.select("company_id", "schedule_date", "amount")) == spark_rows(corrected.select("company_id", "payday", "corrected_amount"))
+    # The links afterwards carry exactly what the corrected lots pay.
+    linked = first["links"].join(first["changes"], ["company_lote_id", "transaction_installment_id"]).groupBy("company_lote_id").agg(F.sum("net_amount").cast(MONEY).alias("amount"))
+    assert spark_rows(linked.where("amount <> 0")) == spark_rows(first["lots"].where("amount <> 0").select("company_lote_id", "amount"))
+
+
+def test_corrections_keep_numbers_and_add_lots_after_them(spark):
+    """Merchant 7 was paid on May 1 and 3; May 2 is due late, and what May 3 paid was cancelled."""
+    rows = [("a", 1, 1, True, True, 10), ("b", 2, 2, False, True, 20), ("c", 3, 3, True, False, 30), ("d", 4, 1, False, True, 40)]
+    marked = spark.createDataFrame(
+        [(i, a, a, None, 7, MAY.replace(day=day), s, d, Decimal(n), 1) for i, a, day, s, d, n in rows],
+        f"transaction_installment_id string, arrival_seq long, transaction_id long, parcel_number int, company_id long, payday date, settled boolean, due boolean, net_amount {MONEY}, tax_type_id int",
     )
+    lots = C.numbered_lots(marked, datetime(2024, 7, 1))
+    assert {(r.number, r.schedule_date.day, int(r.amount)) for r in lots.collect()} == {(1, 1, 50), (2, 3, 0), (3, 2, 20)}
+    changes = {(r.transaction_installment_id, r.company_lote_id, r.change) for r in C.corrected_links(marked, lots).collect()}
+    assert changes == {("a", "7:1", "kept"), ("b", "7:3", "added"), ("c", "7:2", "withdrawn"), ("d", "7:1", "added")}
+
+
+def test_debts_are_carried_into_later_payouts(spark):
+    """Merchant 7 owes 100 and gets 30, 50 and 60; merchant 8 is owed 5 and gets it at once; merchant 9 owes from an earlier run."""
+    june, july = date(2024, 6, 1), date(2024, 7, 1)
+    rows = [(7, june, 100, 0), (7, july, 0, 30), (7, date(2024, 7, 2), 0, 50), (7, date(2024, 7, 9), 0, 60), (8, june, 10, 15), (9, july, 0, 4)]
+    wide = "decimal(38,6)"
+    amounts = spark.createDataFrame([(c, d, Decimal(s), Decimal(n)) for c, d, s, n in rows], f"company_id long, payday date, settled_amount {wide}, corrected_amount {wide}")
+    debts = spark.createDataFrame([(9, Decimal(-3))], f"company_id long, carried_out {wide}")
+    got = C.carry_forward(amounts, july, debts).orderBy("company_id", "payday").collect()
+    assert [(r.company_id, *map(int, r[2:])) for r in got] == [
+        (7, -100, 30, 0, -70), (7, -70, 50, 0, -20), (7, -20, 60, 40, 0), (8, 5, 0, 5, 0), (9, -3, 4, 1, 0)
+    ]
+
+
+def test_a_published_settlement_is_found_by_name_and_not_doubled(spark, data_root, tmp_path):
+    folder = f"{tmp_path}/published"
+    first = spark_rows(settlement.publish_settlement(spark, f"{data_root}/sf0.001", folder))
+    assert spark_rows(settlement.publish_settlement(spark, f"{data_root}/sf0.001", folder)) == first
+    totals = {row[0]: row for row in first}
+    assert set(totals) == {"installments", "lots", "links", "rejects", "transactions"} and totals["lots"][3] == totals["links"][3]
+    assert all(spark.read.parquet(f"{folder}/{name}").count() == row[2] for name, row in totals.items())
+
+
+def test_a_table_that_a_failed_run_left_is_published_beside_it(spark, tmp_path):
+    (tmp_path / "lots").mkdir()
+    path = storage.publish(spark.range(3), str(tmp_path), "lots")
+    assert path.startswith(f"{tmp_path}/lots-") and storage.publish(spark.range(5), str(tmp_path), "lots") == path
 
 
 def test_repeated_payouts_count_deliveries_and_ignore_null_amounts(spark):

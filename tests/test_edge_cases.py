@@ -73,11 +73,11 @@ def test_rows_a_microsecond_apart_get_two_ids(spark):
     assert P.store_priced_installments(None, rows).select("transaction_installment_id").distinct().count() == 2
 
 
-def test_new_lots_follow_parcel_order_with_null_last(spark):
+def test_new_lots_follow_parcel_order_with_null_first(spark):
     days = {-1: 4, 0: 3, 1: 2, None: 1}
     rows = _priced(spark, [(1, parcel, date(2024, 5, day), NOW) for parcel, day in days.items()])
     lots = L.settle_installments(rows.withColumn("company_id", F.lit(9).cast("long")), None, NOW)
-    assert [r.schedule_date.day for r in lots.orderBy("number").collect()] == [4, 3, 2, 1]
+    assert [r.schedule_date.day for r in lots.orderBy("number").collect()] == [1, 4, 3, 2]
 
 
 def test_import_with_very_large_sequence_numbers(spark):

@@ -80,14 +80,10 @@ def test_wire_format_round_trip(spark, tables_dir):
 
 def test_trace_counters_follow_lot_numbers(spark, tables_dir):
     trace = settlement.settlement_trace(spark, tables_dir)
-    assert trace.count() == settlement.priced(spark, tables_dir).select("arrival_seq").distinct().count()
+    keys = ["arrival_seq", "transaction_id"]
+    assert spark_rows(trace.select(keys)) == spark_rows(settlement.priced(spark, tables_dir).select(keys).distinct())
     # The law holds for an arrival that delivers one transaction; odd inputs may reuse an arrival id.
-    single = (
-        settlement.priced(spark, tables_dir)
-        .groupBy("arrival_seq")
-        .agg(F.countDistinct("transaction_id").alias("n"))
-        .where("n = 1")
-    )
+    single = trace.groupBy("arrival_seq").agg(F.count("transaction_id").alias("n")).where("n = 1")
     created = trace.join(single, "arrival_seq", "left_semi").where(F.col("new_lots") != "").select(
         "last_number_before", F.split("new_lots", " ").getItem(0).cast("int").alias("first_new")
     )
