@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerflow.operators import history as H
 from ledgerflow.plans import storage
+from ledgerflow.plans.buckets import BucketedTable
 from ledgerflow.session import run_folder
 from ledgerflow.sources.tables import Tables
 
@@ -110,43 +112,46 @@ def password_change_activity(spark, tables_dir):
     return H.password_change_activity(_feed(spark, tables_dir))
 
 
+PASSWORDS = "password_history_id bigint, group_permissions_users_id bigint, password string"
+
+
+def _password_table(spark: SparkSession, folder: str, state: dict | None) -> BucketedTable:
+    """Passwords by user; the first version decides the number of buckets."""
+    count = state["buckets"] if state else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return BucketedTable(spark, f"{folder}/history", "group_permissions_users_id", PASSWORDS, count)
+
+
 def update_password_history(spark: SparkSession, changes: DataFrame, folder: str, version: int, keep: int = 4) -> DataFrame:
-    """Apply logged password changes to the newest stored history and store the next version.
+    """Apply logged password changes to the newest stored history, store the next version and return it.
 
-    Changes whose id is already in the history are dropped first; a redelivered change that was
-    trimmed earlier is trimmed again, so applying a change twice never alters the history.
+    Only the buckets of users with a change are read and written. Changes whose id is already in the
+    history are dropped first; a redelivered change that was trimmed earlier is trimmed again, so
+    applying a change twice never alters the history.
     """
-    versions = _versions(spark, folder, "history")
-    if version in versions:
-        return spark.read.parquet(f"{folder}/history/version={version}/attempt={versions[version]}")
-    if versions and version < max(versions):
-        raise ValueError(f"version {version} was never applied, but version {max(versions)} was; apply batches in order")
+    if storage.committed_attempt(spark, folder, f"history-{version}"):
+        return latest_password_history(spark, folder)
+    last, state = storage.newest(spark, folder, "history") or (0, None)
+    if version < last:
+        raise ValueError(f"version {version} was never applied, but version {last} was; apply batches in order")
+    attempt = storage.new_attempt()
+    part = f"version={version}/attempt={attempt}"
+    new = storage.write_and_read(H.credential_changes(changes), f"{folder}/changes/{part}")
+    table, places = _password_table(spark, folder, state), json.loads(state["places"]) if state else {}
+    touched = table.buckets_of(new)
     current = None
-    if versions:
-        last = max(versions)
-        current = spark.read.parquet(f"{folder}/history/version={last}/attempt={versions[last]}")
-    new = H.credential_changes(changes)
-    if current is not None:
+    if places:
+        current = table.read(places, touched)
         new = new.join(current.select("password_history_id"), "password_history_id", "left_anti")
-    attempt = storage.new_attempt()
-    result = storage.write_and_read(
-        H.retain_recent_credentials(current, new, keep), f"{folder}/history/version={version}/attempt={attempt}"
-    )
-    storage.commit(spark, folder, f"history-{version}", attempt, version=version)
-    return result
-
-
-def _versions(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
-    return storage.numbered(storage.commits(spark, folder), prefix)
+    places = table.write(H.retain_recent_credentials(current, new, keep), part, places, touched)
+    storage.commit(spark, folder, f"history-{version}", attempt, version=version, buckets=table.count, places=json.dumps(places))
+    return table.read(places)
 
 
 def latest_password_history(spark: SparkSession, folder: str) -> DataFrame:
     """The newest committed password history in ``folder``."""
-    versions = _versions(spark, folder, "history")
-    if not versions:
-        return spark.createDataFrame([], "password_history_id bigint, group_permissions_users_id bigint, password string")
-    last = max(versions)
-    return spark.read.parquet(f"{folder}/history/version={last}/attempt={versions[last]}")
+    found = storage.newest(spark, folder, "history")
+    state = found[1] if found else None
+    return _password_table(spark, folder, state).read(json.loads(state["places"]) if state else {})
 
 
 def credential_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,16 +165,15 @@ def apply_rate_changes_job(spark: SparkSession, merchant_fee: DataFrame, changes
 
     A restart reads the newest stored snapshot and applies only changes after its change_seq.
     """
-    marks = storage.numbered(storage.commits(spark, folder), "rates")
+    version, mark = storage.newest(spark, folder, "rates") or (0, None)
     rate_changes = changes.where(F.col("source_table") == "company_tax")
-    if marks:
-        version = max(marks)
-        current = spark.read.parquet(f"{folder}/merchant_rates/version={version}/attempt={marks[version]}")
-        last_seq = storage.marker(spark, folder, f"rates-{version}", marks[version]).get("last_change_seq")
+    if mark:
+        current = spark.read.parquet(f"{folder}/merchant_rates/version={version}/attempt={mark['attempt']}")
+        last_seq = mark.get("last_change_seq")
         pending = rate_changes.where(F.col("change_seq") > F.lit(last_seq)) if last_seq is not None else rate_changes
         snapshot = H.replay(pending, "company_tax", H.merchant_rate_snapshot(current))
     else:
-        version, last_seq, pending = 0, None, rate_changes
+        last_seq, pending = None, rate_changes
         snapshot = H.replay(pending, "company_tax", H.merchant_rate_snapshot(merchant_fee))
     top = pending.agg(F.max("change_seq")).first()[0]
     rows = snapshot.select(

@@ -6,8 +6,8 @@ writes new folders under ``<part>/batch=N/attempt=<id>`` and commits last:
 * ``installments`` priced installments stored by the batch (ids are replay-stable);
 * ``transactions`` ids of the batch's transactions;
 * ``classified`` the stored rows with merchant and reject reason;
-* ``lots`` the whole lot table after the batch (one row per merchant and date, far smaller than
-  the installments it aggregates);
+* ``lots`` the lots of the merchants' buckets that the batch touched; the commit marker says where
+  every bucket lies now (see ``buckets``);
 * ``links``, ``rejects`` and ``rates`` the batch's links, quarantined rows and transaction rate
   write-backs (rates are applied on read, newest batch first);
 * ``commits/step=batch-N/attempt=<id>`` the commit marker.
@@ -19,6 +19,7 @@ earlier batch is not settled twice.
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -32,6 +33,7 @@ from ledgerflow.operators import pricing as P
 from ledgerflow.operators import reports as R
 from ledgerflow.operators.history import rate_periods
 from ledgerflow.plans import storage
+from ledgerflow.plans.buckets import BucketedTable
 from ledgerflow.session import run_folder
 from ledgerflow.sources.tables import Tables
 
@@ -51,15 +53,17 @@ class SettlementStore:
         return storage.numbered(storage.commits(self.spark, self.folder), "batch")
 
     def last_batch(self) -> int | None:
-        done = self._batches()
-        return max(done) if done else None
+        found = storage.newest(self.spark, self.folder, "batch")
+        return found[0] if found else None
+
+    def _lot_table(self, state: dict | None) -> BucketedTable:
+        """Lots by merchant; the first batch decides the number of buckets."""
+        count = state["buckets"] if state else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return BucketedTable(self.spark, f"{self.folder}/lots", "company_id", L.LOT_SCHEMA, count)
 
     def lots(self) -> DataFrame | None:
-        done = self._batches()
-        if not done:
-            return None
-        last = max(done)
-        return self.spark.read.parquet(f"{self.folder}/lots/batch={last}/attempt={done[last]}")
+        found = storage.newest(self.spark, self.folder, "batch")
+        return self._lot_table(found[1]).read(json.loads(found[1]["lots"])) if found else None
 
     def _read_parts(self, name: str) -> DataFrame | None:
         """Rows of committed batches only; files of failed attempts are never read."""
@@ -86,20 +90,21 @@ class SettlementStore:
 
     def settle_batch(self, batch: int, arrivals: DataFrame) -> None:
         """Price, store, settle and write back one batch of whole arrivals, exactly once."""
-        done = self._batches()
-        if batch in done:
+        if storage.committed_attempt(self.spark, self.folder, f"batch-{batch}"):
             return
-        if done and batch < max(done):
-            raise ValueError(f"batch {batch} was never settled, but batch {max(done)} was; settle batches in order")
+        last, state = storage.newest(self.spark, self.folder, "batch") or (0, None)
+        if batch < last:
+            raise ValueError(f"batch {batch} was never settled, but batch {last} was; settle batches in order")
         attempt = storage.new_attempt()
 
         def at(name: str) -> str:
             return f"{self.folder}/{name}/batch={batch}/attempt={attempt}"
 
         t = self.tables
-        stored_before = self.installments()
-        if stored_before is not None:
-            arrivals = _not_yet_stored(arrivals, stored_before)
+        lowest, highest = arrivals.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
+        seen = state.get("last_arrival") if state else None
+        if None not in (seen, lowest) and lowest <= seen:
+            arrivals = _not_yet_stored(arrivals, self.installments(), lowest, highest)
         # The large tables are cut to the batch's transactions first, so that what is grouped and moved follows the batch.
         ids = storage.write_and_read(arrivals.select("transaction_id").distinct(), at("transactions"))
         txns, links, statuses = (
@@ -110,7 +115,11 @@ class SettlementStore:
         # Stored once: lots, links and rejects all read the classified rows.
         classified = storage.write_and_read(L.classify(stored, links, statuses), at("classified"))
         eligible = classified.where(F.col("reject_reason").isNull())
-        lots_after = storage.write_and_read(L.settle_installments(eligible, self.lots(), self.now), at("lots"))
+        table, version = self._lot_table(state), json.loads(state["lots"]) if state else {}
+        touched = table.buckets_of(eligible)
+        settled = L.settle_installments(eligible, table.read(version, touched), self.now)
+        version = table.write(settled, f"batch={batch}/attempt={attempt}", version, touched)
+        lots_after = table.read(version, touched)
         storage.write(L.link_installments(eligible, lots_after, self.now), at("links"))
         storage.write(
             classified.where(F.col("reject_reason").isNotNull()).select(
@@ -120,19 +129,19 @@ class SettlementStore:
             at("rejects"),
         )
         storage.write(P.rate_write_back(stored, txns, links, self.rates), at("rates"))
-        storage.commit(self.spark, self.folder, f"batch-{batch}", attempt, batch=batch)
+        seen = max((n for n in (seen, highest) if n is not None), default=None)
+        storage.commit(
+            self.spark, self.folder, f"batch-{batch}", attempt, batch=batch, buckets=table.count, lots=json.dumps(version), last_arrival=seen
+        )
 
 
-def _not_yet_stored(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+def _not_yet_stored(arrivals: DataFrame, stored: DataFrame, lowest: int, highest: int) -> DataFrame:
     """Arrival rows without an equal stored row; the rest of an arrival split over batches stays.
 
-    Arrivals are stored roughly in id order, so the range filter lets the Parquet reader skip
-    nearly every row group of older batches instead of joining against all stored arrivals.
+    Needed only for arrivals that are no later than those before. Arrivals are stored roughly in id
+    order, so the range filter lets the Parquet reader skip nearly every row group of older batches.
     """
-    lo, hi = arrivals.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
-    if lo is None:
-        return arrivals
-    old = stored.where(F.col("arrival_seq").between(lo, hi)).select(F.struct(*P.ARRIVAL_COLUMNS).alias("_arrival")).distinct()
+    old = stored.where(F.col("arrival_seq").between(lowest, highest)).select(F.struct(*P.ARRIVAL_COLUMNS).alias("_arrival")).distinct()
     # Equal structs may hold NULLs.
     new = arrivals.withColumn("_arrival", F.struct(*P.ARRIVAL_COLUMNS))
     return new.join(old, "_arrival", "left_anti").drop("_arrival")

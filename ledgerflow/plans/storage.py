@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, sorted; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (its _SUCCESS marker)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -54,8 +60,7 @@ def publish(df: DataFrame, folder: str, name: str) -> str:
     then gets a path of its own that starts with its name.
     """
     spark = df.sparkSession
-    fs, base = _fs_path(spark, folder)
-    found = sorted(entry.getPath().getName() for entry in fs.listStatus(base)) if fs.exists(base) else []
+    found = names(spark, folder)
     for part in found:
         if (part == name or part.startswith(f"{name}-")) and has_data(spark, f"{folder}/{part}"):
             return f"{folder}/{part}"
@@ -73,10 +78,8 @@ def commit(spark: SparkSession, folder: str, step: str, attempt: str, **fields)
 
 def committed_attempt(spark: SparkSession, folder: str, step: str) -> str | None:
     """The attempt that committed ``step`` (the first by name if several did), or None."""
-    fs, base = _fs_path(spark, f"{folder}/commits/step={step}")
-    if not fs.exists(base):
-        return None
-    for attempt in sorted(found.getPath().getName() for found in fs.listStatus(base)):
+    base = f"{folder}/commits/step={step}"
+    for attempt in names(spark, base):
         if attempt.startswith("attempt=") and has_data(spark, f"{base}/{attempt}"):
             return attempt[len("attempt="):]
     return None
@@ -88,18 +91,22 @@ def commits(spark: SparkSession, folder: str) -> dict[str, dict]:
     Markers are found by listing the commits folder, so checking progress starts no Spark job;
     a marker whose write did not finish has no _SUCCESS file and does not count.
     """
-    fs, base = _fs_path(spark, f"{folder}/commits")
-    if not fs.exists(base):
-        return {}
-    found: dict[str, dict] = {}
-    for step_dir in sorted(fs.listStatus(base), key=lambda st: st.getPath().getName()):
-        name = step_dir.getPath().getName()
-        if not name.startswith("step="):
-            continue
-        step = name[len("step="):]
-        if attempt := committed_attempt(spark, folder, step):
-            found[step] = {"attempt": attempt}
-    return found
+    steps = [name[len("step="):] for name in names(spark, f"{folder}/commits") if name.startswith("step=")]
+    found = {step: committed_attempt(spark, folder, step) for step in steps}
+    return {step: {"attempt": attempt} for step, attempt in found.items() if attempt}
+
+
+def newest(spark: SparkSession, folder: str, prefix: str) -> tuple[int, dict] | None:
+    """The committed step ``prefix-N`` with the greatest N and the fields of its marker, or None.
+
+    Older markers are not opened, however many there are.
+    """
+    start = f"step={prefix}-"
+    numbers = [int(name[len(start):]) for name in names(spark, f"{folder}/commits") if name.startswith(start)]
+    for number in sorted(numbers, reverse=True):
+        if attempt := committed_attempt(spark, folder, f"{prefix}-{number}"):
+            return number, {**marker(spark, folder, f"{prefix}-{number}", attempt), "attempt": attempt}
+    return None
 
 
 def marker(spark: SparkSession, folder: str, step: str, attempt: str) -> dict:

@@ -99,13 +99,13 @@ def append_to_ledger(spark: SparkSession, folder: str, new: DataFrame) -> DataFr
 
     Each commit records the next free trade_seq, so appending does not read the trades already there.
     """
-    done = storage.numbered(storage.commits(spark, folder), "append")
-    last = max(done, default=0)
-    base = storage.marker(spark, folder, f"append-{last}", done[last])["next_seq"] if done else 0
+    last, mark = storage.newest(spark, folder, "append") or (0, {"next_seq": 0})
+    base = mark["next_seq"]
     attempt = storage.new_attempt()
     rows = storage.write_and_read(TR.shifted(new, base), f"{folder}/trades/append={last + 1}/attempt={attempt}")
     storage.commit(spark, folder, f"append-{last + 1}", attempt, next_seq=max(base, TR.next_seq(rows)))
-    return storage.committed_parts(spark, f"{folder}/trades", [*done.values(), attempt]).select(*TR.TRADE_COLUMNS)
+    done = storage.numbered(storage.commits(spark, folder), "append")
+    return storage.committed_parts(spark, f"{folder}/trades", list(done.values())).select(*TR.TRADE_COLUMNS)
 
 
 def append_trades(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

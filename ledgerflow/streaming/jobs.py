@@ -8,9 +8,12 @@ keep a job running.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.functions.ordering import joined_runs, unbroken_runs
 from ledgerflow.operators import export as X
 from ledgerflow.operators import history as H
 from ledgerflow.operators import trades as TR
@@ -64,11 +67,10 @@ def total_volume_stream(source: DataFrame, folder: str, available_now: bool = Tr
 
 def latest_total(spark: SparkSession, folder: str) -> DataFrame:
     """The running total recorded by the newest committed batch; zero before any."""
-    marks = storage.numbered(storage.commits(spark, folder), "total")
-    if not marks:
+    found = storage.newest(spark, folder, "total")
+    if not found:
         return TR.total_volume(spark.createDataFrame([], "trade_seq long, quantity long, price decimal(15,2)"))
-    last = max(marks)
-    return spark.read.parquet(f"{folder}/total/batch={last}/attempt={marks[last]}")
+    return spark.read.parquet(f"{folder}/total/batch={found[0]}/attempt={found[1]['attempt']}")
 
 
 def settlement_stream(source: DataFrame, tables: Tables, folder: str, available_now: bool = True) -> StreamingQuery:
@@ -85,32 +87,36 @@ def settlement_stream(source: DataFrame, tables: Tables, folder: str, available_
 def rate_history_stream(source: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
     """Append rate history rows from the live feed; redelivered events are logged once.
 
-    An event counts however late it comes: copies are found among the logged rows in the batch's
-    range of change_seq, so no event is dropped and no state grows. Each batch writes its rows per history table under its own attempt
-    folder and commits last, so a replayed batch is skipped or rewritten, never doubled.
+    An event counts however late it comes. Every commit records which change_seq values were seen, as
+    runs without a gap, so copies are found without reading the log; the feed numbers its events
+    without gaps, and a run is open only where one is still to come. Each batch writes its rows per
+    history table under its own attempt folder and commits last, so a replayed batch is skipped or
+    rewritten, never doubled.
     """
-    logged = source.where(F.col("source_table").isin(*H.HISTORY_TABLES) & F.col("op").isin(*H.LOGGED_IMAGE))
     spark = source.sparkSession
     require_own_checkpoint(spark, folder, folder)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if storage.committed_attempt(spark, folder, f"batch-{batch_id}"):
             return
+        found = storage.newest(spark, folder, "batch")
+        seen = json.loads(found[1]["seen"]) if found else []
         attempt = storage.new_attempt()
-        unique = batch.dropDuplicates(["change_seq"]).persist()
-        batch = unique
-        known = logged_rate_history(spark, folder)
-        first, last = batch.agg(F.min("change_seq"), F.max("change_seq")).first()
-        if known is not None and first is not None:
-            batch = batch.join(known.where(F.col("change_seq").between(first, last)), "change_seq", "left_anti")
+        events = batch.dropDuplicates(["change_seq"]).persist()
+        runs = unbroken_runs(events, "change_seq")
+        if runs:
+            for first, last in seen:
+                if first <= runs[-1][1] and last >= runs[0][0]:
+                    events = events.where(~F.col("change_seq").between(first, last))
+        logged = events.where(F.col("source_table").isin(*H.HISTORY_TABLES) & F.col("op").isin(*H.LOGGED_IMAGE))
         for table in H.HISTORY_TABLES:
-            rows = H.history_rows(batch, table, "insert").unionByName(H.history_rows(batch, table, "update"))
+            rows = H.history_rows(logged, table, "insert").unionByName(H.history_rows(logged, table, "update"))
             storage.write(rows, f"{folder}/{table}_history/batch={batch_id}/attempt={attempt}")
-        storage.write(H.rate_history_log(batch), f"{folder}/log/batch={batch_id}/attempt={attempt}")
-        unique.unpersist()
-        storage.commit(spark, folder, f"batch-{batch_id}", attempt, batch=batch_id)
+        storage.write(H.rate_history_log(logged), f"{folder}/log/batch={batch_id}/attempt={attempt}")
+        events.unpersist()
+        storage.commit(spark, folder, f"batch-{batch_id}", attempt, batch=batch_id, seen=json.dumps(joined_runs([*seen, *runs])))
 
-    return run(logged.writeStream.foreachBatch(append), f"{folder}/checkpoint", available_now)
+    return run(source.writeStream.foreachBatch(append), f"{folder}/checkpoint", available_now)
 
 
 def logged_rate_history(spark: SparkSession, folder: str) -> DataFrame | None:
