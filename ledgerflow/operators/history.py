@@ -75,10 +75,21 @@ def history_rows(changes: DataFrame, source_table: str, op: str) -> DataFrame:
     return unique_events(events).select("change_seq", *[F.col(f"{image}.{c}").alias(c) for c in cols])
 
 
+def logged_events(changes: DataFrame) -> DataFrame:
+    """Unique events that add a row to a history table."""
+    return unique_events(changes.where(F.col("source_table").isin(*HISTORY_TABLES) & F.col("op").isin(*LOGGED_IMAGE)))
+
+
+def logged_images(events: DataFrame, source_table: str) -> DataFrame:
+    """All history rows of ``source_table`` for unique ``events``: new images of inserts, old ones of updates."""
+    image = F.when(F.col("op") == "insert", F.col("after")).otherwise(F.col("before"))
+    rows = events.where(F.col("source_table") == source_table).select("change_seq", image.alias("image"))
+    return rows.select("change_seq", *[F.col(f"image.{c}").alias(c) for c in HISTORY_TABLES[source_table]])
+
+
 def rate_history_log(changes: DataFrame) -> DataFrame:
     """One row per logged change of the five rate tables: history table, change_seq, op."""
-    events = changes.where(F.col("source_table").isin(*HISTORY_TABLES) & F.col("op").isin(*LOGGED_IMAGE))
-    return unique_events(events).select(
+    return logged_events(changes).select(
         F.concat(F.col("source_table"), F.lit("_history")).alias("history_table"),
         "change_seq",
         F.col("op").alias("source_op"),
@@ -287,18 +298,48 @@ def rate_periods(changes: DataFrame) -> DataFrame:
     return periods.where("decides.step = 1").select(*keys, "since", "until", F.col("decides.percentage").alias("logged_rate"))
 
 
+def merchant_rate_periods(changes: DataFrame) -> DataFrame:
+    """Every merchant plan and tier rate that the feed sets, with the time it applied (``valid_to`` exclusive).
+
+    A rate ends when a later event names its key, at the earliest time of such events; rates that
+    were over before they began are left out. ``installments`` is NULL for plan rates.
+    """
+    events = unique_events(changes.where(F.col("source_table").isin("company_tax", "company_tax_installment")))
+    tiered = F.col("source_table") == "company_tax_installment"
+
+    def named(image: str, ops: list[str], sets: bool) -> Column:
+        installments = F.when(tiered, F.col(f"{image}.installments"))
+        known = F.col("op").isin(*ops) & F.col(f"{image}.company_id").isNotNull() & F.col(f"{image}.tax_id").isNotNull() & (~tiered | installments.isNotNull())
+        return F.struct(
+            known.alias("known"), F.lit(sets).alias("sets"), F.col(f"{image}.company_id").alias("company_id"), F.col(f"{image}.tax_id").alias("tax_id"),
+            installments.alias("installments"), F.col(f"{image}.percentage").alias("percentage"),
+        )
+
+    both = F.array(named("before", ["update", "delete"], False), named("after", ["insert", "update"], True))
+    images = events.select("source_table", "change_seq", "changed_at", F.inline(both)).where("known")
+    later = Window.partitionBy("source_table", "company_id", "tax_id", "installments").orderBy(F.desc("change_seq"))
+    ends = F.min("changed_at").over(later.rangeBetween(Window.unboundedPreceding, -1))
+    periods = images.withColumn("valid_to", ends).where("sets AND (valid_to IS NULL OR valid_to > changed_at)")
+    return periods.select("change_seq", "company_id", "tax_id", "installments", "percentage", F.col("changed_at").alias("valid_from"), "valid_to")
+
+
 def replay_rate_tables(changes: DataFrame, merchant_fee: DataFrame, fee_plan: DataFrame) -> DataFrame:
     """All five rate tables and the user table at the end of the feed, as one long table.
 
     Columns: table, key (JSON of the key columns), image (the row), change_seq of the event that
-    set the row (NULL for rows unchanged since the starting snapshot).
+    set the row (NULL for rows unchanged since the starting snapshot). Snapshot rows and the effects of
+    events are taken together by table and key, and the last one decides; the feed is read once.
     """
-    snaps = rate_snapshots(merchant_fee, fee_plan)
-    parts = []
-    for table in TABLE_KEYS:
-        rows = replay(changes, table, snaps.get(table))
-        parts.append(rows.select(F.lit(table).alias("table"), F.to_json("key").alias("key"), "image", "change_seq"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    events = unique_events(changes.where(F.col("source_table").isin(*TABLE_KEYS)))
+
+    def effect(image: str, step: int) -> Column:
+        keys = F.coalesce(*[F.when(F.col("source_table") == table, F.to_json(_key_struct(image, keys))) for table, keys in TABLE_KEYS.items()])
+        return F.struct(keys.alias("key"), F.lit(step).alias("step"), F.col(image).alias("image"))
+
+    effects = F.filter(F.array(effect("before", 0), effect("after", 1)), lambda e: e["image"].isNotNull())
+    rows = events.select(F.col("source_table").alias("table"), "change_seq", F.inline(effects))
+    for table, snapshot in rate_snapshots(merchant_fee, fee_plan).items():
+        start = [F.lit(table).alias("table"), F.lit(None).cast("bigint").alias("change_seq"), F.to_json("key").alias("key"), F.lit(1).alias("step")]
+        rows = rows.unionByName(snapshot.select(*start, "image"))
+    last = rows.groupBy("table", "key").agg(F.max_by(F.struct("step", "image", "change_seq"), F.struct("change_seq", "step")).alias("last"))
+    return last.where("last.step = 1").select("table", "key", "last.image", "last.change_seq")

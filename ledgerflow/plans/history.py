@@ -70,11 +70,10 @@ def mirror_plan_updates(spark, tables_dir):
     return H.history_rows(_feed(spark, tables_dir), "company_mirror_plan", "update")
 
 
-def append_rate_history(spark: SparkSession, changes: DataFrame, folder: str) -> None:
-    """Append every logged image to its table's history, skipping change_seqs already there."""
+def append_rate_history(spark: SparkSession, events: DataFrame, folder: str) -> None:
+    """Append the images of unique logged ``events`` to their tables' histories, skipping change_seqs already there."""
     for table in H.HISTORY_TABLES:
-        rows = H.history_rows(changes, table, "insert").unionByName(H.history_rows(changes, table, "update"))
-        path = f"{folder}/{table}_history"
+        rows, path = H.logged_images(events, table), f"{folder}/{table}_history"
         if storage.has_data(spark, path):
             rows = rows.join(spark.read.parquet(path).select("change_seq"), "change_seq", "left_anti")
         storage.write(rows, path, mode="append")
@@ -93,13 +92,21 @@ def written_rate_history(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def rate_history_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole job: append the feed's images to the five history tables."""
-    changes = _feed(spark, tables_dir)
-    folder = run_folder(spark, "rate-history")
-    append_rate_history(spark, changes, folder)
+def rate_history_log(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Whole job: append the feed's images to the five history tables in ``folder``.
+
+    The feed is read and freed of copies once; the histories are cut from what was stored.
+    """
+    folder = folder or run_folder(spark, "rate-history")
+    events = storage.write_and_read(H.logged_events(_feed(spark, tables_dir)), f"{run_folder(spark, 'logged-events')}/events")
+    append_rate_history(spark, events, folder)
     written = written_rate_history(spark, folder)
-    return H.rate_history_log(changes).join(written, ["history_table", "change_seq"], "left_semi")
+    return H.rate_history_log(events).join(written, ["history_table", "change_seq"], "left_semi")
+
+
+def merchant_rate_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: from when to when each merchant plan and tier rate applied."""
+    return H.merchant_rate_periods(_feed(spark, tables_dir))
 
 
 def credential_changes(spark, tables_dir):

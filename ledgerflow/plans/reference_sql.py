@@ -711,3 +711,74 @@ decided AS (
 SELECT transaction_id, company_id, tax_id, tax AS charged_rate, logged AS logged_rate,
        CAST(round(amount * (tax - logged) * 0.01, 6) AS DECIMAL(38,6)) AS fee_difference
 FROM decided WHERE sets AND tax IS DISTINCT FROM logged"""
+
+CHECK_INSTALLMENT_DELIVERIES = """WITH rows AS (SELECT DISTINCT * FROM installment_in),
+counted AS (
+  SELECT r.arrival_seq, r.transaction_id, t.number_installments AS n, t.amount AS total,
+         count(DISTINCT CASE WHEN r.parcel_number BETWEEN 1 AND t.number_installments THEN r.parcel_number END) AS held,
+         count(*) FILTER (WHERE coalesce(r.parcel_number BETWEEN 1 AND t.number_installments, false)) AS fitting,
+         count(*) AS all_rows, CASE WHEN count(r.amount) = count(*) THEN sum(r.amount) END AS delivered
+  FROM rows r JOIN card_txn t ON t.transaction_id = r.transaction_id GROUP BY 1, 2, 3, 4),
+faults AS (
+  SELECT arrival_seq, transaction_id, CASE WHEN n IS NOT NULL THEN CAST(greatest(n, 0) - held AS BIGINT) END AS missing,
+         CASE WHEN n IS NOT NULL THEN fitting - held END AS repeated,
+         CASE WHEN n IS NOT NULL THEN all_rows - fitting END AS unexpected,
+         CAST(round(delivered, 2) - round(total, 2) AS DECIMAL(38,2)) AS difference FROM counted)
+SELECT * FROM faults WHERE missing <> 0 OR repeated <> 0 OR unexpected <> 0 OR difference <> 0"""
+
+MERCHANT_REVERSALS = "WITH " + _SETTLE + """,
+sales AS (
+  SELECT m.only_company AS company_id, CAST(date_trunc('month', t.date) AS DATE) AS month, t.amount, s.status_id IS DISTINCT FROM 6 AS gone
+  FROM card_txn t JOIN merchants m ON m.transaction_id = t.transaction_id AND m.merchants = 1
+  JOIN status s ON s.transaction_id = t.transaction_id
+  WHERE t.transaction_id IN (SELECT transaction_id FROM txn_status WHERE status_id = 6))
+SELECT company_id, month, count(*) AS authorized, count(*) FILTER (WHERE gone) AS reversed,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,6)) AS authorized_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE gone), 0) AS DECIMAL(38,6)) AS reversed_amount,
+       count(*) FILTER (WHERE gone) / count(*) AS reversed_share
+FROM sales GROUP BY company_id, month"""
+
+COMPARE_RATE_PLANS = "WITH " + _SETTLE + """,
+charged AS (SELECT transaction_id, min(tax) AS tax FROM priced GROUP BY transaction_id HAVING min(tax) IS NOT NULL),
+tiers AS (SELECT tax_id, UNNEST(tiers, recursive := true) FROM fee_plan WHERE transaction_type_id = 3),
+pairs AS (
+  SELECT m.only_company AS company_id, f.tax_id, t.amount, c.tax,
+         CASE WHEN f.transaction_type_id = 3 THEN (SELECT min(x.percentage) FROM tiers x WHERE x.tax_id = f.tax_id AND x.installments = t.number_installments)
+              ELSE f.percentage_default END AS rate
+  FROM card_txn t JOIN charged c ON c.transaction_id = t.transaction_id
+  JOIN merchants m ON m.transaction_id = t.transaction_id AND m.merchants = 1
+  JOIN status s ON s.transaction_id = t.transaction_id AND s.status_id = 6
+  JOIN fee_plan f ON f.transaction_type_id = t.transaction_type_id WHERE t.amount IS NOT NULL)
+SELECT company_id, tax_id, EXISTS (SELECT 1 FROM merchant_fee h WHERE h.company_id = p.company_id AND h.tax_id = p.tax_id) AS has_plan,
+       count(*) AS transactions, CAST(sum(amount) AS DECIMAL(38,6)) AS volume,
+       CAST(sum(round(amount * tax * 0.01, 6)) AS DECIMAL(38,6)) AS charged_fees, CAST(sum(round(amount * rate * 0.01, 6)) AS DECIMAL(38,6)) AS plan_fees,
+       CAST(sum(round(amount * tax * 0.01, 6)) - sum(round(amount * rate * 0.01, 6)) AS DECIMAL(38,6)) AS saving
+FROM pairs p WHERE rate IS NOT NULL GROUP BY company_id, tax_id"""
+
+PREPAY_FUTURE_LOTS = "WITH " + _SETTLE + "," + _lots_from("eligible", "lots") + """,
+mirror AS (SELECT DISTINCT change_seq, before, after FROM db_change WHERE source_table = 'company_mirror_plan'),
+merchants_named AS (SELECT before.company_id AS company_id, * FROM mirror UNION SELECT after.company_id, * FROM mirror),
+terms AS (
+  SELECT company_id, after.anticipated AS rate FROM merchants_named m
+  WHERE change_seq = (SELECT max(x.change_seq) FROM merchants_named x WHERE x.company_id = m.company_id)
+    AND after.company_id = company_id AND after.enabled_anticipated AND after.anticipated IS NOT NULL)
+SELECT CAST(l.company_id AS VARCHAR) || ':' || CAST(l.number AS VARCHAR) AS company_lote_id, l.company_id, l.schedule_date,
+       CAST(l.amount AS DECIMAL(21,6)) AS amount, t.rate, CAST(round(CAST(l.amount AS DECIMAL(21,6)) * t.rate * 0.01, 6) AS DECIMAL(21,6)) AS discount,
+       CAST(l.amount - round(CAST(l.amount AS DECIMAL(21,6)) * t.rate * 0.01, 6) AS DECIMAL(21,6)) AS payable_now
+FROM lots l JOIN terms t ON t.company_id = l.company_id WHERE l.schedule_date > DATE '2024-07-01'"""
+
+MERCHANT_RATE_PERIODS = """WITH events AS (
+  SELECT DISTINCT change_seq, changed_at, op, source_table, before, after FROM db_change WHERE source_table IN ('company_tax', 'company_tax_installment')),
+named AS (
+  SELECT source_table, change_seq, changed_at, false AS sets, before.company_id AS company_id, before.tax_id AS tax_id,
+         CASE WHEN source_table = 'company_tax_installment' THEN before.installments END AS installments, before.percentage AS percentage
+  FROM events WHERE op IN ('update', 'delete')
+  UNION ALL
+  SELECT source_table, change_seq, changed_at, true, after.company_id, after.tax_id,
+         CASE WHEN source_table = 'company_tax_installment' THEN after.installments END, after.percentage
+  FROM events WHERE op IN ('insert', 'update')),
+keyed AS (SELECT *, company_id || '/' || tax_id || '/' || CASE WHEN source_table = 'company_tax' THEN 0 ELSE installments END || source_table AS k FROM named),
+ended AS (SELECT a.*, (SELECT min(b.changed_at) FROM keyed b WHERE b.k = a.k AND b.change_seq > a.change_seq) AS valid_to
+          FROM keyed a WHERE a.sets AND a.k IS NOT NULL)
+SELECT change_seq, company_id, tax_id, installments, percentage, changed_at AS valid_from, valid_to
+FROM ended WHERE valid_to IS NULL OR valid_to > changed_at"""

@@ -26,9 +26,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerflow.functions import money
 from ledgerflow.functions.dates import ntz
-from ledgerflow.functions.ordering import with_positions
+from ledgerflow.functions.ordering import named_rows, with_positions
 from ledgerflow.operators import corrections as C
+from ledgerflow.operators import checks
 from ledgerflow.operators import lots as L
+from ledgerflow.operators import offers
 from ledgerflow.operators import pricing as P
 from ledgerflow.operators import reports as R
 from ledgerflow.operators.history import rate_periods
@@ -107,9 +109,7 @@ class SettlementStore:
             arrivals = _not_yet_stored(arrivals, self.installments(), lowest, highest)
         # The large tables are cut to the batch's transactions first, so that what is grouped and moved follows the batch.
         ids = storage.write_and_read(arrivals.select("transaction_id").distinct(), at("transactions"))
-        txns, links, statuses = (
-            table.join(ids, "transaction_id", "left_semi") for table in (t.card_txn, t.txn_merchant, t.txn_status)
-        )
+        txns, links, statuses = named_rows([t.card_txn, t.txn_merchant, t.txn_status], ids, "transaction_id")
         priced = P.price_installments(arrivals, txns, links, self.rates)
         stored = storage.write_and_read(P.store_priced_installments(None, priced), at("installments"))
         # Stored once: lots, links and rejects all read the classified rows.
@@ -386,6 +386,32 @@ def charged_rate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.charged_rate_audit(terms, t.card_txn, t.txn_status, rate_periods(t.db_change), rates.hot_merchants)
 
 
+def compare_rate_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: fees of each merchant's authorized sales under every plan, against the fees charged now."""
+    t = _tables(spark, tables_dir)
+    rows = storage.write_and_read(priced(spark, tables_dir).select("transaction_id", "tax"), f"{run_folder(spark, 'plan-comparison')}/rates")
+    charged = rows.groupBy("transaction_id").agg(F.min("tax").alias("tax"))
+    return offers.compare_rate_plans(charged, t.card_txn, t.txn_merchant, t.txn_status, t.merchant_fee, t.fee_plan)
+
+
+def prepay_future_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: future payout lots that merchants can have today, less the prepayment rate of their mirror plan."""
+    lots = settle_installments(spark, tables_dir)
+    return offers.prepay_future_lots(lots, _tables(spark, tables_dir).db_change, NOW.date())
+
+
+def check_installment_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries with missing, repeated or unexpected parcels or amounts that don't add up."""
+    t = _tables(spark, tables_dir)
+    return checks.check_installment_deliveries(t.installment_in, t.card_txn)
+
+
+def merchant_reversals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant and month: authorized sales and those that lost their authorization."""
+    t = _tables(spark, tables_dir)
+    return checks.merchant_reversals(t.card_txn, t.txn_merchant, t.txn_status)
+
+
 def settlement_cash_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: acquirer receipts, lot payouts, net and cumulative balance."""
     rows = eligible(spark, tables_dir)

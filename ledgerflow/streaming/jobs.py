@@ -13,7 +13,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.functions.ordering import joined_runs, unbroken_runs
+from ledgerflow.functions.ordering import joined_runs, named_rows, unbroken_runs
 from ledgerflow.operators import export as X
 from ledgerflow.operators import history as H
 from ledgerflow.operators import trades as TR
@@ -108,11 +108,11 @@ def rate_history_stream(source: DataFrame, folder: str, available_now: bool = Tr
             for first, last in seen:
                 if first <= runs[-1][1] and last >= runs[0][0]:
                     events = events.where(~F.col("change_seq").between(first, last))
-        logged = events.where(F.col("source_table").isin(*H.HISTORY_TABLES) & F.col("op").isin(*H.LOGGED_IMAGE))
+        logged = H.logged_events(events).persist()
         for table in H.HISTORY_TABLES:
-            rows = H.history_rows(logged, table, "insert").unionByName(H.history_rows(logged, table, "update"))
-            storage.write(rows, f"{folder}/{table}_history/batch={batch_id}/attempt={attempt}")
+            storage.write(H.logged_images(logged, table), f"{folder}/{table}_history/batch={batch_id}/attempt={attempt}")
         storage.write(H.rate_history_log(logged), f"{folder}/log/batch={batch_id}/attempt={attempt}")
+        logged.unpersist()
         events.unpersist()
         storage.commit(spark, folder, f"batch-{batch_id}", attempt, batch=batch_id, seen=json.dumps(joined_runs([*seen, *runs])))
 
@@ -130,7 +130,7 @@ def export_stream(source: DataFrame, tables: Tables, folder: str, available_now:
     """Export each arriving response once; ``exported_transactions`` reads the result.
 
     Every batch first cuts the lookup tables to the transactions and terminals that it names, so only
-    those rows are grouped and moved. It writes under its own attempt folder and commits last.
+    those rows are grouped and moved, and of tables in the order of their ids only a part is read. It writes under its own attempt folder and commits last.
     """
     spark = tables.spark
     require_own_checkpoint(spark, folder, folder)
@@ -141,10 +141,9 @@ def export_stream(source: DataFrame, tables: Tables, folder: str, available_now:
         attempt = storage.new_attempt()
         part = f"batch={batch_id}/attempt={attempt}"
         responses = storage.write_and_read(batch, f"{folder}/responses/{part}")
-        txns = tables.card_txn.join(responses, "transaction_id", "left_semi")
+        txns, external = named_rows([tables.card_txn, tables.txn_external], responses, "transaction_id")
         txns = storage.write_and_read(txns, f"{folder}/transactions/{part}")
-        terminals = tables.pos_terminal.join(txns, "pos_id", "left_semi")
-        external = tables.txn_external.join(responses, "transaction_id", "left_semi")
+        (terminals,) = named_rows([tables.pos_terminal], txns, "pos_id")
         storage.write(X.export_transactions(responses, txns, terminals, external), f"{folder}/{EXPORTED}/{part}")
         storage.commit(spark, folder, f"batch-{batch_id}", attempt, batch=batch_id)
 
