@@ -7,6 +7,8 @@ A passage may begin and end anywhere, also inside a sentence. It repeats if all
    mostly share theirs, so few are listed. Equal runs have equal representatives.
 2. Only runs whose representative occurs more than once are hashed in full and compared. Words
    covered by any occurrence but the first are removed.
+
+Of documents with equal texts only the first is compared; all words of the others are removed.
 """
 
 from __future__ import annotations
@@ -25,8 +27,9 @@ from ledgerflow.session import run_folder
 WORD = re.compile(r"\S+")
 FACTOR = 0x9E3779B97F4A7C15
 LONGS, INTS = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
-SHORT_RUNS = T.StructType([T.StructField("hash", LONGS), T.StructField("place", INTS)])
-RUNS = T.StructType([T.StructField("hash", LONGS), T.StructField("start", INTS), T.StructField("stop", INTS)])
+# A span is start * 2**32 + stop in code points, so that spans sort by their start.
+SHORT_RUNS = T.StructType([T.StructField("hash", LONGS), T.StructField("place", INTS), T.StructField("words", T.LongType())])
+RUNS = T.StructType([T.StructField("hash", LONGS), T.StructField("span", LONGS)])
 REMOVED = T.StructType([T.StructField("removed", T.ArrayType(T.StructType([
     T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())
 ])))])
@@ -44,7 +47,7 @@ class Runs:
     """Hashes the runs of ``min_words`` words of texts, and the shorter runs that represent them."""
 
     def __init__(self, min_words: int):
-        self.width, self.short = min_words, (min_words + 1) // 2
+        self.width, self.short = min_words, max(min_words // 3, 1)
         self.hashes = WordHashes()
 
     def _read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,28 +61,31 @@ class Runs:
         return each, short, least + np.arange(len(least))
 
     def short_runs(self, texts: list[str | None]) -> list[list]:
-        """Hash and place of the short runs of each text."""
-        out = []
+        """Hash and place of the short runs of each text, and the span of all its words (NULL if it has no full run)."""
+        hashes, listed, spans = [], [], []
         for text in texts:
             _, short, places = self._read(text)
             places = np.unique(places)
-            out.append((short[places].view(np.int64), places.astype(np.int32)))
-        return [[hashes for hashes, _ in out], [places for _, places in out]]
+            hashes.append(short[places].view(np.int64))
+            listed.append(places.astype(np.int32))
+            spans.append((WORD.search(text).start() << 32) + len(text) if len(places) else None)
+        return [hashes, listed, spans]
 
     def full_runs(self, marked: list[dict]) -> list[list]:
-        """Hash, start and stop (code points, up to the next word) of the runs represented at the marked ``places``."""
-        out = []
+        """Hash and span (up to the next word) of the runs represented at the marked ``places``."""
+        hashes, spans = [], []
         for row in marked:
             each, _, places = self._read(row["text"])
             at = np.flatnonzero(np.isin(places, row["places"]))
             starts = [word.start() for word in WORD.finditer(row["text"])]
-            starts = np.array([*starts, len(row["text"])], np.int32)
-            out.append((_run_hashes(each, self.width)[at].view(np.int64), starts[at], starts[at + self.width]))
-        return [[row[i] for row in out] for i in range(3)]
+            starts = np.array([*starts, len(row["text"])], np.int64)
+            hashes.append(_run_hashes(each, self.width)[at].view(np.int64))
+            spans.append((starts[at] << 32) + starts[at + self.width])
+        return [hashes, spans]
 
 
 def merge_spans(rows: list[list[int]]) -> list[list]:
-    """Each row's spans, given as start * 2**32 + stop, in order and with those that touch made one."""
+    """Each row's spans in order and with those that touch made one."""
     out = []
     for row in rows:
         spans = np.sort(np.array(row, np.int64))
@@ -101,6 +107,13 @@ def _without(text: Column, spans: Column) -> Column:
     return F.aggregate(spans, start, add, lambda acc: F.concat(acc["kept"], F.substring(text, acc["upto"] + 1, F.char_length(text))))
 
 
+def _same_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on the rows' keys, whose id may be NULL."""
+    right = right.withColumnsRenamed({"id": "_id", "text_hash": "_text_hash"})
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_text_hash"))
+    return left.join(right, same, how).drop("_id", "_text_hash")
+
+
 def drop_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """Each row of ``docs`` as ``source`` (a struct) with its ``text`` without repeated passages.
 
@@ -108,22 +121,35 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     by document id, stays; rows with equal id and text count as one. NULL text stays NULL, and texts
     under ``min_words`` words stay as they are.
     """
-    rows = docs.select(row_key("doc_id").alias("row"), "text")
+    key = ["id", "text_hash"]
+    rows = docs.select(row_key("doc_id").alias("row"), "text").select("row.*", "text")
     folder = run_folder(docs.sparkSession, "sentence-spans")
-    listed = map_texts(rows, "text", SHORT_RUNS, lambda: Runs(min_words).short_runs)
-    short = write_and_read(listed.select("row", F.inline(F.arrays_zip("hash", "place"))), f"{folder}/short")
+
+    # Rows with equal texts, known by two hashes; the smallest id is first.
+    texts = rows.where("text IS NOT NULL").select(*key, F.xxhash64(F.lit(1), "text").alias("check")).distinct()
+    first = texts.groupBy("text_hash", "check").agg(F.min(F.struct("id")).alias("first"), F.count("text_hash").alias("rows")).where("rows > 1")
+    copies = texts.join(first, ["text_hash", "check"]).where(F.struct("id") != F.col("first")).select(*key)
+    copies = write_and_read(copies, f"{folder}/copies")
+
+    listed = write_and_read(map_texts(rows, "text", SHORT_RUNS, lambda: Runs(min_words).short_runs), f"{folder}/short")
+    short = listed.select(*key, F.inline(F.arrays_zip("hash", "place")))
     # What repeats is stored, so that the joins shuffle both sides by themselves and can split a passage that very many documents hold.
     shared = write_and_read(short.groupBy("hash").agg(F.count("place").alias("times")).where("times > 1").select("hash"), f"{folder}/shared")
-    places = short.join(shared, "hash").groupBy("row").agg(F.collect_set("place").alias("places"))
-    marked = rows.join(places, "row").select("row", F.struct("text", "places").alias("marked"))
-    listed = map_texts(marked, "marked", RUNS, lambda: Runs(min_words).full_runs)
-    runs = write_and_read(listed.select("row", F.inline(F.arrays_zip("hash", "start", "stop"))), f"{folder}/runs")
-    repeated = runs.groupBy("hash").agg(F.count("start").alias("times"), F.min(F.struct("row", "start", "stop")).alias("first"))
-    repeated = write_and_read(repeated.where("times > 1").drop("times"), f"{folder}/repeated")
-    again = runs.join(repeated, "hash").where(F.struct("row", "start") != F.struct("first.row", "first.start"))
+    places = _same_rows(short.join(shared, "hash").groupBy(*key).agg(F.collect_set("place").alias("places")), copies, "left_anti")
+    marked = _same_rows(rows, places, "inner").select(*key, F.struct("text", "places").alias("marked"))
+    full = map_texts(marked, "marked", RUNS, lambda: Runs(min_words).full_runs)
+    runs = write_and_read(full.select(*key, F.inline(F.arrays_zip("hash", "span"))), f"{folder}/runs")
+    place = F.struct(*key, "span")
+    repeated = runs.groupBy("hash").agg(F.count("span").alias("times"), F.min(place).alias("first"))
+    repeated = write_and_read(repeated.where("times > 1").select("hash", "first"), f"{folder}/repeated")
+    again = runs.join(repeated, "hash").where(place != F.col("first"))
     # Where a run overlaps its own first occurrence, the words they share stay.
-    start = F.when(F.col("row") == F.col("first.row"), F.greatest("start", "first.stop")).otherwise(F.col("start"))
-    spans = again.groupBy("row").agg(F.collect_list(F.shiftleft(start.cast("bigint"), 32) + F.col("stop")).alias("spans"))
+    own = F.struct(*key) == F.struct("first.id", "first.text_hash")
+    stop = F.col("first.span").bitwiseAND(0xFFFFFFFF)
+    start = F.when(own, F.greatest(F.shiftright("span", 32), stop)).otherwise(F.shiftright("span", 32))
+    spans = again.select(*key, (F.shiftleft(start, 32) + F.col("span").bitwiseAND(0xFFFFFFFF)).alias("span"))
+    whole = _same_rows(listed.where("words IS NOT NULL").select(*key, F.col("words").alias("span")), copies, "left_semi")
+    spans = spans.unionByName(whole).groupBy(F.struct(*key).alias("row")).agg(F.collect_set("span").alias("spans"))
     removed = map_texts(spans, "spans", REMOVED, lambda: merge_spans)
     sources = docs.select(row_key("doc_id").alias("row"), F.struct("*").alias("source"))
     text = F.col("source.text")

@@ -123,6 +123,43 @@ def test_repeated_passages_may_begin_and_end_inside_sentences(spark):
     assert got == {1: (texts[1], 0), 2: (f"{plain[4]} {plain[5]}", 1), 3: ("ha " * 25, 1), 4: (texts[4], 0)}
 
 
+def _without_repeats(texts, width):
+    """Each text without the words that lie in a run of ``width`` words seen before, in the order of ids."""
+    seen, out = {}, {}
+    for i in sorted(texts):
+        words = [(w.start(), w.group().lower()) for w in re.finditer(r"\S+", texts[i] or "")]
+        gone = set()
+        for at in range(len(words) - width + 1):
+            run = tuple(word for _, word in words[at : at + width])
+            first = seen.setdefault(run, (i, at))
+            if first != (i, at):
+                gone |= {at + k for k in range(width) if first[0] != i or at + k >= first[1] + width}
+        starts = [*(start for start, _ in words), len(texts[i] or "")]
+        kept = "".join(texts[i][starts[k] : starts[k + 1]] for k in range(len(words)) if k not in gone)
+        out[i] = texts[i] and texts[i][: starts[0]] + kept
+    return out
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    """Random cuts of a few sources, pasted anywhere, with whole copies and repeats within a text."""
+    rng = random.Random(12)
+    pool = [_prose(rng, 80).split() for _ in range(6)]
+    texts = {}
+    for i in range(120):
+        if i > 20 and rng.random() < 0.3:
+            texts[i] = texts[rng.randrange(i)]
+            continue
+        words = []
+        for _ in range(rng.randrange(5)):
+            source, at = rng.choice(pool), rng.randrange(70)
+            words += source[at : at + rng.randrange(40)] + _prose(rng, rng.randrange(8)).split()
+        texts[i] = rng.choice(["", " ", "\n"]) + rng.choice([" ", "\n", " \t"]).join(words) + rng.choice(["", " "])
+    df = spark.createDataFrame([*texts.items(), (3, texts[3]), (500, None)], "doc_id long, text string").repartition(5)
+    want = _without_repeats(texts, 7) | {500: None}
+    got = sentence_spans.drop_repeated_passages(df, 7).select("source.doc_id", "text").collect()
+    assert {r.doc_id: r.text for r in got} == want and len(got) == len(want) + 1
+
+
 def test_personal_data_spans(spark):
     """Addresses and numbers are made up for the test."""
     texts = {
