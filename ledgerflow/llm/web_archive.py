@@ -276,8 +276,10 @@ def read_packages(spark: SparkSession, folder: str) -> DataFrame:
     ranges = pa.schema([("path", pa.string()), ("starts", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64()))])
     records = pa.schema([(name, pa.int64() if name == "payload_bytes" else pa.binary() if name == "payload" else pa.string()) for name in re.findall(r"(\w+) \w+", RECORDS)])
     files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "length")
-    # Dealt out by range, so that several tasks read a large package.
-    found = files.mapInArrow(locate, "path string, starts array<long>, lengths array<long>").repartition("path", "starts")
+    # Dealt out by range, so that several tasks read a large package. The ranges themselves are few and
+    # small; without a number of partitions Spark would put them all into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = files.mapInArrow(locate, "path string, starts array<long>, lengths array<long>").repartition(tasks, "path", "starts")
     return found.mapInArrow(read, RECORDS)
 
 
