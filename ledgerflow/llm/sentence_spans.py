@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 from ledgerflow.llm.prefix_tree import MIX, WordHashes
 from ledgerflow.llm.rows import map_texts
 from ledgerflow.llm.text import row_key
-from ledgerflow.plans.storage import write_and_read
 from ledgerflow.session import run_folder
 
 WORD = re.compile(r"\S+")
@@ -107,6 +106,23 @@ def _without(text: Column, spans: Column) -> Column:
     return F.aggregate(spans, start, add, lambda acc: F.concat(acc["kept"], F.substring(text, acc["upto"] + 1, F.char_length(text))))
 
 
+# Frees the shuffle files of a query when it ends, not when the driver happens to collect its garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Store a step and read it again. What it shuffled is not needed any more and goes at once."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        # Spans differ in few bits, which this codec makes use of.
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+    return df.sparkSession.read.parquet(path)
+
+
 def _same_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Join on the rows' keys, whose id may be NULL."""
     right = right.withColumnsRenamed({"id": "_id", "text_hash": "_text_hash"})
@@ -129,19 +145,19 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     texts = rows.where("text IS NOT NULL").select(*key, F.xxhash64(F.lit(1), "text").alias("check")).distinct()
     first = texts.groupBy("text_hash", "check").agg(F.min(F.struct("id")).alias("first"), F.count("text_hash").alias("rows")).where("rows > 1")
     copies = texts.join(first, ["text_hash", "check"]).where(F.struct("id") != F.col("first")).select(*key)
-    copies = write_and_read(copies, f"{folder}/copies")
+    copies = _stored(copies, f"{folder}/copies")
 
-    listed = write_and_read(map_texts(rows, "text", SHORT_RUNS, lambda: Runs(min_words).short_runs), f"{folder}/short")
+    listed = _stored(map_texts(rows, "text", SHORT_RUNS, lambda: Runs(min_words).short_runs), f"{folder}/short")
     short = listed.select(*key, F.inline(F.arrays_zip("hash", "place")))
     # What repeats is stored, so that the joins shuffle both sides by themselves and can split a passage that very many documents hold.
-    shared = write_and_read(short.groupBy("hash").agg(F.count("place").alias("times")).where("times > 1").select("hash"), f"{folder}/shared")
+    shared = _stored(short.groupBy("hash").agg(F.count("place").alias("times")).where("times > 1").select("hash"), f"{folder}/shared")
     places = _same_rows(short.join(shared, "hash").groupBy(*key).agg(F.collect_set("place").alias("places")), copies, "left_anti")
     marked = _same_rows(rows, places, "inner").select(*key, F.struct("text", "places").alias("marked"))
     full = map_texts(marked, "marked", RUNS, lambda: Runs(min_words).full_runs)
-    runs = write_and_read(full.select(*key, F.inline(F.arrays_zip("hash", "span"))), f"{folder}/runs")
+    runs = _stored(full.select(*key, F.inline(F.arrays_zip("hash", "span"))), f"{folder}/runs")
     place = F.struct(*key, "span")
     repeated = runs.groupBy("hash").agg(F.count("span").alias("times"), F.min(place).alias("first"))
-    repeated = write_and_read(repeated.where("times > 1").select("hash", "first"), f"{folder}/repeated")
+    repeated = _stored(repeated.where("times > 1").select("hash", "first"), f"{folder}/repeated")
     again = runs.join(repeated, "hash").where(place != F.col("first"))
     # Where a run overlaps its own first occurrence, the words they share stay.
     own = F.struct(*key) == F.struct("first.id", "first.text_hash")
