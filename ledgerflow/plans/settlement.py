@@ -219,13 +219,17 @@ def arrival_batches(arrivals: DataFrame, batches: int) -> DataFrame:
 def settle_in_batches(spark: SparkSession, tables: Tables, folder: str, batches: int = 10) -> DataFrame:
     """Settle the arrivals in ``batches`` ordered batches, each against the lots the previous left.
 
-    The batch split is persisted and committed first; each batch then commits its own outputs,
-    so a restart resumes after the last finished batch.
+    Only arrivals with a priced row count for the split, so that batches are equally large. The split
+    is persisted and committed first; each batch then commits its own outputs, so a restart resumes
+    after the last finished batch.
     """
     split = storage.commits(spark, folder).get("split")
     if split is None:
         attempt = storage.new_attempt()
-        storage.write(arrival_batches(tables.installment_in, batches), f"{folder}/arrival_batches/attempt={attempt}")
+        arrivals, rates = tables.installment_in, P.Rates.from_tables(tables)
+        rows = P.price_installments(arrivals, tables.card_txn, tables.txn_merchant, rates).select("arrival_seq").distinct()
+        split_rows = arrival_batches(arrivals.join(rows, "arrival_seq", "left_semi"), batches)
+        storage.write(split_rows, f"{folder}/arrival_batches/attempt={attempt}")
         storage.commit(spark, folder, "split", attempt)
     else:
         attempt = split["attempt"]
