@@ -33,10 +33,11 @@ def map_texts(df: DataFrame, column: str, added: T.StructType, make: Callable[[]
     """``df`` without ``column`` and with the ``added`` columns, computed from its values.
 
     ``make()`` runs once per task and returns a function from a list of values (NULL: None) to one
-    list per added column. It gets at most ``rows`` values at once. Clashing names are the caller's to avoid.
+    list per added column. It gets at most ``rows`` values at once. Columns of ``df`` that are named like
+    an added one are replaced by it.
     """
     ship_package(df.sparkSession)
-    kept = [f for f in df.schema.fields if f.name != column]
+    kept = [f for f in df.schema.fields if f.name != column and f.name not in added.names]
     out = T.StructType([*kept, *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

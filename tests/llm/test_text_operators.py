@@ -176,6 +176,15 @@ def test_personal_data_spans(spark):
         assert [f"{s.kind}:{s.start}:{s.stop}" for s in row.spans] == texts[row.key]
 
 
+def test_columns_named_like_results_are_replaced(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    df = spark.createDataFrame([(1, "mail a@b.example", "x", "y", "z")], "doc_id long, text string, spans string, ids string, decoded string")
+    (found,) = personal_data.find_personal_data(df).collect()
+    assert (found.doc_id, found.ids, found.spans[0].kind) == (1, "y", "email")
+    (tokens,) = bpe.tokenize(df, file).collect()
+    assert tokens.spans == "x" and tokens.decoded.startswith("mail") and len(tokens.ids) % 4 == 0
+
+
 def test_tokens_equal_the_tokenizers_library(spark, docs, rows):
     tokenizers = pytest.importorskip("tokenizers")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
