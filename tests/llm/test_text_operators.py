@@ -78,20 +78,42 @@ def _similar_groups(rows):
     for row in rows:
         words = _words(_lower(row[1]))
         sets.append({tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set())
-    group = list(range(len(rows)))
+    group, links = list(range(len(rows))), [0] * len(rows)
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 75 * len(a | b):
+                links[i], links[j] = links[i] + 1, links[j] + 1
                 group = [group[j] if g == group[i] else g for g in group]
     least = {g: min((r[0] for r, h in zip(rows, group, strict=True) if h == g and r[0] is not None), default=None) for g in group}
-    return collections.Counter((r[0], len(s), least[g] if s else r[0]) for r, s, g in zip(rows, sets, group, strict=True))
+    return collections.Counter((r[0], len(s), least[g] if s else r[0], n) for r, s, g, n in zip(rows, sets, group, links, strict=True))
 
 
 @pytest.mark.parametrize("tree", [1000, 2])
 def test_near_copies_equal_brute_force(docs, rows, monkeypatch, tree):
     """Also with trees of two sets, so that every larger group is compared block by block."""
     monkeypatch.setattr(prefix_tree, "TREE", tree)
-    assert _counter(prefix_tree.near_copies(docs), "doc_id", "n_shingles", "component_id") == _similar_groups(rows)
+    assert _counter(prefix_tree.near_copies(docs), "doc_id", "n_shingles", "component_id", "n_links") == _similar_groups(rows)
+
+
+@pytest.mark.parametrize(("tree", "held"), [(1000, 64_000_000), (7, 2_000)])
+def test_no_link_is_lost_among_many_variants(spark, monkeypatch, tree, held):
+    """Cuts and changes of one text, from a fifth of its length to all of it: some are linked, most only over others."""
+    monkeypatch.setattr(prefix_tree, "TREE", tree)
+    monkeypatch.setattr(prefix_tree, "HELD", held)
+    rng = random.Random(12)
+    words = _prose(rng, 150).split()
+    texts = []
+    for _ in range(150):
+        first = rng.randrange(30)
+        text = words[first : first + rng.randrange(30, 130)]
+        for _ in range(rng.randrange(3)):
+            text[rng.randrange(len(text))] = "new"
+        texts.append(" ".join(text))
+    rows = [*enumerate(texts), (200, texts[0]), (201, texts[0])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    want = _similar_groups(rows)
+    assert _counter(prefix_tree.near_copies(df), "doc_id", "n_shingles", "component_id", "n_links") == want
+    assert max(n for *_, n in want) > 10
 
 
 def test_components_of_a_long_path_and_a_star(spark):
