@@ -23,6 +23,8 @@ from ledgerflow.llm.rows import map_texts
 WORD_END = "</w>"
 # Entries after which a task forgets the words it has seen, to bound its memory.
 REMEMBERED = 400_000
+# Longer words, such as whole texts without blanks, are not remembered; their pieces are.
+LONGEST = 40
 ENCODED = T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
 
 
@@ -140,7 +142,8 @@ class Remembered(dict):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
-        self[key] = value
+        if len(key) <= LONGEST:
+            self[key] = value
         return value
 
     def forget(self) -> None:

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgerflow.llm.text import ascii_lower, row_key, window_hashes
+from ledgerflow.llm.text import ascii_lower, let, row_key, window_hashes
 from ledgerflow.plans.storage import write_and_read
 from ledgerflow.session import run_folder
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SHINGLE = 5
+# Words of a text that are worked on together; every place met carries the words of its piece.
+PIECE = 256
 # Distinct item shingles (16 bytes each) up to which they are sent to every task.
 BROADCAST_SHINGLES = 1_000_000
 
@@ -26,10 +28,27 @@ def plain_words(text: Column) -> Column:
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:
     """Distinct runs of ``window`` words (whole text if shorter) with the ids of the items holding them."""
-    words = items.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    runs = words.select("item_id", "words", F.explode(starts).alias("start"))
-    return runs.select("item_id", F.slice("words", F.col("start"), window).alias("run")).distinct()
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.slice(words, start, window))
+
+    found = items.select("item_id", F.explode(let(plain_words(F.col("text")), runs)).alias("run"))
+    return found.where(F.size("run") > 0).distinct()
+
+
+def text_pieces(words: Column, window: int) -> Column:
+    """``words`` in pieces of ``PIECE`` from ``first`` on, each with the words around it, which begin at ``low``."""
+
+    def pieces(all_words: Column) -> Column:
+        def piece(first: Column) -> Column:
+            low = F.greatest(first - window, F.lit(0))
+            around = F.slice(all_words, low + 1, first - low + PIECE + 2 * window)
+            return F.struct(first.alias("first"), low.alias("low"), around.alias("words"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(all_words), F.lit(PIECE)), piece)
+
+    return let(words, pieces)
 
 
 def item_places(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -41,20 +60,23 @@ def item_places(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFram
     folder = run_folder(spark, "decontaminate")
     runs = write_and_read(item_windows(items, window), f"{folder}/runs")
     widths = [r[0] for r in runs.select(F.least(F.size("run"), F.lit(SHINGLE))).distinct().collect()]
-    words = docs.select(row_key("doc_id").alias("row"), plain_words(F.col("text")).alias("words"))
+    # Keys first, or they would be computed anew for every piece.
+    words = docs.select(row_key("doc_id").alias("row"), text_pieces(plain_words(F.col("text")), window).alias("pieces"))
+    words = words.select("row", F.explode("pieces").alias("piece")).select("row", "piece.*")
     found = None
     for width in sorted(widths):
         own = runs.where(F.least(F.size("run"), F.lit(SHINGLE)) == width).select("run").distinct()
         tokens = own.select("run", F.posexplode(window_hashes(F.col("run"), width)).alias("offset", "token"))
         known = tokens.select("token").distinct()
         # One pass over the texts keeps the few places that share a shingle, with the words around.
-        at = words.select("row", "words", F.posexplode(window_hashes(F.col("words"), width)).alias("at", "token"))
+        at = words.select("*", F.posexplode(window_hashes(F.col("words"), width)).alias("place", "token"))
+        at = at.withColumn("at", F.col("low") + F.col("place")).where((F.col("at") >= F.col("first")) & (F.col("at") < F.col("first") + PIECE))
         if known.count() <= BROADCAST_SHINGLES:
             matched = at.join(F.broadcast(known), "token")
         else:
-            matched = at.drop("words").join(known, "token").join(words, "row")
+            matched = at.drop("words", "low").join(known, "token").join(words, ["row", "first"])
         near = F.greatest(F.col("at") - window + width, F.lit(0))
-        around = matched.select("row", "token", "at", near.alias("near"), F.slice("words", near + 1, F.lit(2 * window)).alias("around"))
+        around = matched.select("row", "token", "at", near.alias("near"), F.slice("words", near - F.col("low") + 1, F.lit(2 * window)).alias("around"))
         shared = write_and_read(around, f"{folder}/shared-{width}")
         rarity = shared.groupBy("token").agg(F.count(F.lit(1)).alias("places"))
         ranked = tokens.join(rarity, "token")

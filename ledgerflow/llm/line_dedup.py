@@ -19,7 +19,7 @@ def lines_of(text: Column) -> Column:
 
 
 def repeated_line_maps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """Bitmaps of the lines to drop: ``row`` (see ``row_key``) and ``dropped`` (word index -> bits).
+    """Bitmaps of the lines to drop: ``row`` (see ``row_key``) and ``dropped`` (non-zero words by ``word`` index, with ``bits``).
 
     A line counts by its text without surrounding blanks, lower-cased. Lines of at least
     ``min_chars`` characters found in at least ``min_docs`` documents are dropped everywhere except
@@ -27,7 +27,9 @@ def repeated_line_maps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     count as one document; NULL is the smallest id. Documents that lose nothing have no row.
     """
     spark = docs.sparkSession
-    split = docs.select(row_key("doc_id").alias("row"), F.posexplode(lines_of(F.col("text"))).alias("at", "line"))
+    # Keys first, or they would be computed anew for every line.
+    keyed = docs.select(row_key("doc_id").alias("row"), lines_of(F.col("text")).alias("lines"))
+    split = keyed.select("row", F.posexplode("lines").alias("at", "line"))
     keys = split.select("row", "at", ascii_lower(F.btrim("line", F.lit(BLANKS))).alias("key"))
     hashed = keys.where(F.char_length("key") >= min_chars).select(
         F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check"), F.struct("row.id").alias("doc"), "row", "at"
@@ -46,7 +48,7 @@ def repeated_line_maps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     losing = lines.join(shared, ["hash", "check"]).where(F.col("doc") != F.col("keeper"))
     word, bit = F.floor(F.col("at") / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("at") % 64)
     words = losing.groupBy("row", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return words.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
+    return words.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
@@ -58,12 +60,16 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     rows = docs.select(row_key("doc_id").alias("row"), F.struct("*").alias("source"))
     joined = rows.join(maps, "row", "left")
 
+    def unpacked(word: Column, at: Column) -> Column:
+        before = F.coalesce(F.get("dropped", at - 1)["word"], F.lit(-1))
+        return F.concat(F.array_repeat(F.lit(0).cast("bigint"), word["word"] - before - 1), F.array(word["bits"]))
+
     def kept(lines: Column) -> Column:
-        def stays(line: Column, at: Column) -> Column:
-            bits = F.element_at("dropped", F.floor(at / 64).cast("int"))
-            return F.coalesce(F.getbit(bits, at % 64), F.lit(0)) == 0
+        def without(words: Column) -> Column:
+            return F.filter(lines, lambda _, at: F.coalesce(F.getbit(F.get(words, F.floor(at / 64).cast("int")), at % 64), F.lit(0)) == 0)
 
-        return F.when(F.col("dropped").isNull(), lines).otherwise(F.filter(lines, stays))
+        # Unpacked once per text, so that each line finds its bit at once.
+        return F.when(F.col("dropped").isNull(), lines).otherwise(let(F.flatten(F.transform("dropped", unpacked)), without))
 
     lines = lines_of(F.col("source.text"))
     out = joined.select("source", F.size(lines).cast("bigint").alias("n_lines"), let(lines, kept).alias("kept"))

@@ -277,7 +277,10 @@ def test_quality_counts_and_limits(docs, rows):
     assert kept[rows[6][1]] and not kept["# $ | " * 30] and not kept["ha " * 50] and not kept[None]
 
 
-def test_benchmark_runs_are_found_word_by_word(spark, docs, rows):
+@pytest.mark.parametrize("sent_to_all", [1_000_000, 0])
+def test_benchmark_runs_are_found_word_by_word(spark, docs, rows, monkeypatch, sent_to_all):
+    """Also where the items' shingles are too many to send them to every task."""
+    monkeypatch.setattr(decontaminate, "BROADCAST_SHINGLES", sent_to_all)
     base = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(rows[7][1]))
     items = [(1, " ".join(base[20:45])), (2, "Two, WORDS!"), (3, None), (4, " ".join(base[50:59] + ["other"])), (5, ""), (1, " ".join(base[20:45])), (6, "one")]
     windows = collections.defaultdict(set)
@@ -300,6 +303,22 @@ def test_benchmark_runs_are_found_word_by_word(spark, docs, rows):
     assert decontaminate.mark_contaminated(docs, table.where("false")).where("n_hit > 0").count() == 0
 
 
+def test_very_long_texts(spark):
+    """A text of 200,000 words with passages of an item at its ends and across pieces, and one of 60,000 shared lines."""
+    words = [f"w{i * 7919 % 200_003}" for i in range(200_000)]
+    item = [f"q{i}" for i in range(12)]
+    for at in (0, decontaminate.PIECE * 9 - 5, len(words) - 12):
+        words[at : at + 12] = item
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    marked = decontaminate.mark_contaminated(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string"), items)
+    assert _counter(marked, "n_words", "n_hit") == {(200_000, 36): 1}
+    # Every seventh thousand of lines is each text's own, so that the stored bits have gaps.
+    texts = {i: [f"this line stands in every text {n}" if n // 1000 % 7 else f"{i}-{n}" for n in range(60_000)] for i in range(3)}
+    df = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(df).select("source.doc_id", "text").collect()}
+    assert got == {i: "\n".join(line for line in lines if i == 2 or line[0] != "t") for i, lines in texts.items()}
+
+
 def test_url_rules_win_and_the_classifier_learns_the_rest(spark):
     rule = url_filter.Rule
     rules = [rule("allow", "com"), rule("block", "bad.com", "/en/"), rule("allow", "www.bad.com", "/en/")]
