@@ -60,16 +60,17 @@ def item_places(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFram
     folder = run_folder(spark, "decontaminate")
     runs = write_and_read(item_windows(items, window), f"{folder}/runs")
     widths = [r[0] for r in runs.select(F.least(F.size("run"), F.lit(SHINGLE))).distinct().collect()]
-    # Keys first, or they would be computed anew for every piece.
+    # Keys first, or they would be computed anew for every piece. The outer explode spares a filter on
+    # the size of the list, for which Spark would compute the list twice.
     words = docs.select(row_key("doc_id").alias("row"), text_pieces(plain_words(F.col("text")), window).alias("pieces"))
-    words = words.select("row", F.explode("pieces").alias("piece")).select("row", "piece.*")
+    words = words.select("row", F.explode_outer("pieces").alias("piece")).select("row", "piece.*")
     found = None
     for width in sorted(widths):
         own = runs.where(F.least(F.size("run"), F.lit(SHINGLE)) == width).select("run").distinct()
         tokens = own.select("run", F.posexplode(window_hashes(F.col("run"), width)).alias("offset", "token"))
         known = tokens.select("token").distinct()
         # One pass over the texts keeps the few places that share a shingle, with the words around.
-        at = words.select("*", F.posexplode(window_hashes(F.col("words"), width)).alias("place", "token"))
+        at = words.select("*", F.posexplode_outer(window_hashes(F.col("words"), width)).alias("place", "token"))
         at = at.withColumn("at", F.col("low") + F.col("place")).where((F.col("at") >= F.col("first")) & (F.col("at") < F.col("first") + PIECE))
         if known.count() <= BROADCAST_SHINGLES:
             matched = at.join(F.broadcast(known), "token")
