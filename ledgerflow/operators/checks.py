@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerflow.functions import money
 from ledgerflow.operators.lots import AUTHORIZED, merchant_counts
-from ledgerflow.operators.pricing import ARRIVAL_COLUMNS
+from ledgerflow.operators.pricing import by_transaction
 
 
 def check_installment_deliveries(arrivals: DataFrame, txns: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def check_installment_deliveries(arrivals: DataFrame, txns: DataFrame) -> DataFr
     counts are NULL where n is, and the difference where an amount is; repeated equal rows count once.
     """
     expected = txns.select("transaction_id", F.col("number_installments").alias("n"), F.col("amount").alias("total"))
-    rows = arrivals.select(*ARRIVAL_COLUMNS).distinct().join(expected, "transaction_id")
+    rows = by_transaction(arrivals).distinct().join(expected, "transaction_id")
     fits = F.coalesce(F.col("parcel_number").between(1, F.col("n")), F.lit(False))
     # Rows of a parcel first, so that parcels are counted without keeping their numbers.
     parcels = rows.groupBy("arrival_seq", "transaction_id", "n", "total", F.when(fits, F.col("parcel_number")).alias("parcel")).agg(

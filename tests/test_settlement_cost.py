@@ -32,6 +32,6 @@ def few_rows_a_task(spark, monkeypatch):
     spark.conf.set(limit, before)
 
 
-@pytest.mark.parametrize("query", [statements.first_parcel_amounts, statements.installment_statement, statements.statement_residue_check])
+@pytest.mark.parametrize("query", [statements.first_parcel_amounts, statements.installment_statement, statements.statement_residue_check, settlement.check_installment_deliveries])
 def test_more_arrivals_are_dealt_to_more_tasks(spark, tables_dir, few_rows_a_task, query):
     assert query(spark, tables_dir).rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
