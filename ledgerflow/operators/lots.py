@@ -59,7 +59,17 @@ def classify(priced: DataFrame, txn_merchant: DataFrame, statuses: DataFrame) ->
     many_merchants, null_payday, unknown_mode that applies.
     """
     authorized = latest_status(statuses).where(F.col("status_id") == AUTHORIZED).select("transaction_id")
-    rows = priced.join(authorized, "transaction_id", "left_semi").join(merchant_counts(txn_merchant), "transaction_id", "left")
+    return _with_reasons(priced.join(authorized, "transaction_id", "left_semi"), txn_merchant)
+
+
+def assess(priced: DataFrame, txn_merchant: DataFrame, statuses: DataFrame) -> DataFrame:
+    """All priced rows as in ``classify``, with ``authorized`` telling which of them it holds."""
+    authorized = latest_status(statuses).where(F.col("status_id") == AUTHORIZED).select("transaction_id", F.lit(True).alias("authorized"))
+    return _with_reasons(priced.join(authorized, "transaction_id", "left").fillna(False, ["authorized"]), txn_merchant)
+
+
+def _with_reasons(priced: DataFrame, txn_merchant: DataFrame) -> DataFrame:
+    rows = priced.join(merchant_counts(txn_merchant), "transaction_id", "left")
     n = F.col("merchants")
     reason = (
         F.when(n.isNull(), F.lit("no_merchant"))

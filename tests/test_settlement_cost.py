@@ -35,3 +35,10 @@ def few_rows_a_task(spark, monkeypatch):
 @pytest.mark.parametrize("query", [statements.first_parcel_amounts, statements.installment_statement, statements.statement_residue_check, settlement.check_installment_deliveries])
 def test_more_arrivals_are_dealt_to_more_tasks(spark, tables_dir, few_rows_a_task, query):
     assert query(spark, tables_dir).rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_batch_stores_its_priced_rows_once(spark, tables_dir):
+    t, folder = Tables(spark, tables_dir), tempfile.mkdtemp(prefix="stored-once-")
+    settlement.SettlementStore(spark, folder, t).settle_batch(1, t.installment_in)
+    wide = [part for part in storage.names(spark, folder) if part != "commits" and "acquirer_payday" in spark.read.parquet(f"{folder}/{part}").columns]
+    assert wide == ["installments"]
