@@ -42,3 +42,9 @@ def test_a_batch_stores_its_priced_rows_once(spark, tables_dir):
     settlement.SettlementStore(spark, folder, t).settle_batch(1, t.installment_in)
     wide = [part for part in storage.names(spark, folder) if part != "commits" and "acquirer_payday" in spark.read.parquet(f"{folder}/{part}").columns]
     assert wide == ["installments"]
+
+
+def test_stored_ids_take_half_their_length(spark):
+    path = f"{tempfile.mkdtemp(prefix='ids-')}/ids"
+    storage.write(spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("transaction_installment_id")).coalesce(1), path)
+    assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < 20_000 * 45
