@@ -284,13 +284,16 @@ def first_lots(eligible: DataFrame, lots: DataFrame, now: datetime) -> DataFrame
 
 
 def link_installments(stored_eligible: DataFrame, lots: DataFrame, now: datetime) -> DataFrame:
-    """(lot, installment, created_at) for every stored eligible row, joined on (merchant, date)."""
+    """(lot, installment, created_at) for every stored eligible row, joined on (merchant, date).
+
+    Repeated links are dropped within their merchant and date, where the join has brought them.
+    """
     keys = lots.select("company_lote_id", "company_id", F.col("schedule_date").alias("payday"))
     return (
         stored_eligible.select("transaction_installment_id", "company_id", "payday")
         .join(keys, ["company_id", "payday"])
-        .select("company_lote_id", "transaction_installment_id", ntz(now).alias("created_at"))
         .distinct()
+        .select("company_lote_id", "transaction_installment_id", ntz(now).alias("created_at"))
     )
 
 

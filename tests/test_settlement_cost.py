@@ -48,3 +48,9 @@ def test_stored_ids_take_half_their_length(spark):
     path = f"{tempfile.mkdtemp(prefix='ids-')}/ids"
     storage.write(spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("transaction_installment_id")).coalesce(1), path)
     assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < 20_000 * 45
+
+
+def test_repeated_links_count_once(spark):
+    rows = spark.createDataFrame([("a", 7, datetime(2024, 5, 1).date())] * 2, "transaction_installment_id string, company_id long, payday date")
+    lots = rows.limit(1).select(F.lit("7:1").alias("company_lote_id"), "company_id", F.col("payday").alias("schedule_date"))
+    assert L.link_installments(rows, lots, datetime(2024, 7, 1)).count() == 1
