@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerflow.functions import money
 from ledgerflow.operators import lots as L
+from ledgerflow.operators.pricing import installment_id
 
 
 def numbered_lots(rows: DataFrame, now: datetime) -> DataFrame:
@@ -26,11 +27,16 @@ def numbered_lots(rows: DataFrame, now: datetime) -> DataFrame:
 
 
 def corrected_links(rows: DataFrame, lots: DataFrame) -> DataFrame:
-    """Every ``settled`` or ``due`` row with its lot and the ``change``: kept, added or withdrawn."""
+    """Every ``settled`` or ``due`` row with its lot and the ``change``: kept, added or withdrawn.
+
+    Rows without an id get it after the join: the columns behind it take less room on the way.
+    """
+    stored = "transaction_installment_id"
+    identity = F.col(stored) if stored in rows.columns else installment_id().alias(stored)
     change = F.when(F.col("settled") & F.col("due"), "kept").when(F.col("due"), "added").otherwise("withdrawn")
     keys = lots.select("company_lote_id", "company_id", F.col("schedule_date").alias("payday"))
     return rows.join(keys, ["company_id", "payday"]).select(
-        "transaction_installment_id", "company_lote_id", change.alias("change"), "company_id", "payday",
+        identity, "company_lote_id", change.alias("change"), "company_id", "payday",
         "arrival_seq", "transaction_id", "parcel_number", "net_amount",
     )
 

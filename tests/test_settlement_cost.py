@@ -54,3 +54,11 @@ def test_repeated_links_count_once(spark):
     rows = spark.createDataFrame([("a", 7, datetime(2024, 5, 1).date())] * 2, "transaction_installment_id string, company_id long, payday date")
     lots = rows.limit(1).select(F.lit("7:1").alias("company_lote_id"), "company_id", F.col("payday").alias("schedule_date"))
     assert L.link_installments(rows, lots, datetime(2024, 7, 1)).count() == 1
+
+
+@pytest.mark.parametrize("query", [settlement.correct_lot_links])
+def test_corrections_store_no_id_before_the_changes(spark, tables_dir, query):
+    folder = tempfile.mkdtemp(prefix="corrections-")
+    query(spark, tables_dir, folder)
+    rows = f"{folder}/rows" if storage.exists(spark, f"{folder}/rows") else f"{folder}/corrections/rows"
+    assert "transaction_installment_id" not in spark.read.parquet(rows).columns
