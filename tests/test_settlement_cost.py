@@ -56,7 +56,7 @@ def test_repeated_links_count_once(spark):
     assert L.link_installments(rows, lots, datetime(2024, 7, 1)).count() == 1
 
 
-@pytest.mark.parametrize("query", [settlement.correct_lot_links, settlement.correct_settled_lots])
+@pytest.mark.parametrize("query", [settlement.correct_lot_links, settlement.correct_settled_lots, settlement.carry_corrections_forward])
 def test_corrections_store_no_id_before_the_changes(spark, tables_dir, query):
     folder = tempfile.mkdtemp(prefix="corrections-")
     query(spark, tables_dir, folder)
