@@ -189,15 +189,9 @@ def lot_counters(lots: DataFrame) -> DataFrame:
     )
 
 
-def _number_new(new: DataFrame, counters: DataFrame | None, now: datetime) -> DataFrame:
-    order = Window.partitionBy("company_id").orderBy(F.col("_first"), F.col("payday"))
-    if counters is not None:
-        new = new.join(counters.select("company_id", "last_number"), "company_id", "left")
-        base = F.coalesce(F.col("last_number"), F.lit(0))
-        had = F.col("last_number").isNotNull()
-    else:
-        base, had = F.lit(0), F.lit(False)
-    number = (base + F.row_number().over(order)).cast("int")
+def _number_new(new: DataFrame, now: datetime) -> DataFrame:
+    """Lots of merchants without any, numbered from one."""
+    number = F.row_number().over(Window.partitionBy("company_id").orderBy(F.col("_first"), F.col("payday"))).cast("int")
     return new.select(
         lot_id(F.col("company_id"), number).alias("company_lote_id"),
         number.alias("number"),
@@ -208,7 +202,7 @@ def _number_new(new: DataFrame, counters: DataFrame | None, now: datetime) -> Da
         F.lit("new").alias("state"),
         "_mode1",
         "_mode2",
-        had.alias("merchant_had_lots"),
+        F.lit(False).alias("merchant_had_lots"),
         "_first",
     )
 
@@ -228,29 +222,30 @@ def plan_lots(eligible: DataFrame, lots: DataFrame | None, now: datetime) -> Dat
     """
     incoming = incoming_by_lot(eligible)
     if lots is None:
-        return _number_new(incoming, None, now)
+        return _number_new(incoming, now)
     existing = require_unique_lots(lots.select(*LOT_COLUMNS))
     inc = incoming.withColumnRenamed("company_id", "_c").withColumnRenamed("payday", "_d")
-    joined = existing.join(
-        inc, (existing["company_id"] == inc["_c"]) & (existing["schedule_date"] == inc["_d"]), "full_outer"
-    )
-    matched_or_kept = joined.where(F.col("company_lote_id").isNotNull()).select(
-        "company_lote_id",
-        "number",
-        "company_id",
-        "created_at",
+    joined = existing.join(inc, (existing["company_id"] == inc["_c"]) & (existing["schedule_date"] == inc["_d"]), "full_outer")
+    new = F.col("company_lote_id").isNull()
+    # All lots of a merchant meet once, for its highest number and for the order of the new ones.
+    lots_now = joined.select(
+        "company_lote_id", "number", F.coalesce("company_id", "_c").alias("company_id"),
+        F.when(new, ntz(now)).otherwise(F.col("created_at")).alias("created_at"),
         _add_amounts(F.col("amount"), F.col("_in_amount")).alias("amount"),
-        "schedule_date",
-        F.when(F.col("_c").isNotNull(), F.lit("topped")).otherwise(F.lit("kept")).alias("state"),
-        F.coalesce("_mode1", F.lit(0)).alias("_mode1"),
-        F.coalesce("_mode2", F.lit(0)).alias("_mode2"),
-        F.lit(True).alias("merchant_had_lots"),
-        "_first",
-    )
-    new = joined.where(F.col("company_lote_id").isNull()).select(
-        F.col("_c").alias("company_id"), F.col("_d").alias("payday"), "_in_amount", "_first", "_mode1", "_mode2"
+        F.when(new, F.col("_d")).otherwise(F.col("schedule_date")).alias("schedule_date"),
+        F.when(new, "new").when(F.col("_c").isNotNull(), "topped").otherwise("kept").alias("state"),
+        F.coalesce("_mode1", F.lit(0)).alias("_mode1"), F.coalesce("_mode2", F.lit(0)).alias("_mode2"), "_first",
+    ).repartition("company_id")
+    last = F.max("number").over(Window.partitionBy("company_id"))
+    place = F.row_number().over(Window.partitionBy("company_id", "state").orderBy("_first", "schedule_date"))
+    ranked = lots_now.withColumn("_last", last).withColumn("_place", place)
+    added = F.col("state") == "new"
+    number = F.when(added, F.coalesce("_last", F.lit(0)) + F.col("_place")).otherwise(F.col("number")).cast("int")
+    return ranked.withColumn("number", number).select(
+        F.when(added, lot_id(F.col("company_id"), F.col("number"))).otherwise(F.col("company_lote_id")).alias("company_lote_id"),
+        "number", "company_id", "created_at", "amount", "schedule_date", "state", "_mode1", "_mode2",
+        (~added | F.col("_last").isNotNull()).alias("merchant_had_lots"), "_first",
     )
-    return matched_or_kept.unionByName(_number_new(new, lot_counters(existing), now))
 
 
 def settle_installments(eligible: DataFrame, lots: DataFrame | None, now: datetime) -> DataFrame:

@@ -21,6 +21,13 @@ def tables_dir(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
+def test_batches_price_their_arrivals_once(spark, tables_dir, monkeypatch):
+    calls, price = [], P.price_installments
+    monkeypatch.setattr(P, "price_installments", lambda *args: calls.append(1) or price(*args))
+    settlement.settle_in_batches(spark, Tables(spark, tables_dir), tempfile.mkdtemp(prefix="priced-once-"), batches=2)
+    assert len(calls) == 1
+
+
 @pytest.fixture
 def few_rows_a_task(spark, monkeypatch):
     """Small tables are dealt out like large ones, which are never broadcast."""
@@ -32,11 +39,17 @@ def few_rows_a_task(spark, monkeypatch):
     spark.conf.set(limit, before)
 
 
-@pytest.mark.parametrize("query", [statements.first_parcel_amounts, statements.installment_statement, statements.statement_residue_check, settlement.check_installment_deliveries])
+@pytest.mark.parametrize("query", [statements.installment_statement, statements.first_parcel_amounts, statements.statement_residue_check, settlement.check_installment_deliveries])
 def test_more_arrivals_are_dealt_to_more_tasks(spark, tables_dir, few_rows_a_task, query):
     assert query(spark, tables_dir).rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_stored_ids_take_half_their_length(spark):
+    path = f"{tempfile.mkdtemp(prefix='ids-')}/ids"
+    storage.write(spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("transaction_installment_id")).coalesce(1), path)
+    assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < 20_000 * 45
+
+
 def test_a_batch_stores_its_priced_rows_once(spark, tables_dir):
     t, folder = Tables(spark, tables_dir), tempfile.mkdtemp(prefix="stored-once-")
     settlement.SettlementStore(spark, folder, t).settle_batch(1, t.installment_in)
@@ -44,12 +57,6 @@ def test_a_batch_stores_its_priced_rows_once(spark, tables_dir):
     assert wide == ["installments"]
 
 
-def test_stored_ids_take_half_their_length(spark):
-    path = f"{tempfile.mkdtemp(prefix='ids-')}/ids"
-    storage.write(spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("transaction_installment_id")).coalesce(1), path)
-    assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < 20_000 * 45
-
-
 def test_repeated_links_count_once(spark):
     rows = spark.createDataFrame([("a", 7, datetime(2024, 5, 1).date())] * 2, "transaction_installment_id string, company_id long, payday date")
     lots = rows.limit(1).select(F.lit("7:1").alias("company_lote_id"), "company_id", F.col("payday").alias("schedule_date"))
