@@ -44,6 +44,17 @@ def test_more_arrivals_are_dealt_to_more_tasks(spark, tables_dir, few_rows_a_tas
     assert query(spark, tables_dir).rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@pytest.mark.parametrize("query", [statements.installment_statement])
+def test_shares_of_arrivals_are_not_merged(spark, tables_dir, few_rows_a_task, query):
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, "100")
+    try:
+        assert query(spark, tables_dir).rdd.getNumPartitions() >= Tables(spark, tables_dir).installment_in.count() / P.TASK_ROWS
+    finally:
+        spark.conf.set(partitions, before)
+
+
 def test_stored_ids_take_half_their_length(spark):
     path = f"{tempfile.mkdtemp(prefix='ids-')}/ids"
     storage.write(spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("transaction_installment_id")).coalesce(1), path)
