@@ -44,7 +44,7 @@ def test_more_arrivals_are_dealt_to_more_tasks(spark, tables_dir, few_rows_a_tas
     assert query(spark, tables_dir).rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("query", [statements.installment_statement])
+@pytest.mark.parametrize("query", [statements.installment_statement, statements.statement_residue_check])
 def test_shares_of_arrivals_are_not_merged(spark, tables_dir, few_rows_a_task, query):
     partitions = "spark.sql.shuffle.partitions"
     before = spark.conf.get(partitions)
